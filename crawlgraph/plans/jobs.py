@@ -9,6 +9,7 @@ return a lazy DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from crawlgraph.operators import reports as rp
 from crawlgraph.operators import scoring as sc
 from crawlgraph.plans.stages import StageStore
 from crawlgraph.session import work_dir
+from crawlgraph.plans import ingest
+from crawlgraph.sources import archives as ar
+from crawlgraph.sources import records as rec
 from crawlgraph.sources import tables
 
 #: Collection name the jobs tag documents with and keep stages under.
@@ -42,12 +46,18 @@ def captures(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_captures(spark, base)
 
 
-def stage_store(spark: SparkSession, collection: str = COLLECTION) -> StageStore:
-    return StageStore(spark, f"{work_dir(spark)}/collections/{collection}")
+def workspace(spark: SparkSession, base: str) -> str:
+    """Work folder of the jobs run over the tables in ``base`` (one per input folder)."""
+    tag = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{work_dir(spark)}/inputs/{tag}"
 
 
-def _write(spark: SparkSession, name: str, df: DataFrame, **kw) -> DataFrame:
-    store = stage_store(spark)
+def stage_store(spark: SparkSession, base: str, collection: str = COLLECTION) -> StageStore:
+    return StageStore(spark, f"{workspace(spark, base)}/collections/{collection}")
+
+
+def _write(spark: SparkSession, base: str, name: str, df: DataFrame, **kw) -> DataFrame:
+    store = stage_store(spark, base)
     store.write(name, df, **kw)
     return store.read(name)
 
@@ -101,11 +111,11 @@ def url_domain(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parsed_captures(spark: SparkSession, base: str) -> DataFrame:
-    return _write(spark, "parsed_captures", _parsed_captures(spark, base))
+    return _write(spark, base, "parsed_captures", _parsed_captures(spark, base))
 
 
 def link_graph(spark: SparkSession, base: str) -> DataFrame:
-    return _write(spark, "link_graph", _link_graph(spark, base))
+    return _write(spark, base, "link_graph", _link_graph(spark, base))
 
 
 def page_inlink_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -117,16 +127,16 @@ def domain_inlink_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def inlink_counts(spark: SparkSession, base: str) -> DataFrame:
-    return _write(spark, "inlink_counts", g.inlink_counts(_link_graph(spark, base)),
+    return _write(spark, base, "inlink_counts", g.inlink_counts(_link_graph(spark, base)),
                   partition_by=["kind"]).select("kind", "name", "num")
 
 
 def capture_inlink_counts(spark: SparkSession, base: str) -> DataFrame:
-    return _write(spark, "capture_inlink_counts", _capture_counts(spark, base))
+    return _write(spark, base, "capture_inlink_counts", _capture_counts(spark, base))
 
 
 def capture_boost(spark: SparkSession, base: str) -> DataFrame:
-    return _write(spark, "capture_boost", _boost(spark, base))
+    return _write(spark, base, "capture_boost", _boost(spark, base))
 
 
 def boost_histogram(spark: SparkSession, base: str) -> DataFrame:
@@ -180,7 +190,7 @@ def latest_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedup_captures(spark: SparkSession, base: str) -> DataFrame:
-    return _write(spark, "dedup", _dedup(spark, base))
+    return _write(spark, base, "dedup", _dedup(spark, base))
 
 
 def resolve_revisits(spark: SparkSession, base: str) -> DataFrame:
@@ -200,7 +210,7 @@ def boosts_without_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_documents(spark: SparkSession, base: str) -> DataFrame:
-    return _write(spark, "documents", _documents(spark, base))
+    return _write(spark, base, "documents", _documents(spark, base))
 
 
 def build_index(spark: SparkSession, base: str) -> DataFrame:
@@ -209,7 +219,7 @@ def build_index(spark: SparkSession, base: str) -> DataFrame:
 
 def write_index_shards(spark: SparkSession, base: str, shards: int = ix.SHARDS) -> DataFrame:
     postings = ix.sharded_index(_documents(spark, base), shards=shards)
-    return _write(spark, "index", postings, partition_by=["shard"], sort_within=["shard", "term"]).select(
+    return _write(spark, base, "index", postings, partition_by=["shard"], sort_within=["shard", "term"]).select(
         "shard", "term", "field", "url", "digest", "tf", "positions", "boost")
 
 
@@ -253,10 +263,92 @@ def parse_error_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_captures(spark: SparkSession, base: str) -> DataFrame:
     caps = captures(spark, base)
-    stage_store(spark).write("quarantine_captures", rp.quarantined_captures(caps))
+    stage_store(spark, base).write("quarantine_captures", rp.quarantined_captures(caps))
     return rp.validate_captures(caps)
 
 
+# -- archives ----------------------------------------------------------------------
+
+def _files(spark, base):
+    return tables.read_archive_listing(spark, base)
+
+
+def _records(spark, base, extract=True):
+    files = _files(spark, base)
+    return ar.archive_record_rows(ar.accepted_files(files), extract=extract)
+
+
+def ingest_new_archives(spark: SparkSession, base: str) -> DataFrame:
+    files = _files(spark, base)
+    stage_store(spark, base).write("discarded_redeliveries", ar.discarded_redeliveries(files))
+    return ar.ingest_new_archives(files)
+
+
+def archive_inventory(spark: SparkSession, base: str) -> DataFrame:
+    return ar.archive_inventory(_files(spark, base))
+
+
+def archive_records(spark: SparkSession, base: str) -> DataFrame:
+    return ar.archive_records(_records(spark, base, extract=False))
+
+
+def parse_errors(spark: SparkSession, base: str) -> DataFrame:
+    return ar.parse_errors(_records(spark, base, extract=False))
+
+
+def extract_text(spark: SparkSession, base: str) -> DataFrame:
+    return ar.extract_text(_records(spark, base))
+
+
+def extract_outlinks(spark: SparkSession, base: str) -> DataFrame:
+    return ar.extract_outlinks(_records(spark, base))
+
+
+def extract_main_text(spark: SparkSession, base: str) -> DataFrame:
+    return ar.extract_main_text(_records(spark, base))
+
+
+def limit_payload(spark: SparkSession, base: str) -> DataFrame:
+    return ar.limit_payload(_records(spark, base, extract=False))
+
+
+def parsed_root(spark: SparkSession, base: str) -> str:
+    return f"{workspace(spark, base)}/parsed"
+
+
+def parse_archives(spark: SparkSession, base: str) -> DataFrame:
+    """Take accepted archives into the parsed table (once each) and return its capture rows."""
+    root = parsed_root(spark, base)
+    ingest.append_archives(spark, _files(spark, base), root)
+    return ingest.parsed_captures_table(spark, root)
+
+
+# -- legacy JSON records and exports ---------------------------------------------------
+
+def read_parsed_json(spark: SparkSession, base: str) -> DataFrame:
+    raw = tables.read_parsed_json_table(spark, base)
+    store = stage_store(spark, base)
+    store.write("quarantine_parsed_json", rec.malformed_records(raw))
+    return _write(spark, base, "parsed_json_typed", rec.read_parsed_json(raw))
+
+
+def export_dedup_json(spark: SparkSession, base: str) -> DataFrame:
+    out = rec.export_dedup_json(_dedup(spark, base))
+    version, path = stage_store(spark, base).new_path("export_dedup_json")
+    rec.write_sequence_json(out, path)
+    stage_store(spark, base).publish("export_dedup_json", version, path, {})
+    return rec.read_sequence_json(spark, path).select(
+        F.when(F.col("key") != "", F.col("key")).alias("key"), "value")
+
+
+def export_link_graph_json(spark: SparkSession, base: str) -> DataFrame:
+    out = rec.export_link_graph_json(_link_graph(spark, base))
+    version, path = stage_store(spark, base).new_path("export_link_graph_json")
+    rec.write_json_lines(out, path)
+    stage_store(spark, base).publish("export_link_graph_json", version, path, {})
+    return spark.read.text(path).select(F.col("value"))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "annotations", "lru_cache", "DataFrame", "SparkSession", "F", "RuleIndex", "resolve_rules",
     "StageStore", "work_dir", "tables", "dd", "g", "ix", "rp", "sc")]

@@ -110,3 +110,32 @@ def env_flag(name: str, default: bool = False) -> bool:
     if value is None:
         return default
     return value.strip().lower() in ("1", "true", "yes", "on")
+
+
+_SHIPPED_CONF = "spark.crawlgraph.shippedTo"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``crawlgraph`` importable in Python workers (once per SparkContext).
+
+    Jobs that run Python per record (archive parsing, near-duplicate
+    verification, stateful streams) call this; the package is zipped and
+    added with ``addPyFile`` so executors receive it from the driver.
+    """
+    import tempfile
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if spark.conf.get(_SHIPPED_CONF, None) == app:
+        return
+    root = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="crawlgraph-pkg-")) / "crawlgraph.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in root.rglob("*.py"):
+            zf.write(path, Path("crawlgraph") / path.relative_to(root))
+        for path in root.rglob("*.sql"):
+            zf.write(path, Path("crawlgraph") / path.relative_to(root))
+    sc.addPyFile(str(target))
+    spark.conf.set(_SHIPPED_CONF, app)
