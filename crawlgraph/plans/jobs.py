@@ -19,8 +19,11 @@ from crawlgraph.functions.suffixes import RuleIndex, resolve_rules
 from crawlgraph.operators import dedup as dd
 from crawlgraph.operators import graph as g
 from crawlgraph.operators import index as ix
+from crawlgraph.operators import ranking as rk
 from crawlgraph.operators import reports as rp
 from crawlgraph.operators import scoring as sc
+from crawlgraph.operators import similarity as sm
+from crawlgraph.operators import sketches as sk
 from crawlgraph.plans.stages import StageStore
 from crawlgraph.session import work_dir
 from crawlgraph.plans import ingest
@@ -267,6 +270,44 @@ def validate_captures(spark: SparkSession, base: str) -> DataFrame:
     return rp.validate_captures(caps)
 
 
+# -- graph algorithms, sketches and similarity ----------------------------------------
+
+def page_rank(spark: SparkSession, base: str) -> DataFrame:
+    return rk.page_rank(_link_graph(spark, base))
+
+
+def domain_rank(spark: SparkSession, base: str) -> DataFrame:
+    return rk.domain_rank(_link_graph(spark, base))
+
+
+def host_rank(spark: SparkSession, base: str) -> DataFrame:
+    return rk.host_rank(_link_graph(spark, base))
+
+
+def domain_components(spark: SparkSession, base: str) -> DataFrame:
+    return rk.domain_components(_link_graph(spark, base))
+
+
+def link_distance_from_seed(spark: SparkSession, base: str, seed_domain: str = "valtoria.test") -> DataFrame:
+    return rk.link_distance_from_seed(_link_graph(spark, base), seed_domain)
+
+
+def approx_domain_inlink_counts(spark: SparkSession, base: str) -> DataFrame:
+    return sk.approx_domain_inlink_counts(_link_graph(spark, base))
+
+
+def approx_distinct_urls_by_domain(spark: SparkSession, base: str) -> DataFrame:
+    return sk.approx_distinct_urls_by_domain(captures(spark, base), rules(spark, base))
+
+
+def capture_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return sk.capture_length_quantiles(captures(spark, base))
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    return sm.near_duplicate_documents(_latest(spark, base))
+
+
 # -- archives ----------------------------------------------------------------------
 
 def _files(spark, base):
