@@ -89,6 +89,13 @@ def link_graph(captures: DataFrame, rules: RuleIndex) -> DataFrame:
             .select("src", "src_host", "src_domain", "dest", "dest_host", "dest_domain"))
 
 
+def link_rows(captures: DataFrame, rules: RuleIndex) -> DataFrame:
+    """Inter-domain link rows before the global distinct (one per distinct link of
+    a capture); streaming jobs keep their own dedup state on top of it."""
+    rows = with_domain(_link_sources(captures, rules), "dest_host", "dest_domain", rules)
+    return rows.where(F.col("src_domain") != F.col("dest_domain"))
+
+
 def page_inlink_counts(edges: DataFrame) -> DataFrame:
     """Per destination url, the number of distinct linking pages.
 

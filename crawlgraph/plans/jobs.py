@@ -30,6 +30,9 @@ from crawlgraph.plans import ingest
 from crawlgraph.sources import archives as ar
 from crawlgraph.sources import records as rec
 from crawlgraph.sources import tables
+from crawlgraph.streaming import sinks
+from crawlgraph.streaming import streams as st
+from crawlgraph import schemas
 
 #: Collection name the jobs tag documents with and keep stages under.
 COLLECTION = "harbor-city-web"
@@ -390,6 +393,64 @@ def export_link_graph_json(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value"))
 
 
+# -- streams ---------------------------------------------------------------------------
+
+def _stream_dir(spark: SparkSession, base: str, name: str) -> str:
+    return f"{workspace(spark, base)}/streams/{name}"
+
+
+def _capture_stream(spark, base):
+    return sinks.stream_table(spark, base, schemas.CAPTURE, "captures.parquet")
+
+
+def _complete(spark, base, name, df):
+    return sinks.run_complete_to_stage(df, stage_store(spark, base), name,
+                                       _stream_dir(spark, base, name) + "/checkpoint")
+
+
+def stream_page_inlink_counts(spark: SparkSession, base: str) -> DataFrame:
+    df = st.page_inlink_count_stream(_capture_stream(spark, base), rules(spark, base))
+    return _complete(spark, base, "stream_page_inlink_counts", df)
+
+
+def stream_domain_inlink_counts(spark: SparkSession, base: str) -> DataFrame:
+    df = st.domain_inlink_count_stream(_capture_stream(spark, base), rules(spark, base))
+    return _complete(spark, base, "stream_domain_inlink_counts", df)
+
+
+def stream_capture_dates(spark: SparkSession, base: str) -> DataFrame:
+    return _complete(spark, base, "stream_capture_dates", st.capture_dates_stream(_capture_stream(spark, base)))
+
+
+def stream_daily_capture_counts(spark: SparkSession, base: str) -> DataFrame:
+    caps = _complete(spark, base, "stream_daily_captures", st.daily_capture_count_stream(_capture_stream(spark, base)))
+    urls = _complete(spark, base, "stream_daily_urls", st.daily_url_count_stream(_capture_stream(spark, base)))
+    return (caps.join(urls, "day", "left")
+            .select("day", "captures", F.coalesce("urls", F.lit(0)).cast("long").alias("urls")))
+
+
+def stream_archive_intake(spark: SparkSession, base: str) -> DataFrame:
+    files = sinks.stream_table(spark, base, schemas.ARCHIVE_FILE, "archive_files.parquet")
+    return _complete(spark, base, "stream_archive_intake", st.archive_intake_stream(files))
+
+
+def stream_parsed_json(spark: SparkSession, base: str) -> DataFrame:
+    root = _stream_dir(spark, base, "stream_parsed_json")
+    raw = sinks.stream_table(spark, base, schemas.PARSED_JSON, "parsed_json.parquet")
+    sinks.run_append_batches(raw, root + "/typed", root + "/checkpoint",
+                             transform=st.parsed_json_batch_writer(root + "/typed", root + "/quarantine"))
+    return sinks.read_batches(spark, root + "/typed", st.PARSED_JSON_TYPED)
+
+
+def parse_incremental(spark: SparkSession, base: str) -> DataFrame:
+    root = _stream_dir(spark, base, "parse_incremental")
+    files = sinks.stream_table(spark, base, schemas.ARCHIVE_FILE, "archive_files.parquet")
+    sinks.run_append_batches(files, root + "/parsed", root + "/checkpoint",
+                             transform=st.archive_batch_writer(root + "/parsed", root + "/ledger"))
+    return sinks.read_batches(spark, root + "/parsed", st.PARSED_WITH_SOURCE).select(*schemas.CAPTURE_FIELDS)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "annotations", "lru_cache", "DataFrame", "SparkSession", "F", "RuleIndex", "resolve_rules",
-    "StageStore", "work_dir", "tables", "dd", "g", "ix", "rp", "sc")]
+    "StageStore", "work_dir", "tables", "dd", "g", "ix", "rp", "sc", "rk", "sk", "sm", "ar", "rec",
+    "ingest", "sinks", "st", "schemas", "hashlib")]
