@@ -119,6 +119,24 @@ def inlink_counts(edges: DataFrame) -> DataFrame:
     return pages.unionByName(domains)
 
 
+def inlink_counts_one_pass(edges: DataFrame) -> DataFrame:
+    """Page and domain counts ``(kind, name, num)`` from a single scan of the edges.
+
+    Each edge becomes a page row (its ``dest``) and a domain row (``dest_domain``
+    with its ``src_domain``); one aggregation counts page rows (edges are
+    distinct, so that counts linking pages) and distinct linking domains.
+    """
+    rows = edges.select(F.explode(F.array(
+        F.struct(F.lit("page").alias("kind"), F.col("dest").alias("name"),
+                 F.lit(None).cast("string").alias("linker")),
+        F.struct(F.lit("domain").alias("kind"), F.col("dest_domain").alias("name"),
+                 F.col("src_domain").alias("linker")))).alias("r")).select("r.*")
+    counted = rows.groupBy("kind", "name").agg(F.count(F.lit(1)).alias("n"),
+                                               F.count_distinct("linker").alias("d"))
+    return counted.select("kind", "name",
+                          F.when(F.col("kind") == "page", F.col("n")).otherwise(F.col("d")).alias("num"))
+
+
 # ---------------------------------------------------------------------------
 # Reports over the link graph
 # ---------------------------------------------------------------------------

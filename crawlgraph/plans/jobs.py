@@ -24,8 +24,9 @@ from crawlgraph.operators import reports as rp
 from crawlgraph.operators import scoring as sc
 from crawlgraph.operators import similarity as sm
 from crawlgraph.operators import sketches as sk
-from crawlgraph.plans.stages import StageStore
+from crawlgraph.plans.stages import StageStore, path_exists
 from crawlgraph.session import work_dir
+from crawlgraph.plans import build as bd
 from crawlgraph.plans import ingest
 from crawlgraph.sources import archives as ar
 from crawlgraph.sources import records as rec
@@ -393,6 +394,40 @@ def export_link_graph_json(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value"))
 
 
+# -- whole builds ------------------------------------------------------------------------
+
+def build_from_parsed(spark: SparkSession, base: str, shards: int = ix.SHARDS) -> DataFrame:
+    """Every stage from parsed captures to documents and the sharded index."""
+    store = StageStore(spark, f"{workspace(spark, base)}/builds/{COLLECTION}")
+    return bd.build_from_parsed(spark, captures(spark, base), tables.read_suffix_lines(spark, base), store,
+                                COLLECTION, shards)
+
+
+def build_collection(spark: SparkSession, base: str, shards: int = ix.SHARDS) -> DataFrame:
+    """Take in delivered archives, parse them and build every collection."""
+    return bd.build_collection(spark, tables.read_archive_listing(spark, base),
+                               tables.read_suffix_lines(spark, base), f"{workspace(spark, base)}/archive_build",
+                               shards)
+
+
+def add_parsed_batch(spark: SparkSession, base: str, shards: int = ix.SHARDS) -> DataFrame:
+    """Merge the valid legacy JSON records into the collection built from ``captures``.
+
+    The collection's parsed table starts as the captures table, built once;
+    the batch is then appended and documents and index are brought up to date.
+    """
+    root = f"{workspace(spark, base)}/batch_build"
+    parsed = f"{root}/parsed"
+    store = StageStore(spark, f"{root}/{COLLECTION}")
+    lines = tables.read_suffix_lines(spark, base)
+    if not path_exists(spark, parsed):
+        captures(spark, base).write.parquet(parsed)
+        bd.build_from_parsed(spark, spark.read.schema(schemas.CAPTURE).parquet(parsed), lines, store,
+                             COLLECTION, shards)
+    batch = rec.valid_records(tables.read_parsed_json_table(spark, base))
+    return bd.add_parsed_batch(spark, store, parsed, batch, lines, COLLECTION, shards)
+
+
 # -- streams ---------------------------------------------------------------------------
 
 def _stream_dir(spark: SparkSession, base: str, name: str) -> str:
@@ -453,4 +488,4 @@ def parse_incremental(spark: SparkSession, base: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "annotations", "lru_cache", "DataFrame", "SparkSession", "F", "RuleIndex", "resolve_rules",
     "StageStore", "work_dir", "tables", "dd", "g", "ix", "rp", "sc", "rk", "sk", "sm", "ar", "rec",
-    "ingest", "sinks", "st", "schemas", "hashlib")]
+    "ingest", "sinks", "st", "schemas", "hashlib", "bd", "path_exists")]
