@@ -83,7 +83,9 @@ def link_graph(captures: DataFrame, rules: RuleIndex) -> DataFrame:
     ignored; URLs are compared verbatim and only the destination's scheme is
     checked.
     """
-    edges = _link_sources(captures, rules).dropDuplicates(["src", "dest"])
+    # Hosts and the source domain are functions of (src, dest), so a plain
+    # distinct over them is the distinct over (src, dest).
+    edges = _link_sources(captures, rules).distinct()
     edges = with_domain(edges, "dest_host", "dest_domain", rules)
     return (edges.where(F.col("src_domain") != F.col("dest_domain"))
             .select("src", "src_host", "src_domain", "dest", "dest_host", "dest_domain"))
@@ -207,8 +209,7 @@ def host_inlink_counts(edges: DataFrame) -> DataFrame:
 def anchor_text_by_target(captures: DataFrame, rules: RuleIndex) -> DataFrame:
     """Per link-graph destination: sorted distinct trimmed anchor texts and the
     number of distinct linking pages."""
-    rows = (_link_sources(captures, rules, with_text=True)
-            .dropDuplicates(["src", "dest", "text"]))
+    rows = _link_sources(captures, rules, with_text=True).distinct()
     rows = with_domain(rows, "dest_host", "dest_domain", rules).where(F.col("src_domain") != F.col("dest_domain"))
     text = F.when(F.col("text") != "", F.col("text"))
     per_src = rows.groupBy("dest", "src").agg(F.collect_set(text).alias("t"))

@@ -1,0 +1,88 @@
+"""Each query against SQL that states what it returns, run by DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import assert_same
+from crawlgraph.operators import dedup as dd
+from crawlgraph.operators import graph as g
+from crawlgraph.operators import index as ix
+from crawlgraph.operators import reports as rp
+from crawlgraph.operators import scoring as sc
+from crawlgraph.plans import jobs
+from crawlgraph.sources import archives as ar
+from crawlgraph.streaming import streams as st
+
+CASES = [
+    ("url_host", g.URL_HOST_SQL),
+    ("url_domain", g.URL_DOMAIN_SQL),
+    ("parsed_captures", g.PARSED_CAPTURES_SQL),
+    ("link_graph", g.LINK_GRAPH_SQL),
+    ("page_inlink_counts", g.PAGE_INLINK_COUNTS_SQL),
+    ("domain_inlink_counts", g.DOMAIN_INLINK_COUNTS_SQL),
+    ("inlink_counts", g.INLINK_COUNTS_SQL),
+    ("top_linked_pages", g.TOP_LINKED_PAGES_SQL),
+    ("top_linked_domains", g.TOP_LINKED_DOMAINS_SQL),
+    ("domain_link_pairs", g.DOMAIN_LINK_PAIRS_SQL),
+    ("reciprocal_domain_links", g.RECIPROCAL_DOMAIN_LINKS_SQL),
+    ("page_outlink_counts", g.PAGE_OUTLINK_COUNTS_SQL),
+    ("uncrawled_link_targets", g.UNCRAWLED_LINK_TARGETS_SQL),
+    ("host_link_graph", g.HOST_LINK_GRAPH_SQL),
+    ("host_inlink_counts", g.HOST_INLINK_COUNTS_SQL),
+    ("anchor_text_by_target", g.ANCHOR_TEXT_BY_TARGET_SQL),
+    ("capture_inlink_counts", sc.CAPTURE_INLINK_COUNTS_SQL),
+    ("capture_boost", sc.CAPTURE_BOOST_SQL),
+    ("boost_histogram", sc.BOOST_HISTOGRAM_SQL),
+    ("capture_dates", dd.CAPTURE_DATES_SQL),
+    ("latest_documents", dd.LATEST_DOCUMENTS_SQL),
+    ("dedup_captures", dd.DEDUP_CAPTURES_SQL),
+    ("resolve_revisits", dd.RESOLVE_REVISITS_SQL),
+    ("shared_digest_report", dd.SHARED_DIGEST_REPORT_SQL),
+    ("dedup_savings", dd.DEDUP_SAVINGS_SQL),
+    ("boosts_without_documents", ix.BOOSTS_WITHOUT_DOCUMENTS_SQL),
+    ("merge_documents", ix.MERGE_DOCUMENTS_SQL),
+    ("build_index", ix.BUILD_INDEX_SQL),
+    ("document_frequencies", ix.DOCUMENT_FREQUENCIES_SQL),
+    ("document_keys", ix.DOCUMENT_KEYS_SQL),
+    ("domain_crawl_summary", rp.DOMAIN_CRAWL_SUMMARY_SQL),
+    ("monthly_capture_counts", rp.MONTHLY_CAPTURE_COUNTS_SQL),
+    ("first_seen_urls", rp.FIRST_SEEN_URLS_SQL),
+    ("url_change_history", rp.URL_CHANGE_HISTORY_SQL),
+    ("media_type_summary", rp.MEDIA_TYPE_SUMMARY_SQL),
+    ("status_code_summary", rp.STATUS_CODE_SUMMARY_SQL),
+    ("parse_error_summary", rp.PARSE_ERROR_SUMMARY_SQL),
+    ("validate_captures", rp.VALIDATE_CAPTURES_SQL),
+    ("ingest_new_archives", ar.INGEST_NEW_ARCHIVES_SQL),
+    ("archive_inventory", ar.ARCHIVE_INVENTORY_SQL),
+    ("stream_page_inlink_counts", g.PAGE_INLINK_COUNTS_SQL),
+    ("stream_domain_inlink_counts", g.DOMAIN_INLINK_COUNTS_SQL),
+    ("stream_capture_dates", dd.CAPTURE_DATES_SQL),
+    ("stream_daily_capture_counts", st.DAILY_CAPTURE_COUNTS_SQL),
+    ("stream_archive_intake", ar.INGEST_NEW_ARCHIVES_SQL),
+    ("build_from_parsed", ix.MERGE_DOCUMENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_query_matches_reference_sql(spark, name, sql, dataset):
+    from conftest import data_root
+    base = f"{data_root()}/{dataset}"
+    df = getattr(jobs, name)(spark, base)
+    assert_same(df, base, sql)
+
+
+def test_add_parsed_batch_matches_reference_sql(spark, sf001):
+    assert_same(jobs.add_parsed_batch(spark, sf001, shards=16), sf001, ix.ADD_PARSED_BATCH_SQL)
+
+
+def test_write_index_shards_holds_every_posting_once(spark, sf001):
+    shards = jobs.write_index_shards(spark, sf001, shards=32)
+    rows = shards.collect()
+    assert all(0 <= r.shard < 32 for r in rows)
+    per_doc = {}
+    for r in rows:
+        per_doc.setdefault((r.url, r.digest), set()).add(r.shard)
+    assert all(len(s) == 1 for s in per_doc.values())
+    assert_same(shards.drop("shard"), sf001, ix.BUILD_INDEX_SQL)
