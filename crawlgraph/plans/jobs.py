@@ -107,6 +107,14 @@ def boost_frame(spark: SparkSession, base: str) -> DataFrame:
     return _boost(spark, base)
 
 
+# Lazy frames of the build stages (nothing written), for inspection and plans.
+parsed_captures_frame = _parsed_captures
+link_graph_frame = _link_graph
+capture_boost_frame = _boost
+dedup_frame = _dedup
+documents_frame = _documents
+
+
 # -- hosts, graph and counts ----------------------------------------------------
 
 def url_host(spark: SparkSession, base: str) -> DataFrame:
