@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlgraph.functions.urls import is_ip_host
-from crawlgraph.session import row_bound
+from crawlgraph.session import cut_lineage, row_bound
 
 #: Section markers of the rule file.
 ICANN_BEGIN = "===BEGIN ICANN DOMAINS==="
@@ -73,12 +73,21 @@ class RuleIndex:
 
 
 def prepare_rules(rules: DataFrame) -> RuleIndex:
-    """Check the rule table's size, mark it for broadcast and find its longest rule."""
-    stats = rules.agg(F.count(F.lit(1)).alias("n"), F.max("nlabels").alias("k")).first()
-    keys = rules.select("rkey", "is_rule", "is_exception")
-    if stats["n"] <= MAX_BROADCAST_RULES:
-        keys = F.broadcast(keys)
-    return RuleIndex(keys=keys, max_labels=int(stats["k"] or 0))
+    """Check the rule table's size and make it a broadcast lookup table.
+
+    The rule file is fixed-size. Once its size is proven below
+    ``MAX_BROADCAST_RULES`` the parsed rules are checkpointed once (in the
+    shared checkpoint folder), so every lookup join broadcasts the same small
+    stored table instead of re-reading and re-parsing the file. A larger table
+    stays distributed and is joined by shuffle.
+    """
+    keys = rules.select("rkey", "is_rule", "is_exception", "nlabels")
+    if row_bound(keys, MAX_BROADCAST_RULES) is None:
+        k = keys.agg(F.max("nlabels")).first()[0]
+        return RuleIndex(keys=keys.drop("nlabels"), max_labels=int(k or 0))
+    stored = cut_lineage(keys.coalesce(1))
+    k = stored.agg(F.max("nlabels")).first()[0]
+    return RuleIndex(keys=F.broadcast(stored.drop("nlabels")), max_labels=int(k or 0))
 
 
 def _last_labels(host: Column, k: int | Column) -> Column:
@@ -105,13 +114,15 @@ def with_domain(df: DataFrame, host_col: str, out_col: str, rules: RuleIndex,
         wild = F.when(nlab >= k, F.lit("*") if k == 1 else F.concat(F.lit("*."), _last_labels(host, k - 1)))
         ex_key, wi_key = f"{tag}_e{k}", f"{tag}_w{k}"
         out = out.withColumn(ex_key, exact).withColumn(wi_key, wild)
-        ex = rules.keys.select(F.col("rkey").alias(f"{ex_key}_k"),
-                               F.col("is_rule").alias(f"{ex_key}_r"),
-                               F.col("is_exception").alias(f"{ex_key}_x"))
-        wi = rules.keys.where("is_rule").select(F.col("rkey").alias(f"{wi_key}_k"),
-                                                F.lit(True).alias(f"{wi_key}_r"))
-        out = (out.join(ex, F.col(ex_key) == F.col(f"{ex_key}_k"), "left")
-                  .join(wi, F.col(wi_key) == F.col(f"{wi_key}_k"), "left"))
+        # Every probe joins the very same broadcast table, so Spark can reuse
+        # one broadcast for all of them; columns are told apart by alias.
+        ex, wi = rules.keys.alias(ex_key), rules.keys.alias(wi_key)
+        out = (out.join(ex, F.col(ex_key) == F.col(f"{ex_key}.rkey"), "left")
+                  .join(wi, F.col(wi_key) == F.col(f"{wi_key}.rkey"), "left")
+                  .select(*[F.col(c) for c in out.columns],
+                          F.col(f"{ex_key}.is_rule").alias(f"{ex_key}_r"),
+                          F.col(f"{ex_key}.is_exception").alias(f"{ex_key}_x"),
+                          F.col(f"{wi_key}.is_rule").alias(f"{wi_key}_r")))
         exc_terms.append(F.when(F.col(f"{ex_key}_x"), F.lit(k)))
         rule_terms.append(F.when(F.col(f"{ex_key}_r") | F.col(f"{wi_key}_r"), F.lit(k)))
     if exc_terms:

@@ -8,9 +8,10 @@ Skew: one digest (a site-wide "not found" page, mirrors) can hold a large share
 of all rows. The newest-document pick is a ``row_number() == 1`` window, which
 Spark turns into a ``WindowGroupLimit`` that keeps one row per digest in each
 map task *before* the shuffle, so a hot digest ships at most one row per task.
-The join that hands a digest's document to its urls is a shuffle join on
-``digest``; AQE's skew-join handling splits the hot digest's partition and
-replicates its single document row. Text is truncated before any shuffle.
+The join that hands a digest's document to its urls splits the keys: digests
+with very many urls (checked, and few by construction) get their one document
+by broadcast, the rest use a shuffle join on ``digest`` (which AQE's skew
+handling can still split). Text is truncated before any shuffle.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from crawlgraph.functions.text import truncate_chars
 from crawlgraph.functions.urls import media_type, non_empty
+from crawlgraph.operators.joins import HOT_ROWS, join_unique
 from crawlgraph.schemas import DOCUMENT_META
 
 MAX_CHARS = 100_000
@@ -59,24 +61,25 @@ def latest_documents(captures: DataFrame, max_chars: int = MAX_CHARS) -> DataFra
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
-def dedup_captures(dates: DataFrame, latest: DataFrame) -> DataFrame:
+def dedup_captures(dates: DataFrame, latest: DataFrame, hot_rows: int | None = HOT_ROWS) -> DataFrame:
     """Each dated ``(url, digest)`` pair with its digest's newest document.
 
     Null digests, digests without a document and pairs without a usable date
-    drop; an undated document can still give content to other urls.
+    drop; an undated document can still give content to other urls. Digests
+    with at least ``hot_rows`` urls get their document by broadcast.
     """
     meta = latest.select("digest", *DOCUMENT_META)
-    return (dates.where(F.col("digest").isNotNull()).join(meta, "digest")
+    return (join_unique(dates.where(F.col("digest").isNotNull()), meta, "digest", "inner", hot_rows)
             .select("url", "digest", *DOCUMENT_META, F.col("dates").alias("date")))
 
 
-def resolve_revisits(captures: DataFrame, latest: DataFrame) -> DataFrame:
+def resolve_revisits(captures: DataFrame, latest: DataFrame, hot_rows: int | None = HOT_ROWS) -> DataFrame:
     """For each textless capture with a digest, the document that supplies its content."""
     revisits = (captures.where(F.col("digest").isNotNull() & ~non_empty("content"))
                 .select("url", "digest", "date").distinct())
     originals = latest.select("digest", F.col("url").alias("original_url"),
                               F.col("date").alias("original_date"))
-    return revisits.join(originals, "digest", "left").select(
+    return join_unique(revisits, originals, "digest", "left", hot_rows).select(
         "url", "digest", "date", "original_url", "original_date")
 
 

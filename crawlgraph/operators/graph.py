@@ -208,14 +208,19 @@ def host_inlink_counts(edges: DataFrame) -> DataFrame:
 
 def anchor_text_by_target(captures: DataFrame, rules: RuleIndex) -> DataFrame:
     """Per link-graph destination: sorted distinct trimmed anchor texts and the
-    number of distinct linking pages."""
-    rows = _link_sources(captures, rules, with_text=True).distinct()
-    rows = with_domain(rows, "dest_host", "dest_domain", rules).where(F.col("src_domain") != F.col("dest_domain"))
-    text = F.when(F.col("text") != "", F.col("text"))
-    per_src = rows.groupBy("dest", "src").agg(F.collect_set(text).alias("t"))
-    return (per_src.groupBy("dest")
-            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("t")))).alias("texts"),
-                 F.count(F.lit(1)).alias("sources")))
+    number of distinct linking pages.
+
+    Texts and linking pages are made distinct per destination first, so a
+    very popular page never gathers more than its distinct texts in one task.
+    """
+    rows = with_domain(_link_sources(captures, rules, with_text=True), "dest_host", "dest_domain", rules)
+    rows = rows.where(F.col("src_domain") != F.col("dest_domain"))
+    texts = (rows.where(F.col("text").isNotNull() & (F.col("text") != "")).select("dest", "text").distinct()
+             .groupBy("dest").agg(F.array_sort(F.collect_list("text")).alias("texts")))
+    sources = rows.select("dest", "src").distinct().groupBy("dest").agg(F.count(F.lit(1)).alias("sources"))
+    return (sources.join(texts, "dest", "left")
+            .select("dest", F.coalesce(F.col("texts"), F.array().cast("array<string>")).alias("texts"),
+                    "sources"))
 
 
 # ---------------------------------------------------------------------------

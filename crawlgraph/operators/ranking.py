@@ -24,13 +24,15 @@ def _partitions(df: DataFrame) -> int:
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = DAMPING,
-             tol: float = 1e-8, max_passes: int = 1000) -> DataFrame:
+             rel_error: float = 1e-5, max_passes: int = 10_000) -> DataFrame:
     """PageRank ``(node, rank)`` of a graph given as distinct ``(src, dst)`` edges of weight 1.
 
     Solves ``r(v) = (1 - d)/N + d * (sum over u->v of r(u)/out(u) + dangling/N)``
     where ``dangling`` is the rank held by nodes without out-edges; ranks sum
-    to 1. Passes run until the largest relative change of a rank is below
-    ``tol`` (``max_passes`` only guards against a non-converging input).
+    to 1. The iteration contracts by ``d`` in L1, so after a pass that changed
+    the ranks by ``delta`` (L1) every rank is within ``d/(1-d) * delta`` of the
+    solution; passes stop once that is below ``rel_error`` times the smallest
+    possible rank ``(1-d)/N``, which bounds every rank's relative error.
     """
     parts = _partitions(edges)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
@@ -56,9 +58,10 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
             ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
             .crossJoin(F.broadcast(dangling))
             .select("node", "has_out", new_rank.alias("rank"),
-                    (F.abs(new_rank - F.col("rank")) / new_rank).alias("delta")))
+                    F.abs(new_rank - F.col("rank")).alias("delta")))
         ranks = updated.select("node", "has_out", "rank")
-        if updated.agg(F.max("delta")).first()[0] < tol:
+        change = updated.agg(F.sum("delta")).first()[0] or 0.0
+        if damping / (1.0 - damping) * change <= rel_error * (1.0 - damping) / n:
             break
     return ranks.select("node", "rank")
 

@@ -129,13 +129,16 @@ def _rule_flags(captures: DataFrame) -> DataFrame:
 def validate_captures(captures: DataFrame) -> DataFrame:
     """Rows matching each shape rule (all nine rules, zero included).
 
-    ``repeated`` is rows minus distinct rows, from one ``groupBy`` over all
-    columns that also feeds the other counts.
+    ``repeated`` is rows minus distinct rows, from one ``groupBy`` on a row
+    hash that also feeds the other counts.
     """
-    cols = captures.columns
-    # Group identical rows once: n is the multiplicity; every rule is a
-    # function of the row, so rule counts are sums of n.
-    grouped = (_rule_flags(captures).groupBy(*cols, *[f"_r_{r}" for r in VALIDATION_RULES[:-1]])
+    # Identical rows are grouped by a SHA-256 of the whole row (not by the
+    # row's text itself, which would shuffle every page); n is the
+    # multiplicity, and every rule is a function of the row, so rule counts
+    # are sums of n.
+    row_hash = F.sha2(F.to_json(F.struct(*captures.columns)), 256)
+    grouped = (_rule_flags(captures).withColumn("_h", row_hash)
+               .groupBy("_h", *[f"_r_{r}" for r in VALIDATION_RULES[:-1]])
                .agg(F.count(F.lit(1)).alias("_n")))
     totals = grouped.agg(*[F.sum(F.when(F.col(f"_r_{r}"), F.col("_n")).otherwise(0)).alias(r)
                            for r in VALIDATION_RULES[:-1]],

@@ -337,6 +337,16 @@ def ingest_new_archives(spark: SparkSession, base: str) -> DataFrame:
     return ar.ingest_new_archives(files)
 
 
+def discarded_redeliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Incoming archives discarded because their name is already known (intake's side output)."""
+    return ar.discarded_redeliveries(_files(spark, base))
+
+
+def quarantined_captures(spark: SparkSession, base: str) -> DataFrame:
+    """Captures a build cannot use (no url, no host or no digest) with the rules they break."""
+    return rp.quarantined_captures(captures(spark, base))
+
+
 def archive_inventory(spark: SparkSession, base: str) -> DataFrame:
     return ar.archive_inventory(_files(spark, base))
 

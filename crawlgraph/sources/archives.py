@@ -47,6 +47,36 @@ RECORD = T.StructType([
 ])
 
 
+# ---------------------------------------------------------------------------
+# Reading archive folders
+# ---------------------------------------------------------------------------
+
+def read_archive_dir(spark, folder: str, name_glob: str = "*.gz") -> DataFrame:
+    """Archive files under ``folder`` (recursively) as ``(path, modificationTime, length, content)``.
+
+    ``binaryFile`` loads each file whole (Spark caps a file at 2 GiB); select
+    ``path`` only when the bytes are read elsewhere.
+    """
+    return (spark.read.format("binaryFile").option("pathGlobFilter", name_glob)
+            .option("recursiveFileLookup", "true").load(folder)
+            .select("path", "modificationTime", "length", "content"))
+
+
+def archive_file_stream(spark, folder: str, name_glob: str = "*.gz", max_files_per_trigger: int | None = None):
+    """Newly delivered archive files under ``folder`` as a stream.
+
+    Files are recognised by name only (``fileNameOnly``), so a file re-delivered
+    under a name already seen is skipped, and old modification times never
+    hide a file (``maxFileAge`` is effectively unlimited).
+    """
+    reader = (spark.readStream.format("binaryFile").option("pathGlobFilter", name_glob)
+              .option("recursiveFileLookup", "true").option("fileNameOnly", "true")
+              .option("maxFileAge", "36500d"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder).select("path", "modificationTime", "length", "content")
+
+
 # ---------------------------------------------------------------------------
 # Intake
 # ---------------------------------------------------------------------------
@@ -300,3 +330,9 @@ SELECT c.collection,
        (SELECT coalesce(sum(length), 0) FROM accepted x WHERE x.collection = c.collection) AS bytes
 FROM (SELECT DISTINCT collection FROM l WHERE collection <> '') c
 """
+
+DISCARDED_REDELIVERIES_SQL = _LISTING_CTES + """
+SELECT i.collection, i.file_name, i.path, i.length, a.modificationTime
+FROM i JOIN archive_files a ON a.path = i.path
+WHERE EXISTS (SELECT 1 FROM k WHERE k.collection = i.collection AND k.file_name = i.file_name)
+"""

@@ -158,3 +158,23 @@ def test_plain_text_cap_and_digests(records):
     assert not any(r.url and r.url.startswith("filedesc") for r in parsed)
     # Five complete WARC fetches, the cut record and the ARC response.
     assert len(parsed) == 7
+
+
+def test_archive_folder_reader_and_stream(spark, scratch_dir):
+    import os
+    folder = os.path.join(scratch_dir, "collections", "c1", "warcs")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.warc.gz"), "wb") as fh:
+        fh.write(WARC_BYTES)
+    with open(os.path.join(folder, "notes.txt"), "wb") as fh:
+        fh.write(b"not an archive")
+    files = ar.read_archive_dir(spark, os.path.join(scratch_dir, "collections"))
+    assert [r.length for r in files.collect()] == [len(WARC_BYTES)]
+    recs = ar.archive_record_rows(files, text_max_bytes=9)
+    assert ar.archive_records(recs).count() == len(MEMBERS)
+    seen = []
+    stream = ar.archive_file_stream(spark, os.path.join(scratch_dir, "collections"))
+    (stream.writeStream.foreachBatch(lambda df, _id: seen.extend(r.path for r in df.select("path").collect()))
+     .option("checkpointLocation", os.path.join(scratch_dir, "ck")).trigger(availableNow=True)
+     .start().awaitTermination())
+    assert len(seen) == 1 and seen[0].endswith("a.warc.gz")

@@ -86,3 +86,12 @@ def test_write_index_shards_holds_every_posting_once(spark, sf001):
         per_doc.setdefault((r.url, r.digest), set()).add(r.shard)
     assert all(len(s) == 1 for s in per_doc.values())
     assert_same(shards.drop("shard"), sf001, ix.BUILD_INDEX_SQL)
+
+
+def test_hot_digest_split_gives_the_same_dedup(spark, odd):
+    """With a tiny hot threshold every busy digest takes the broadcast path."""
+    from crawlgraph.operators import dedup as d2
+    caps = jobs.captures(spark, odd)
+    latest = d2.latest_documents(caps)
+    assert_same(d2.dedup_captures(d2.capture_dates(caps), latest, hot_rows=2), odd, dd.DEDUP_CAPTURES_SQL)
+    assert_same(d2.resolve_revisits(caps, latest, hot_rows=2), odd, dd.RESOLVE_REVISITS_SQL)
