@@ -49,18 +49,21 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
         nodes.join(out_deg.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
         .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
         .repartition(parts, "node"))
+    # Rank held by nodes without out-edges, spread evenly; it is computed in the
+    # same small aggregate that measures each pass's change.
+    dangling = ranks.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).first()[0]
     for _ in range(max_passes):
         contrib = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dm"))
-        new_rank = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.col("dm") / n)
+        new_rank = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling / n))
         updated = cut_lineage(
             ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-            .crossJoin(F.broadcast(dangling))
             .select("node", "has_out", new_rank.alias("rank"),
                     F.abs(new_rank - F.col("rank")).alias("delta")))
         ranks = updated.select("node", "has_out", "rank")
-        change = updated.agg(F.sum("delta")).first()[0] or 0.0
+        stats = updated.agg(F.sum("delta"),
+                            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).first()
+        change, dangling = stats[0] or 0.0, stats[1]
         if damping / (1.0 - damping) * change <= rel_error * (1.0 - damping) / n:
             break
     return ranks.select("node", "rank")

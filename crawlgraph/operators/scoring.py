@@ -32,6 +32,28 @@ def capture_inlink_counts(captures: DataFrame, page_counts: DataFrame, domain_co
             .select("url", "digest", "domain", "page_inlink_count", "domain_inlink_count"))
 
 
+def capture_inlink_counts_from_edges(captures: DataFrame, edges: DataFrame) -> DataFrame:
+    """Capture counts straight from the link graph, reading the edges once.
+
+    Page and domain counts come from one aggregation over the edges. Each
+    capture is looked up twice in it (by url as a page, by domain) through a
+    single join on ``(kind, name)``, then regrouped per capture, so the link
+    graph is never computed twice.
+    """
+    from crawlgraph.operators.graph import inlink_counts_one_pass
+
+    counts = inlink_counts_one_pass(edges)
+    keys = (captures.select("url", "digest", "domain", F.explode(F.array(
+        F.struct(F.lit("page").alias("kind"), F.col("url").alias("name")),
+        F.struct(F.lit("domain").alias("kind"), F.col("domain").alias("name")))).alias("k"))
+        .select("url", "digest", "domain", "k.kind", "k.name"))
+    joined = keys.join(counts, ["kind", "name"], "left")
+    return (joined.groupBy("url", "digest", "domain")
+            .agg(F.max(F.when(F.col("kind") == "page", F.col("num"))).alias("page_inlink_count"),
+                 F.max(F.when(F.col("kind") == "domain", F.col("num"))).alias("domain_inlink_count"))
+            .select("url", "digest", "domain", "page_inlink_count", "domain_inlink_count"))
+
+
 def boost_value(page_count, domain_count, page_weight: float = PAGE_WEIGHT,
                 domain_weight: float = DOMAIN_WEIGHT):
     """Column expression of the boost for two count columns."""

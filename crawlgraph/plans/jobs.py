@@ -80,9 +80,7 @@ def _parsed_captures(spark, base):
 
 
 def _capture_counts(spark, base):
-    edges = _link_graph(spark, base)
-    return sc.capture_inlink_counts(_parsed_captures(spark, base), g.page_inlink_counts(edges),
-                                    g.domain_inlink_counts(edges))
+    return sc.capture_inlink_counts_from_edges(_parsed_captures(spark, base), _link_graph(spark, base))
 
 
 def _boost(spark, base):

@@ -69,7 +69,8 @@ def archive_file_stream(spark, folder: str, name_glob: str = "*.gz", max_files_p
     under a name already seen is skipped, and old modification times never
     hide a file (``maxFileAge`` is effectively unlimited).
     """
-    reader = (spark.readStream.format("binaryFile").option("pathGlobFilter", name_glob)
+    reader = (spark.readStream.format("binaryFile").schema(schemas.ARCHIVE_FILE)
+              .option("pathGlobFilter", name_glob)
               .option("recursiveFileLookup", "true").option("fileNameOnly", "true")
               .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
