@@ -100,7 +100,7 @@ def dedup_savings(captures: DataFrame) -> DataFrame:
             .withColumn("saved", F.col("documents") - F.col("digests")))
 
 
-# Reference SQL (DuckDB) over the ``captures`` view.
+# SQL statements (DuckDB) of what the queries return, over the ``captures`` view; the tests compare with them.
 
 CAPTURE_DATES_SQL = """
 SELECT url, digest, list_sort(list_distinct(list(date))) AS dates

@@ -224,7 +224,7 @@ def anchor_text_by_target(captures: DataFrame, rules: RuleIndex) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each query returns, used by the tests.
+# SQL statements (DuckDB) of what each query returns; the tests compare with them.
 # Tables are registered as views: captures, public_suffixes.
 # ---------------------------------------------------------------------------
 

@@ -157,7 +157,7 @@ def quarantined_captures(captures: DataFrame) -> DataFrame:
             .select(*captures.columns, "rules"))
 
 
-# Reference SQL (DuckDB) over the ``captures`` and ``public_suffixes`` views.
+# SQL statements (DuckDB) of what the queries return, over the ``captures`` and ``public_suffixes`` views.
 
 _D14 = r"regexp_full_match(coalesce(date, ''), '[0-9]{14}')"
 

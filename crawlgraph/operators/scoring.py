@@ -78,7 +78,7 @@ def boost_histogram(boosts: DataFrame, width: float = 0.1) -> DataFrame:
     return boosts.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("captures"))
 
 
-# Reference SQL (DuckDB), appended to the link-graph CTEs of graph.py.
+# SQL statements (DuckDB) of what the queries return, built on the link-graph CTEs of graph.py.
 
 def _counts_sql(graph_ctes: str, parsed_sql_body: str) -> str:
     return graph_ctes + f""",

@@ -299,7 +299,7 @@ def parsed_rows_with_source(records: DataFrame) -> DataFrame:
     return parsed_captures_of(src, ("collection", "file_name", "offset"))
 
 
-# Reference SQL (DuckDB) over the ``archive_files`` view.
+# SQL statements (DuckDB) of what the queries return, over the ``archive_files`` view.
 
 _LISTING_CTES = r"""
 WITH l AS (

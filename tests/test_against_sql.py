@@ -1,4 +1,4 @@
-"""Each query against SQL that states what it returns, run by DuckDB on the same tables."""
+"""Each query against a SQL statement of what it returns, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -66,14 +66,14 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
-def test_query_matches_reference_sql(spark, name, sql, dataset):
+def test_query_matches_sql(spark, name, sql, dataset):
     from conftest import data_root
     base = f"{data_root()}/{dataset}"
     df = getattr(jobs, name)(spark, base)
     assert_same(df, base, sql)
 
 
-def test_add_parsed_batch_matches_reference_sql(spark, sf001):
+def test_add_parsed_batch_matches_sql(spark, sf001):
     assert_same(jobs.add_parsed_batch(spark, sf001, shards=16), sf001, ix.ADD_PARSED_BATCH_SQL)
 
 
