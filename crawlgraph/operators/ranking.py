@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlgraph.operators.joins import HOT_ROWS, join_unique
 from crawlgraph.session import cut_lineage
 
 DAMPING = 0.85
@@ -69,7 +70,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
     return ranks.select("node", "rank")
 
 
-def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_passes: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_passes: int = 10_000,
+                         hot_rows: int | None = HOT_ROWS) -> DataFrame:
     """``(node, component)`` where component is the least node of the node's
     connected group (links count in either direction).
 
@@ -89,7 +91,11 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_passe
                .groupBy("a").agg(F.min("label").alias("nmin")))
         step = (labels.join(nbr.withColumnRenamed("a", "node"), "node", "left")
                 .select("node", "label", F.least("label", F.coalesce("nmin", "label")).alias("l1")))
-        jumped = (step.join(step.select(F.col("node").alias("l1"), F.col("l1").alias("l2")), "l1", "left")
+        # Late passes give most nodes of a large group the same label, so the
+        # label is a hot key: labels held by very many nodes are looked up by
+        # broadcast, the rest by shuffle.
+        lookup = step.select(F.col("node").alias("l1"), F.col("l1").alias("l2"))
+        jumped = (join_unique(step, lookup, "l1", "left", hot_rows)
                   .select("node", "label", F.least("l1", F.coalesce("l2", "l1")).alias("new")))
         updated = cut_lineage(jumped)
         labels = updated.select("node", F.col("new").alias("label"))

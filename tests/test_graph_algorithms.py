@@ -100,3 +100,12 @@ def test_hop_distances_match_bfs(spark, odd):
                 queue.append(v)
     got = {r.url: r.hops for r in jobs.link_distance_from_seed(spark, odd).collect()}
     assert got == dist
+
+
+def test_components_with_hot_labels_split(spark):
+    # Made-up star and chain: with a tiny hot threshold the shared label takes the broadcast path.
+    edges = [("hub", f"s{i:02d}") for i in range(30)] + [(f"c{i}", f"c{i + 1}") for i in range(12)]
+    df = spark.createDataFrame(edges, "a string, b string")
+    got = {r.node: r.component for r in rk.connected_components(df, hot_rows=3).collect()}
+    assert all(got[f"s{i:02d}"] == "hub" for i in range(30)) and got["hub"] == "hub"
+    assert all(got[f"c{i}"] == "c0" for i in range(13))
