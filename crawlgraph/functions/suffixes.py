@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlgraph.functions.urls import is_ip_host
-from crawlgraph.session import cut_lineage, row_bound
+from crawlgraph.session import cut_lineage
 
 #: Section markers of the rule file.
 ICANN_BEGIN = "===BEGIN ICANN DOMAINS==="
@@ -75,19 +75,21 @@ class RuleIndex:
 def prepare_rules(rules: DataFrame) -> RuleIndex:
     """Check the rule table's size and make it a broadcast lookup table.
 
-    The rule file is fixed-size. Once its size is proven below
-    ``MAX_BROADCAST_RULES`` the parsed rules are checkpointed once (in the
-    shared checkpoint folder), so every lookup join broadcasts the same small
-    stored table instead of re-reading and re-parsing the file. A larger table
-    stays distributed and is joined by shuffle.
+    The parsed rules are checkpointed once (in the shared checkpoint folder),
+    so every lookup join reads the same small stored table instead of
+    re-reading and re-parsing the file. Only when its row count is proven at
+    most ``MAX_BROADCAST_RULES`` is it broadcast; a larger table is joined by
+    shuffle.
     """
     keys = rules.select("rkey", "is_rule", "is_exception", "nlabels")
-    if row_bound(keys, MAX_BROADCAST_RULES) is None:
-        k = keys.agg(F.max("nlabels")).first()[0]
-        return RuleIndex(keys=keys.drop("nlabels"), max_labels=int(k or 0))
+    # A rule file is small by nature: store it once, then one aggregate gives
+    # both the size check and the longest rule.
     stored = cut_lineage(keys.coalesce(1))
-    k = stored.agg(F.max("nlabels")).first()[0]
-    return RuleIndex(keys=F.broadcast(stored.drop("nlabels")), max_labels=int(k or 0))
+    stats = stored.agg(F.count(F.lit(1)).alias("n"), F.max("nlabels").alias("k")).first()
+    lookup = stored.drop("nlabels")
+    if stats["n"] <= MAX_BROADCAST_RULES:
+        lookup = F.broadcast(lookup)
+    return RuleIndex(keys=lookup, max_labels=int(stats["k"] or 0))
 
 
 def _last_labels(host: Column, k: int | Column) -> Column:
@@ -146,4 +148,4 @@ def resolve_rules(lines: DataFrame, private: bool = False) -> RuleIndex:
 
 
 __all__ = ["suffix_rules", "prepare_rules", "resolve_rules", "with_domain", "RuleIndex",
-           "row_bound", "MAX_BROADCAST_RULES"]
+           "MAX_BROADCAST_RULES"]

@@ -71,3 +71,53 @@ def test_keys_are_unique(spark, odd):
     assert dedup.count() == dedup.select("url", "digest").distinct().count()
     per_digest = dedup.groupBy("digest").agg(F.count_distinct(F.struct("title", "content", "type")).alias("m"))
     assert per_digest.where(F.col("m") > 1).count() == 0
+
+
+def _py_domain(host, rules, exceptions):
+    """Plain implementation of the suffix algorithm, for comparison."""
+    if re.fullmatch(r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}", host) or host.startswith("["):
+        return ""
+    labels = host.split(".")
+    best, exc = 0, 0
+    for k in range(1, len(labels) + 1):
+        tail = labels[-k:]
+        if ".".join(tail) in exceptions:
+            exc = max(exc, k)
+        if ".".join(tail) in rules or (".".join(["*"] + tail[1:]) in rules):
+            best = max(best, k)
+    n = exc - 1 if exc else best
+    if n < 1 or len(labels) <= n:
+        return ""
+    return ".".join(labels[-(n + 1):])
+
+
+_label = st.sampled_from(["a", "b", "co", "zz", "www", "x1", "10", ""])
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(_label, min_size=1, max_size=3), min_size=1, max_size=8),
+       st.lists(st.lists(_label, min_size=1, max_size=5), min_size=1, max_size=60),
+       st.lists(st.booleans(), min_size=8, max_size=8),
+       st.lists(st.booleans(), min_size=8, max_size=8))
+def test_domains_match_plain_algorithm(spark, rule_labels, host_labels, wild, exc):
+    from crawlgraph.functions.suffixes import resolve_rules, with_domain
+    rules, exceptions, lines = set(), set(), ["// ===BEGIN ICANN DOMAINS==="]
+    for i, labels in enumerate(rule_labels):
+        labels = [x for x in labels if x] or ["zz"]
+        if wild[i] and len(labels) >= 1:
+            text = ".".join(["*"] + labels)
+            rules.add(text)
+        elif exc[i] and len(labels) >= 2:
+            text = "!" + ".".join(labels)
+            exceptions.add(".".join(labels))
+        else:
+            text = ".".join(labels)
+            rules.add(text)
+        lines.append(text)
+    lines.append("// ===END ICANN DOMAINS===")
+    hosts = sorted({".".join(h) for h in host_labels} | {"10.0.0.1", "[fd00::1]"})
+    line_df = spark.createDataFrame([(i + 1, t) for i, t in enumerate(lines)], "line_no long, line string")
+    host_df = spark.createDataFrame([(h,) for h in hosts], "host string")
+    got = {r.host: r.d for r in with_domain(host_df, "host", "d", resolve_rules(line_df), effective=False).collect()}
+    for h in hosts:
+        assert got[h] == _py_domain(h, rules, exceptions), (h, lines)
