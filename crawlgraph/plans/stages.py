@@ -31,9 +31,10 @@ def _jvm_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new small text file (never replaces an existing one)."""
     fs, p = _jvm_fs(spark, path)
-    out = fs.create(p, overwrite)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

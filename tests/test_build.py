@@ -59,3 +59,22 @@ def test_batch_twice_equals_once(spark, sf001, scratch_dir):
     index = bd.read_index(store)
     docs = {(r.url, r.digest) for r in once}
     assert {(r.url, r.digest) for r in index.select("url", "digest").distinct().collect()} <= docs
+
+
+def test_collection_build_parses_once_and_honours_noindex(spark, sf001, scratch_dir):
+    root = os.path.join(scratch_dir, "work")
+    files = tables.read_archive_listing(spark, sf001)
+    lines = tables.read_suffix_lines(spark, sf001)
+    first = bd.build_collection(spark, files, lines, root, shards=4)
+    parsed = spark.read.parquet(os.path.join(root, "parsed"))
+    n_parsed, n_docs = parsed.count(), first.count()
+    assert n_parsed > 0 and n_docs > 0
+    assert parsed.select("collection", "file_name").distinct().count() == \
+        parsed.select("file_name").distinct().count()
+    again = bd.build_collection(spark, files, lines, root, shards=4)
+    assert spark.read.parquet(os.path.join(root, "parsed")).count() == n_parsed   # parsed once
+    assert again.count() == n_docs
+    for name in [r.collection for r in parsed.select("collection").distinct().collect()]:
+        os.makedirs(os.path.join(root, "collections", name), exist_ok=True)
+        open(os.path.join(root, "collections", name, "noindex"), "w").close()
+    assert bd.build_collection(spark, files, lines, root, shards=4).count() == 0
