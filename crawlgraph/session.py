@@ -37,6 +37,26 @@ def build_session(master: str = "local[*]", app_name: str = "crawlgraph",
     return builder.getOrCreate()
 
 
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 << 20,
+               min_partitions: int = 200, max_partitions: int = 200_000) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes``.
+
+    Shuffles start with about one partition per ``target_partition_bytes`` of
+    input (AQE then coalesces small ones and splits skewed ones), and file
+    scans read splits of that size, so partitions fit executor memory at any
+    scale. At 100 TB this gives about 400,000 initial partitions, capped at
+    ``max_partitions``.
+    """
+    parts = max(min_partitions, min(max_partitions, input_bytes // target_partition_bytes + 1))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 

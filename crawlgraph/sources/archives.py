@@ -30,8 +30,10 @@ INCOMING_FOLDER = "incoming"
 #: Accepted-file lists up to this size are broadcast when selecting file bytes.
 MAX_BROADCAST_FILES = 5_000_000
 
-#: Rows per Arrow batch yielded by the parsing tasks.
+#: A parsing task yields an Arrow batch every this many rows, or sooner when
+#: the text it holds reaches ``BATCH_TEXT_BYTES``.
 BATCH_ROWS = 256
+BATCH_TEXT_BYTES = 64 << 20
 
 S, L = T.StringType(), T.LongType()
 
@@ -155,7 +157,7 @@ def _record_rows(batches, extract: bool, text_max_bytes, html_max_bytes):
     from crawlgraph.functions import archive_format as af
     from crawlgraph.functions.html import extract_page
 
-    out = []
+    out, held = [], 0
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
@@ -188,9 +190,10 @@ def _record_rows(batches, extract: bool, text_max_bytes, html_max_bytes):
                                        content=page.content, boiled=page.boiled,
                                        outlinks=[{"url": u, "text": t} for u, t in page.outlinks])
                 out.append(row)
-                if len(out) >= BATCH_ROWS:
+                held += len(row["content"] or "") + len(row["boiled"] or "")
+                if len(out) >= BATCH_ROWS or held >= BATCH_TEXT_BYTES:
                     yield pa.RecordBatch.from_pylist(out, schema=_ARROW_RECORD)
-                    out = []
+                    out, held = [], 0
     if out:
         yield pa.RecordBatch.from_pylist(out, schema=_ARROW_RECORD)
 
