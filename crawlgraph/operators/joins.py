@@ -22,16 +22,21 @@ HOT_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
 
 
-def join_unique(many: DataFrame, unique: DataFrame, key: str, how: str = "inner",
+def join_unique(many: DataFrame, unique: DataFrame, key, how: str = "inner",
                 hot_rows: int | None = HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
     """``many.join(unique, key, how)`` for a ``unique`` side with one row per key.
 
-    ``how`` is ``inner`` or ``left``. Null keys never match, as in a plain join.
+    ``key`` is a column name or a list of them; ``how`` is ``inner`` or
+    ``left``. Null keys never match, as in a plain join.
     """
     if hot_rows is None:
         return many.join(unique, key, how)
-    hot = (many.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") >= hot_rows).select(key))
+    keys = [key] if isinstance(key, str) else list(key)
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    hot = (many.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") >= hot_rows).select(*keys))
     if row_bound(hot, max_hot_keys) in (None, 0):
         return many.join(unique, key, how)
     hot_keys = F.broadcast(hot)

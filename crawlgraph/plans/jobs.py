@@ -24,7 +24,7 @@ from crawlgraph.operators import reports as rp
 from crawlgraph.operators import scoring as sc
 from crawlgraph.operators import similarity as sm
 from crawlgraph.operators import sketches as sk
-from crawlgraph.plans.stages import StageStore, path_exists
+from crawlgraph.plans.stages import StageStore, input_fingerprint, path_exists
 from crawlgraph.session import work_dir
 from crawlgraph.plans import build as bd
 from crawlgraph.plans import ingest
@@ -40,13 +40,19 @@ COLLECTION = "harbor-city-web"
 
 
 @lru_cache(maxsize=32)
-def _rules_cached(spark: SparkSession, base: str, private: bool) -> RuleIndex:
+def _rules_cached(spark: SparkSession, base: str, private: bool, files: tuple) -> RuleIndex:
     return resolve_rules(tables.read_suffix_lines(spark, base), private=private)
 
 
 def rules(spark: SparkSession, base: str, private: bool = False) -> RuleIndex:
-    """Prepared ICANN (optionally also private) suffix rules of ``base``."""
-    return _rules_cached(spark, base.rstrip("/"), private)
+    """Prepared ICANN (optionally also private) suffix rules of ``base``.
+
+    Prepared once per session and rule file: the cache key includes the
+    files' names, sizes and modification times, so a replaced file is read again.
+    """
+    lines = tables.read_suffix_lines(spark, base)
+    files = tuple(tuple(f) for f in input_fingerprint(lines))
+    return _rules_cached(spark, base.rstrip("/"), private, files)
 
 
 def captures(spark: SparkSession, base: str) -> DataFrame:
@@ -504,4 +510,4 @@ def parse_incremental(spark: SparkSession, base: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "annotations", "lru_cache", "DataFrame", "SparkSession", "F", "RuleIndex", "resolve_rules",
     "StageStore", "work_dir", "tables", "dd", "g", "ix", "rp", "sc", "rk", "sk", "sm", "ar", "rec",
-    "ingest", "sinks", "st", "schemas", "hashlib", "bd", "path_exists")]
+    "ingest", "sinks", "st", "schemas", "hashlib", "bd", "path_exists", "input_fingerprint")]

@@ -95,3 +95,11 @@ def test_hot_digest_split_gives_the_same_dedup(spark, odd):
     latest = d2.latest_documents(caps)
     assert_same(d2.dedup_captures(d2.capture_dates(caps), latest, hot_rows=2), odd, dd.DEDUP_CAPTURES_SQL)
     assert_same(d2.resolve_revisits(caps, latest, hot_rows=2), odd, dd.RESOLVE_REVISITS_SQL)
+
+
+def test_hot_domain_split_gives_the_same_counts(spark, odd):
+    """With a tiny hot threshold, busy domains take the broadcast path."""
+    from crawlgraph.operators import scoring
+    counts = scoring.capture_inlink_counts_from_edges(jobs.parsed_captures_frame(spark, odd),
+                                                      jobs.link_graph_frame(spark, odd), hot_rows=5)
+    assert_same(counts, odd, sc.CAPTURE_INLINK_COUNTS_SQL)
