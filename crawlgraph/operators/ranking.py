@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlgraph.operators.joins import HOT_ROWS, join_unique
-from crawlgraph.session import cut_lineage
+from crawlgraph.operators.joins import HOT_ROWS, MAX_HOT_KEYS, join_unique
+from crawlgraph.session import cut_lineage, row_bound
 
 DAMPING = 0.85
 
@@ -24,8 +24,37 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _split_hubs(edges: DataFrame, key: str, parts: int, hot_rows: int | None):
+    """Split edges by whether ``key`` is a hub (at least ``hot_rows`` edges).
+
+    Degrees do not change between passes, so hubs are found once. Hub edges
+    stay spread over all tasks and are joined to a broadcast of the hubs'
+    values each pass; all other edges are hash-partitioned by ``key`` once, so
+    their join with node values needs no shuffle of the edges. Returns
+    ``(hubs, hub_edges, other_edges)``; ``hubs`` is None when there are none.
+    """
+    hubs = None
+    if hot_rows is not None:
+        counted = edges.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= hot_rows)
+        if row_bound(counted, MAX_HOT_KEYS) not in (None, 0):
+            hubs = F.broadcast(cut_lineage(counted.select(key)))
+    if hubs is None:
+        return None, None, cut_lineage(edges.repartition(parts, key))
+    return (hubs, cut_lineage(edges.join(hubs, key, "left_semi")),
+            cut_lineage(edges.join(hubs, key, "left_anti").repartition(parts, key)))
+
+
+def _join_values(hubs, hub_edges, other_edges, values: DataFrame, key: str) -> DataFrame:
+    """Edges joined with per-node values on ``key`` (hub values by broadcast)."""
+    joined = other_edges.join(values, key)
+    if hubs is None:
+        return joined
+    hub_values = F.broadcast(values.join(hubs, key, "left_semi"))
+    return joined.unionByName(hub_edges.join(hub_values, key))
+
+
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = DAMPING,
-             rel_error: float = 1e-5, max_passes: int = 10_000) -> DataFrame:
+             rel_error: float = 1e-5, max_passes: int = 10_000, hot_rows: int | None = HOT_ROWS) -> DataFrame:
     """PageRank ``(node, rank)`` of a graph given as distinct ``(src, dst)`` edges of weight 1.
 
     Solves ``r(v) = (1 - d)/N + d * (sum over u->v of r(u)/out(u) + dangling/N)``
@@ -39,8 +68,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
         F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = cut_lineage(e.join(out_deg, "src").select("src", "dst", (1.0 / F.col("out")).alias("w"))
-                           .repartition(parts, "src"))
+    hubs, hub_edges, weighted = _split_hubs(
+        e.join(out_deg, "src").select("src", "dst", (1.0 / F.col("out")).alias("w")), "src", parts, hot_rows)
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
     n = nodes.count()
     if n == 0:
@@ -54,7 +83,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
     # same small aggregate that measures each pass's change.
     dangling = ranks.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).first()[0]
     for _ in range(max_passes):
-        contrib = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        contrib = (_join_values(hubs, hub_edges, weighted, ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
         new_rank = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling / n))
         updated = cut_lineage(
@@ -82,12 +111,13 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_passe
     parts = _partitions(edges)
     e = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = cut_lineage(e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                       .distinct().repartition(parts, "b"))
-    labels = cut_lineage(both.select(F.col("a").alias("node")).distinct()
+    both = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    hubs, hub_edges, both = _split_hubs(both, "b", parts, hot_rows)
+    all_edges = both if hub_edges is None else both.unionByName(hub_edges)
+    labels = cut_lineage(all_edges.select(F.col("a").alias("node")).distinct()
                          .select("node", F.col("node").alias("label")).repartition(parts, "node"))
     for _ in range(max_passes):
-        nbr = (both.join(labels.select(F.col("node").alias("b"), "label"), "b")
+        nbr = (_join_values(hubs, hub_edges, both, labels.select(F.col("node").alias("b"), "label"), "b")
                .groupBy("a").agg(F.min("label").alias("nmin")))
         step = (labels.join(nbr.withColumnRenamed("a", "node"), "node", "left")
                 .select("node", "label", F.least("label", F.coalesce("nmin", "label")).alias("l1")))

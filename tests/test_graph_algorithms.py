@@ -109,3 +109,14 @@ def test_components_with_hot_labels_split(spark):
     got = {r.node: r.component for r in rk.connected_components(df, hot_rows=3).collect()}
     assert all(got[f"s{i:02d}"] == "hub" for i in range(30)) and got["hub"] == "hub"
     assert all(got[f"c{i}"] == "c0" for i in range(13))
+
+
+def test_hub_split_gives_the_same_results(spark, odd):
+    lg = jobs._link_graph(spark, odd)
+    edges = sorted({(r.src, r.dest) for r in lg.collect()})
+    got = {r.node: r.rank for r in rk.pagerank(lg, "src", "dest", hot_rows=3).collect()}
+    _check_ranks(got, _pagerank_exact(edges))
+    plain = {r.node: r.component for r in rk.connected_components(lg, "src_domain", "dest_domain").collect()}
+    split = {r.node: r.component for r in rk.connected_components(lg, "src_domain", "dest_domain",
+                                                                  hot_rows=3).collect()}
+    assert plain == split
