@@ -135,7 +135,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_passe
 
 
 def hop_distances(edges: DataFrame, seeds: DataFrame, src: str = "src", dst: str = "dst",
-                  max_passes: int = 1_000_000) -> DataFrame:
+                  max_passes: int = 1_000_000, hot_rows: int | None = HOT_ROWS) -> DataFrame:
     """``(node, hops)``: fewest edges from any seed (hops 0) to each reachable node.
 
     Breadth-first: each pass expands the frontier along edges and drops nodes
@@ -143,8 +143,8 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, src: str = "src", dst: str
     checkpointed, and the result is the union of the levels.
     """
     parts = _partitions(edges)
-    e = cut_lineage(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
-                    .repartition(parts, "src"))
+    hubs, hub_edges, e = _split_hubs(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct(),
+                                     "src", parts, hot_rows)
     frontier = cut_lineage(seeds.select(F.col(seeds.columns[0]).alias("node")).distinct()
                            .select("node", F.lit(0).alias("hops")))
     levels = [frontier]
@@ -152,7 +152,7 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, src: str = "src", dst: str
         reached = levels[0].select("node")
         for lvl in levels[1:]:
             reached = reached.union(lvl.select("node"))
-        nxt = cut_lineage(frontier.select(F.col("node").alias("src")).join(e, "src")
+        nxt = cut_lineage(_join_values(hubs, hub_edges, e, frontier.select(F.col("node").alias("src")), "src")
                           .select(F.col("dst").alias("node")).distinct()
                           .join(reached, "node", "left_anti")
                           .select("node", F.lit(h).alias("hops")))

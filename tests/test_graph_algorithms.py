@@ -120,3 +120,11 @@ def test_hub_split_gives_the_same_results(spark, odd):
     split = {r.node: r.component for r in rk.connected_components(lg, "src_domain", "dest_domain",
                                                                   hot_rows=3).collect()}
     assert plain == split
+
+
+def test_hop_distances_with_hub_split(spark, odd):
+    lg = jobs._link_graph(spark, odd)
+    seeds = lg.where("src_domain = 'valtoria.test'").select("src")
+    plain = {r.node: r.hops for r in rk.hop_distances(lg, seeds, "src", "dest").collect()}
+    split = {r.node: r.hops for r in rk.hop_distances(lg, seeds, "src", "dest", hot_rows=3).collect()}
+    assert plain == split and plain
