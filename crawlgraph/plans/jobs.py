@@ -146,7 +146,9 @@ def domain_inlink_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def inlink_counts(spark: SparkSession, base: str) -> DataFrame:
-    return _write(spark, base, "inlink_counts", g.inlink_counts(_link_graph(spark, base)),
+    """Page and domain counts from one read of the link graph, written by one job
+    as two folders (``kind=page``, ``kind=domain``) of one stage."""
+    return _write(spark, base, "inlink_counts", g.inlink_counts_one_pass(_link_graph(spark, base)),
                   partition_by=["kind"]).select("kind", "name", "num")
 
 
