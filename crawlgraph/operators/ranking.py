@@ -65,8 +65,9 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
     possible rank ``(1-d)/N``, which bounds every rank's relative error.
     """
     parts = _partitions(edges)
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
-        F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
+    # The input is computed once and stored; everything below reads it.
+    e = cut_lineage(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
+        F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     hubs, hub_edges, weighted = _split_hubs(
         e.join(out_deg, "src").select("src", "dst", (1.0 / F.col("out")).alias("w")), "src", parts, hot_rows)
@@ -111,7 +112,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_passe
     parts = _partitions(edges)
     e = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    # The input is computed once and stored; everything below reads it.
+    both = cut_lineage(e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     hubs, hub_edges, both = _split_hubs(both, "b", parts, hot_rows)
     all_edges = both if hub_edges is None else both.unionByName(hub_edges)
     labels = cut_lineage(all_edges.select(F.col("a").alias("node")).distinct()
@@ -143,8 +145,9 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, src: str = "src", dst: str
     checkpointed, and the result is the union of the levels.
     """
     parts = _partitions(edges)
-    hubs, hub_edges, e = _split_hubs(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct(),
-                                     "src", parts, hot_rows)
+    # The input is computed once and stored; everything below reads it.
+    stored = cut_lineage(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct())
+    hubs, hub_edges, e = _split_hubs(stored, "src", parts, hot_rows)
     frontier = cut_lineage(seeds.select(F.col(seeds.columns[0]).alias("node")).distinct()
                            .select("node", F.lit(0).alias("hops")))
     levels = [frontier]

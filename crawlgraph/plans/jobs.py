@@ -459,7 +459,7 @@ def _stream_dir(spark: SparkSession, base: str, name: str) -> str:
 
 
 def _capture_stream(spark, base):
-    return sinks.stream_table(spark, base, schemas.CAPTURE, "captures.parquet")
+    return sinks.stream_named_table(spark, base, "captures", schemas.CAPTURE)
 
 
 def _complete(spark, base, name, df):
@@ -489,13 +489,13 @@ def stream_daily_capture_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_archive_intake(spark: SparkSession, base: str) -> DataFrame:
-    files = sinks.stream_table(spark, base, schemas.ARCHIVE_FILE, "archive_files.parquet")
+    files = sinks.stream_named_table(spark, base, "archive_files", schemas.ARCHIVE_FILE)
     return _complete(spark, base, "stream_archive_intake", st.archive_intake_stream(files))
 
 
 def stream_parsed_json(spark: SparkSession, base: str) -> DataFrame:
     root = _stream_dir(spark, base, "stream_parsed_json")
-    raw = sinks.stream_table(spark, base, schemas.PARSED_JSON, "parsed_json.parquet")
+    raw = sinks.stream_named_table(spark, base, "parsed_json", schemas.PARSED_JSON)
     sinks.run_append_batches(raw, root + "/typed", root + "/checkpoint",
                              transform=st.parsed_json_batch_writer(root + "/typed", root + "/quarantine"))
     return sinks.read_batches(spark, root + "/typed", st.PARSED_JSON_TYPED)
@@ -503,7 +503,7 @@ def stream_parsed_json(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_incremental(spark: SparkSession, base: str) -> DataFrame:
     root = _stream_dir(spark, base, "parse_incremental")
-    files = sinks.stream_table(spark, base, schemas.ARCHIVE_FILE, "archive_files.parquet")
+    files = sinks.stream_named_table(spark, base, "archive_files", schemas.ARCHIVE_FILE)
     sinks.run_append_batches(files, root + "/parsed", root + "/checkpoint",
                              transform=st.archive_batch_writer(root + "/parsed", root + "/ledger"))
     return sinks.read_batches(spark, root + "/parsed", st.PARSED_WITH_SOURCE).select(*schemas.CAPTURE_FIELDS)

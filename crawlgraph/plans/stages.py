@@ -65,6 +65,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _jvm_fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def input_fingerprint(df: DataFrame) -> list:
     """Names, sizes and modification times of the files a frame reads."""
     spark = df.sparkSession

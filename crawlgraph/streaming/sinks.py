@@ -24,7 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from crawlgraph.plans.stages import StageStore, list_names, path_exists
+from crawlgraph.plans.stages import StageStore, is_directory, list_names, path_exists
 
 _BATCH_DIR = re.compile(r"^batch=(\d+)-([0-9a-f]+)$")
 
@@ -38,6 +38,16 @@ def stream_table(spark: SparkSession, folder: str, schema: StructType, name_glob
     return reader.parquet(folder)
 
 
+def stream_named_table(spark: SparkSession, base: str, name: str, schema: StructType,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table ``<base>/<name>.parquet`` as a stream: the files arriving in it
+    when it is a folder, or the single file when it is one."""
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, path):
+        return stream_table(spark, path, schema, "*.parquet", max_files_per_trigger)
+    return stream_table(spark, base, schema, f"{name}.parquet", max_files_per_trigger)
+
+
 def run_complete_to_stage(df: DataFrame, store: StageStore, name: str, checkpoint: str,
                           query_name: str | None = None) -> DataFrame:
     """Run a stateful aggregation (complete mode) until the input is drained; return the result."""

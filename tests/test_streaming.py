@@ -97,3 +97,16 @@ def test_parse_incremental_equals_batch_parse(spark, odd):
     batch = jobs.parse_archives(spark, odd)
     assert inc.count() == again.count() == batch.count()
     assert inc.exceptAll(batch).count() == 0 and batch.exceptAll(inc).count() == 0
+
+
+def test_stream_jobs_read_table_folders(spark, odd, scratch_dir):
+    import shutil
+    base = os.path.join(scratch_dir, "tables")
+    folder = os.path.join(base, "captures.parquet")
+    os.makedirs(folder)
+    shutil.copy(tables.table_path(odd, "public_suffixes"), os.path.join(base, "public_suffixes.parquet"))
+    parts = _split(odd, "captures", folder, 2)
+    pq.write_table(parts[0][1], parts[0][0])
+    jobs.stream_page_inlink_counts(spark, base)
+    pq.write_table(parts[1][1], parts[1][0])
+    assert_same(jobs.stream_page_inlink_counts(spark, base), odd, g.PAGE_INLINK_COUNTS_SQL)
