@@ -16,6 +16,7 @@ from crawlgraph.operators import graph as g
 from crawlgraph.operators import index as ix
 from crawlgraph.operators import scoring as sc
 
+
 def L(*urls):
     """Outlinks without anchor text."""
     return [{"url": u, "text": None} for u in urls]
