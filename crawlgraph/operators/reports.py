@@ -15,6 +15,8 @@ from crawlgraph.functions.suffixes import RuleIndex, with_domain
 from crawlgraph.functions.text import WS_CLASS, strip_ws
 from crawlgraph.functions.urls import is_date14, media_type, non_empty, url_host
 from crawlgraph.operators.graph import DOMAIN_SQL_CTES, HOST_SQL_PATTERN
+from crawlgraph.operators.joins import HOT_ROWS, MAX_HOT_KEYS
+from crawlgraph.session import cut_lineage, row_bound
 
 #: Shape rules of ``validate_captures``, in report order.
 VALIDATION_RULES = ("url_null", "url_no_host", "digest_null", "date_missing", "date_malformed",
@@ -62,21 +64,63 @@ def first_seen_urls(captures: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("new_urls")))
 
 
-def url_change_history(captures: DataFrame) -> DataFrame:
+def _changes_by_window(versions: DataFrame) -> DataFrame:
+    """Digest changes per url with ``lag`` over a window partitioned by url."""
+    w = Window.partitionBy("url").orderBy("date", "digest")
+    return (versions.withColumn("prev", F.lag("digest").over(w))
+            .groupBy("url")
+            .agg(F.count(F.when(F.col("prev").isNotNull() & (F.col("prev") != F.col("digest")), F.lit(1)))
+                 .alias("changes")))
+
+
+def _changes_by_sorted_index(versions: DataFrame) -> DataFrame:
+    """Digest changes per url without gathering a url in one task.
+
+    A range partitioning on ``(url, date, digest)`` spreads even a single url
+    over many tasks. The sorted rows are stored once (so every job sees the
+    same partitions), numbered globally from per-partition counts (one row per
+    partition reaches the driver), and each row is paired with the next by an
+    equi-join on that number, whose keys are all distinct.
+    """
+    spark = versions.sparkSession
+    ordered = (versions.repartitionByRange("url", "date", "digest")
+               .withColumn("pid", F.spark_partition_id()))
+    w = Window.partitionBy("pid").orderBy("url", "date", "digest")
+    local = cut_lineage(ordered.withColumn("i", F.row_number().over(w)))
+    sizes = sorted((r.pid, r.n) for r in local.groupBy("pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for pid, n in sizes:
+        offsets.append((pid, total))
+        total += n
+    offset_df = F.broadcast(spark.createDataFrame(offsets, "pid int, offset long"))
+    rows = local.join(offset_df, "pid").select("url", "digest", (F.col("offset") + F.col("i")).alias("g"))
+    nxt = rows.select(F.col("url").alias("url2"), F.col("digest").alias("digest2"), (F.col("g") - 1).alias("g"))
+    pairs = rows.join(nxt, "g").where((F.col("url") == F.col("url2")) & (F.col("digest") != F.col("digest2")))
+    return pairs.groupBy("url").agg(F.count(F.lit(1)).alias("changes"))
+
+
+def url_change_history(captures: DataFrame, hot_rows: int | None = HOT_ROWS) -> DataFrame:
     """Per url: distinct capture dates, content versions, date range and the
     number of digest changes between consecutive captures.
 
     Changes are counted over the url's distinct ``(date, digest)`` rows with a
-    digest, in date order (digest order within a date), with ``lag`` over a
-    window partitioned by url.
+    digest, in date order (digest order within a date). Most urls use a window
+    partitioned by url; urls with at least ``hot_rows`` such rows (checked, and
+    few by construction) are counted by a global sort instead, so one url never
+    has to be ordered by a single task.
     """
     rows = captures.where(F.col("url").isNotNull() & is_date14("date")).select("url", "date", "digest")
     versions = rows.where(F.col("digest").isNotNull()).distinct()
-    w = Window.partitionBy("url").orderBy("date", "digest")
-    changes = (versions.withColumn("prev", F.lag("digest").over(w))
-               .groupBy("url")
-               .agg(F.count(F.when(F.col("prev").isNotNull() & (F.col("prev") != F.col("digest")), F.lit(1)))
-                    .alias("changes")))
+    changes = None
+    if hot_rows is not None:
+        hot = (versions.groupBy("url").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= hot_rows)
+               .select("url"))
+        if row_bound(hot, MAX_HOT_KEYS) not in (None, 0):
+            hot = F.broadcast(hot)
+            changes = (_changes_by_window(versions.join(hot, "url", "left_anti"))
+                       .unionByName(_changes_by_sorted_index(versions.join(hot, "url", "left_semi"))))
+    if changes is None:
+        changes = _changes_by_window(versions)
     summary = (rows.groupBy("url")
                .agg(F.count_distinct("date").alias("captures"), F.count_distinct("digest").alias("versions"),
                     F.min("date").alias("first_date"), F.max("date").alias("last_date")))

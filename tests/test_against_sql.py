@@ -103,3 +103,10 @@ def test_hot_domain_split_gives_the_same_counts(spark, odd):
     counts = scoring.capture_inlink_counts_from_edges(jobs.parsed_captures_frame(spark, odd),
                                                       jobs.link_graph_frame(spark, odd), hot_rows=5)
     assert_same(counts, odd, sc.CAPTURE_INLINK_COUNTS_SQL)
+
+
+def test_hot_url_history_gives_the_same_changes(spark, odd):
+    """With a tiny hot threshold, busy urls are ordered by the global sort."""
+    from crawlgraph.operators import reports
+    assert_same(reports.url_change_history(jobs.captures(spark, odd), hot_rows=2), odd, rp.URL_CHANGE_HISTORY_SQL)
+    assert_same(reports.url_change_history(jobs.captures(spark, odd), hot_rows=1), odd, rp.URL_CHANGE_HISTORY_SQL)
