@@ -1,0 +1 @@
+"""Structured Streaming jobs and their fault-tolerant sinks."""
