@@ -193,6 +193,13 @@ def domain_components(link_graph: DataFrame) -> DataFrame:
     return comp.join(sizes, "component").select(F.col("node").alias("domain"), "component", "size")
 
 
+def host_components(link_graph: DataFrame) -> DataFrame:
+    """Connected groups of hosts: the least host of the group and its size."""
+    comp = connected_components(link_graph, "src_host", "dest_host")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return comp.join(sizes, "component").select(F.col("node").alias("host"), "component", "size")
+
+
 def link_distance_from_seed(link_graph: DataFrame, seed_domain: str = "valtoria.test") -> DataFrame:
     """Fewest link hops from the seed domain's linking pages to every reachable page."""
     seeds = link_graph.where(F.col("src_domain") == seed_domain).select(F.col("src").alias("node"))

@@ -306,6 +306,10 @@ def domain_components(spark: SparkSession, base: str) -> DataFrame:
     return rk.domain_components(_link_graph(spark, base))
 
 
+def host_components(spark: SparkSession, base: str) -> DataFrame:
+    return rk.host_components(_link_graph(spark, base))
+
+
 def link_distance_from_seed(spark: SparkSession, base: str, seed_domain: str = "valtoria.test") -> DataFrame:
     return rk.link_distance_from_seed(_link_graph(spark, base), seed_domain)
 

@@ -128,3 +128,26 @@ def test_hop_distances_with_hub_split(spark, odd):
     plain = {r.node: r.hops for r in rk.hop_distances(lg, seeds, "src", "dest").collect()}
     split = {r.node: r.hops for r in rk.hop_distances(lg, seeds, "src", "dest", hot_rows=3).collect()}
     assert plain == split and plain
+
+
+def test_host_components_match_union_find(spark, odd):
+    lg = jobs._link_graph(spark, odd).collect()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for r in lg:
+        a, b = find(r.src_host), find(r.dest_host)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    groups = {}
+    for node in list(parent):
+        groups.setdefault(find(node), []).append(node)
+    want = {n: (min(g), len(g)) for g in groups.values() for n in g}
+    got = {r.host: (r.component, r.size) for r in jobs.host_components(spark, odd).collect()}
+    assert got == want
