@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlgraph.session import ship_package
+from crawlgraph.session import cut_lineage, ship_package
 
 #: Text taken into one Python step at a time; bounds a worker's memory.
 BATCH_BYTES = 4 << 20
@@ -49,3 +50,59 @@ def map_arrow(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[p
     """``mapInArrow`` with this package available to the Python workers."""
     ship_package(df.sparkSession)
     return df.mapInArrow(fn, schema)
+
+
+#: Bits of the filter that :func:`maybe_among` sends to the workers, whatever the number of ids.
+FILTER_BITS = 1 << 22
+
+
+def maybe_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with a column ``maybe``: false only if ``doc_id`` is surely not among ``ids``.
+
+    The ids become a bitmap of fixed size, so it can be broadcast. It spares
+    most documents a shuffle; with very many ids it lets all pass, and the exact
+    join that follows still gives the same result.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    slot, bit = F.floor(place / 64).cast("int"), F.pmod(place, F.lit(64)).cast("int")
+    one = F.expr("shiftleft(1L, _bit)")
+    bitmap = cut_lineage(ids.select(slot.alias("_slot"), bit.alias("_bit")).groupBy("_slot").agg(F.bit_or(one).alias("_bits")))
+    return docs.withColumns({"_slot": slot, "_bit": bit}).join(F.broadcast(bitmap), "_slot", "left").withColumn(
+        "maybe", F.coalesce(F.col("_bits").bitwiseAND(one) != 0, F.lit(False))).drop("_slot", "_bit", "_bits")
+
+
+def sharing_anchors(docs: DataFrame, anchors_of: Callable[[list[str]], list[np.ndarray]]) -> DataFrame:
+    """``doc_id`` of the documents with an anchor that occurs anywhere else, in the same document or another.
+
+    ``anchors_of`` gives each text's anchors as 64-bit hashes: picked by content
+    alone, so that two copies of a long enough passage hold the same one.
+    """
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [np.unique(x, return_counts=True) for x in anchors_of(batch.column("text").to_pylist())]
+            ids = np.repeat(np.asarray(batch.column("doc_id")), [len(x) for x, _ in found])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([x for x, _ in found]).view(np.int64)), pa.array(ids),
+                 pa.array(np.concatenate([n for _, n in found]) > 1)], names=["anchor", "doc_id", "again"])
+
+    rows = map_arrow(docs, pick, "anchor long, doc_id long, again boolean")
+    shared = cut_lineage(rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again"),
+                                                    F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+                         .where("n > 1 or again"))
+    few = shared.where("n <= 2").select(F.explode(F.array("a", "b")).alias("doc_id"))
+    many = rows.join(shared.where("n > 2").select("anchor"), "anchor").select("doc_id")
+    return cut_lineage(few.unionByName(many).distinct())
+
+
+def lowest_in_windows(hashes: np.ndarray, size: int) -> np.ndarray:
+    """All occurrences of the values that are the least of any ``size`` consecutive ones, in order."""
+    if not len(hashes):
+        return hashes
+    least, length = hashes, 1
+    while 2 * length <= size and len(least) > length:
+        least, length = np.minimum(least[:-length], least[length:]), 2 * length
+    rest = min(size, len(hashes)) - length
+    if rest > 0:
+        least = np.minimum(least[:-rest], least[rest:])
+    return hashes[np.isin(hashes, least[np.concatenate([[True], least[1:] != least[:-1]])])]
