@@ -194,7 +194,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
                         (F.size("hit_places") > 0).alias("contaminated"))
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFrame:
+def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a passage of an item."""
     hit = contamination(stored_postings(docs), benchmark_phrases(items)).where(F.size("hit_places") > 0)
     ids = hit.select(F.col("doc_id").alias("_hit")).distinct()
