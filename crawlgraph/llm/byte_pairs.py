@@ -57,18 +57,23 @@ class Vocabulary:
         import regex
         return regex.compile(PATTERN)
 
-    def merge(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """The ids of each piece."""
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece as little-endian 32-bit integers."""
         codes, ranks = self.pairs
         single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         ids = single[np.frombuffer(b"".join(pieces), np.uint8)]
         piece = np.repeat(np.arange(len(pieces)), [*map(len, pieces)])
-        done: list[tuple[np.ndarray, np.ndarray]] = []
         none = np.int64(1) << 31
-        while len(ids):
-            pair = ids[:-1] << 32 | ids[1:]
+
+        def ranked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            pair = left << 32 | right
             at = np.minimum(np.searchsorted(codes, pair), len(codes) - 1)
-            rank = np.append(np.where((codes[at] == pair) & (piece[1:] == piece[:-1]), ranks[at], none), none)
+            return np.where(codes[at] == pair, ranks[at], none)
+
+        done: list[tuple[np.ndarray, np.ndarray]] = []
+        rank = np.append(ranked(ids[:-1], ids[1:]), none)[:len(ids)]        # of each id with the next one
+        rank[:-1][piece[1:] != piece[:-1]] = none
+        while len(ids):
             starts = np.flatnonzero(np.concatenate([[True], piece[1:] != piece[:-1]]))
             # Rank first, then place: the least value of a piece is its leftmost pair of lowest rank.
             best = np.minimum.reduceat(rank << 31 | np.arange(len(ids)), starts)
@@ -78,10 +83,17 @@ class Vocabulary:
             active = np.repeat(merges, np.diff(np.append(starts, len(ids))))
             done.append((piece[~active], ids[~active]))
             active[place + 1] = False
-            ids, piece = ids[active], piece[active]
+            place = (np.cumsum(active) - 1)[place]
+            ids, piece, rank = ids[active], piece[active], rank[active]
+            # Only the pairs on both sides of a merged id are new.
+            for left in (place[place > 0] - 1, place):
+                right = np.minimum(left + 1, len(ids) - 1)
+                together = (piece[left] == piece[right]) & (left < right)
+                rank[left] = np.where(together, ranked(ids[left], ids[right]), none)
         piece, ids = (np.concatenate(x) if done else np.empty(0, np.int64) for x in (zip(*done) if done else ((), ())))
         order = np.argsort(piece, kind="stable")
-        return np.split(ids[order], np.cumsum(np.bincount(piece, minlength=len(pieces)))[:-1])
+        data, ends = ids[order].astype("<i4").tobytes(), (4 * np.cumsum(np.bincount(piece, minlength=len(pieces)))).tolist()
+        return [data[start:end] for start, end in zip([0, *ends], ends)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
@@ -96,8 +108,7 @@ class Vocabulary:
             else:
                 new.append((piece, data))
         if new:
-            for (piece, _), ids in zip(new, self.merge([data for _, data in new])):
-                self.pieces[piece] = ids.astype("<i4").tobytes()
+            self.pieces.update(zip((piece for piece, _ in new), self.merge([data for _, data in new])))
         return [b"".join(map(self.pieces.__getitem__, own)) for own in split]
 
 
