@@ -63,7 +63,7 @@ def maybe_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     most documents a shuffle; with very many ids it lets all pass, and the exact
     join that follows still gives the same result.
     """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    place = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.lit(0))), F.lit(FILTER_BITS))
     slot, bit = F.floor(place / 64).cast("int"), F.pmod(place, F.lit(64)).cast("int")
     one = F.expr("shiftleft(1L, _bit)")
     bitmap = cut_lineage(ids.select(slot.alias("_slot"), bit.alias("_bit")).groupBy("_slot").agg(F.bit_or(one).alias("_bits")))
@@ -71,6 +71,18 @@ def maybe_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
         "maybe", F.coalesce(F.col("_bits").bitwiseAND(one) != 0, F.lit(False))).drop("_slot", "_bit", "_bits")
 
 
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the documents whose ``doc_id`` is among ``ids``; those without an id stay.
+
+    Only documents that may be among them are shuffled.
+    """
+    gone = cut_lineage(ids.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("_gone")).distinct())
+    marked = maybe_among(docs, gone.select(F.col("_gone").alias("doc_id")))
+    some = marked.where("maybe")
+    some = some.join(gone, some["doc_id"].cast("long") == gone["_gone"], "left_anti")
+    return marked.where("not maybe").unionByName(some).drop("maybe")
+
+
 def sharing_anchors(docs: DataFrame, anchors_of: Callable[[list[str]], list[np.ndarray]]) -> DataFrame:
     """``doc_id`` of the documents with an anchor that occurs anywhere else, in the same document or another.
 

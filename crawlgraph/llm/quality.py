@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlgraph.llm.corpus import map_arrow, read_table, slices
+from crawlgraph.llm.corpus import map_arrow, read_table, slices, without_ids
 from crawlgraph.llm.decontamination import words_of
 
 #: Most documents, about, that the classifiers are fitted on.
@@ -199,5 +199,4 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the classifiers reject."""
-    rejected = score_quality(docs, labels).where("not keep").select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(rejected, docs["doc_id"] == rejected["_rejected"], "left_anti")
+    return without_ids(docs, score_quality(docs, labels).where("not keep").select("doc_id"))
