@@ -17,11 +17,14 @@ HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
 #: and ``\z`` (not ``$``) refuses a trailing newline.
 HTTP_URL_PATTERN = r"(?i)\Ahttps?://.*\z"
 
+#: The very end of a text; ``$`` would also match before a final line break.
+END = r"(?![\s\S])"
+
 #: Dotted-quad IPv4 host.
-IPV4_PATTERN = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+IPV4_PATTERN = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}" + END
 
 #: A capture date as stored by the parser: exactly 14 ASCII digits.
-DATE14_PATTERN = r"^[0-9]{14}$"
+DATE14_PATTERN = r"^[0-9]{14}" + END
 
 
 def _col(c: Column | str) -> Column:

@@ -11,10 +11,13 @@ sums are shuffled. Convergence checks are single-row aggregates.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlgraph.operators.joins import HOT_ROWS, MAX_HOT_KEYS, join_unique
+from crawlgraph.operators.components import connected_components
+from crawlgraph.operators.joins import HOT_ROWS, MAX_HOT_KEYS
 from crawlgraph.session import cut_lineage, row_bound
 
 DAMPING = 0.85
@@ -54,7 +57,7 @@ def _join_values(hubs, hub_edges, other_edges, values: DataFrame, key: str) -> D
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = DAMPING,
-             rel_error: float = 1e-5, max_passes: int = 10_000, hot_rows: int | None = HOT_ROWS) -> DataFrame:
+             rel_error: float = 1e-5, hot_rows: int | None = HOT_ROWS) -> DataFrame:
     """PageRank ``(node, rank)`` of a graph given as distinct ``(src, dst)`` edges of weight 1.
 
     Solves ``r(v) = (1 - d)/N + d * (sum over u->v of r(u)/out(u) + dangling/N)``
@@ -83,7 +86,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
     # Rank held by nodes without out-edges, spread evenly; it is computed in the
     # same small aggregate that measures each pass's change.
     dangling = ranks.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).first()[0]
-    for _ in range(max_passes):
+    while True:
         contrib = (_join_values(hubs, hub_edges, weighted, ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
         new_rank = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling / n))
@@ -100,44 +103,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
     return ranks.select("node", "rank")
 
 
-def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_passes: int = 10_000,
-                         hot_rows: int | None = HOT_ROWS) -> DataFrame:
-    """``(node, component)`` where component is the least node of the node's
-    connected group (links count in either direction).
-
-    Min-label propagation with pointer jumping: each pass takes the least label
-    among a node and its neighbours, then the label of that label, so the
-    number of passes grows with the logarithm of a group's diameter.
-    """
-    parts = _partitions(edges)
-    e = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    # The input is computed once and stored; everything below reads it.
-    both = cut_lineage(e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    hubs, hub_edges, both = _split_hubs(both, "b", parts, hot_rows)
-    all_edges = both if hub_edges is None else both.unionByName(hub_edges)
-    labels = cut_lineage(all_edges.select(F.col("a").alias("node")).distinct()
-                         .select("node", F.col("node").alias("label")).repartition(parts, "node"))
-    for _ in range(max_passes):
-        nbr = (_join_values(hubs, hub_edges, both, labels.select(F.col("node").alias("b"), "label"), "b")
-               .groupBy("a").agg(F.min("label").alias("nmin")))
-        step = (labels.join(nbr.withColumnRenamed("a", "node"), "node", "left")
-                .select("node", "label", F.least("label", F.coalesce("nmin", "label")).alias("l1")))
-        # Late passes give most nodes of a large group the same label, so the
-        # label is a hot key: labels held by very many nodes are looked up by
-        # broadcast, the rest by shuffle.
-        lookup = step.select(F.col("node").alias("l1"), F.col("l1").alias("l2"))
-        jumped = (join_unique(step, lookup, "l1", "left", hot_rows)
-                  .select("node", "label", F.least("l1", F.coalesce("l2", "l1")).alias("new")))
-        updated = cut_lineage(jumped)
-        labels = updated.select("node", F.col("new").alias("label"))
-        if updated.where(F.col("new") != F.col("label")).limit(1).count() == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def hop_distances(edges: DataFrame, seeds: DataFrame, src: str = "src", dst: str = "dst",
-                  max_passes: int = 1_000_000, hot_rows: int | None = HOT_ROWS) -> DataFrame:
+                  hot_rows: int | None = HOT_ROWS) -> DataFrame:
     """``(node, hops)``: fewest edges from any seed (hops 0) to each reachable node.
 
     Breadth-first: each pass expands the frontier along edges and drops nodes
@@ -151,7 +118,7 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, src: str = "src", dst: str
     frontier = cut_lineage(seeds.select(F.col(seeds.columns[0]).alias("node")).distinct()
                            .select("node", F.lit(0).alias("hops")))
     levels = [frontier]
-    for h in range(1, max_passes + 1):
+    for h in itertools.count(1):
         reached = levels[0].select("node")
         for lvl in levels[1:]:
             reached = reached.union(lvl.select("node"))

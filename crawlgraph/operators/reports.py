@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crawlgraph.functions.suffixes import RuleIndex, with_domain
 from crawlgraph.functions.text import WS_CLASS, strip_ws
-from crawlgraph.functions.urls import is_date14, media_type, non_empty, url_host
+from crawlgraph.functions.urls import END, is_date14, media_type, non_empty, url_host
 from crawlgraph.operators.graph import DOMAIN_SQL_CTES, HOST_SQL_PATTERN
 from crawlgraph.operators.joins import HOT_ROWS, MAX_HOT_KEYS
 from crawlgraph.session import cut_lineage, row_bound
@@ -132,7 +132,7 @@ def url_change_history(captures: DataFrame, hot_rows: int | None = HOT_ROWS) ->
 def media_type_summary(captures: DataFrame) -> DataFrame:
     """Per normalised media type: captures, documents, bytes and unusable lengths."""
     trimmed = strip_ws("length")
-    good = F.coalesce(trimmed.rlike(r"^[0-9]+$"), F.lit(False))
+    good = F.coalesce(trimmed.rlike(r"^[0-9]+" + END), F.lit(False))
     length = F.when(good, trimmed.cast("decimal(38,0)"))
     return (captures.groupBy(media_type("type").alias("media_type"))
             .agg(F.count(F.lit(1)).alias("captures"),
@@ -163,8 +163,8 @@ def _rule_flags(captures: DataFrame) -> DataFrame:
         "digest_null": F.col("digest").isNull(),
         "date_missing": ~non_empty(date),
         "date_malformed": non_empty(date) & ~is_date14(date),
-        "length_not_number": length.isNotNull() & ~length.rlike(r"^[0-9]+$"),
-        "code_not_status": code.isNotNull() & ~code.rlike(r"^[0-9]{3}$"),
+        "length_not_number": length.isNotNull() & ~length.rlike(r"^[0-9]+" + END),
+        "code_not_status": code.isNotNull() & ~code.rlike(r"^[0-9]{3}" + END),
         "failed": F.col("errorMessage").isNotNull(),
     }
     return captures.select("*", *[F.coalesce(c, F.lit(False)).alias(f"_r_{n}") for n, c in flags.items()])

@@ -14,6 +14,7 @@ which lets a build skip stages whose inputs did not change.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,6 +90,12 @@ class StageVersion:
     inputs: dict
 
 
+def _number(name: str) -> int:
+    """The number that a manifest's name starts with; the greatest one is current."""
+    digits = re.match(r"\d+", name)
+    return int(digits[0]) if digits else 0
+
+
 class StageStore:
     """Stage tables of one collection under ``root``."""
 
@@ -103,7 +110,7 @@ class StageStore:
         names = [n for n in list_names(self.spark, self._manifests(name)) if n.endswith(".json")]
         if not names:
             return None
-        meta = json.loads(read_text(self.spark, f"{self._manifests(name)}/{names[-1]}"))
+        meta = json.loads(read_text(self.spark, f"{self._manifests(name)}/{max(names, key=_number)}"))
         return StageVersion(name, meta["version"], meta["path"], meta.get("inputs", {}))
 
     def is_current(self, name: str, inputs: dict) -> bool:
@@ -126,7 +133,12 @@ class StageStore:
     def publish(self, name: str, version: str, path: str, inputs: dict) -> StageVersion:
         """Make an already written folder the current version of a stage."""
         meta = {"version": version, "path": path, "inputs": inputs}
-        write_text(self.spark, f"{self._manifests(name)}/{version}.json", json.dumps(meta, sort_keys=True))
+        folder = self._manifests(name)
+        number = 1 + max(map(_number, list_names(self.spark, folder)), default=0)
+        fs, _ = _jvm_fs(self.spark, folder)
+        while not fs.createNewFile(_jvm_fs(self.spark, f"{folder}/{number}.claim")[1]):
+            number += 1                                  # another writer published meanwhile
+        write_text(self.spark, f"{folder}/{number}-{version}.json", json.dumps(meta, sort_keys=True))
         return StageVersion(name, version, path, inputs)
 
     def read(self, name: str, fmt: str = "parquet") -> DataFrame:

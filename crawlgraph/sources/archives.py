@@ -67,13 +67,13 @@ def read_archive_dir(spark, folder: str, name_glob: str = "*.gz") -> DataFrame:
 def archive_file_stream(spark, folder: str, name_glob: str = "*.gz", max_files_per_trigger: int | None = None):
     """Newly delivered archive files under ``folder`` as a stream.
 
-    Files are recognised by name only (``fileNameOnly``), so a file re-delivered
-    under a name already seen is skipped, and old modification times never
-    hide a file (``maxFileAge`` is effectively unlimited).
+    Files are recognised by their full path, as collections may use the same file
+    names; consumers drop re-deliveries by collection and name. Old modification
+    times never hide a file (``maxFileAge`` is effectively unlimited).
     """
     reader = (spark.readStream.format("binaryFile").schema(schemas.ARCHIVE_FILE)
               .option("pathGlobFilter", name_glob)
-              .option("recursiveFileLookup", "true").option("fileNameOnly", "true")
+              .option("recursiveFileLookup", "true")
               .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -31,8 +31,12 @@ _BATCH_DIR = re.compile(r"^batch=(\d+)-([0-9a-f]+)$")
 
 def stream_table(spark: SparkSession, folder: str, schema: StructType, name_glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` (matching ``name_glob``) as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob)
+    """Parquet files arriving in ``folder`` (matching ``name_glob``) as a stream.
+
+    No file is too old to be read: one that arrives late with an old
+    modification time is taken in like any other.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

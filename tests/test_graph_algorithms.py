@@ -102,11 +102,21 @@ def test_hop_distances_match_bfs(spark, odd):
     assert got == dist
 
 
-def test_components_with_hot_labels_split(spark):
-    # Made-up star and chain: with a tiny hot threshold the shared label takes the broadcast path.
+def test_long_falling_chain_converges_in_few_passes(spark, monkeypatch):
+    # Made-up chain of 1,600 links whose names fall towards the end that is not the least one.
+    from crawlgraph.operators import components
+    passes, one = [], components._stars
+    monkeypatch.setattr(components, "_stars", lambda edges: passes.append(1) or one(edges))
+    nodes = ["n00000", *(f"n{i:05d}" for i in range(1600, 0, -1))]
+    df = spark.createDataFrame(list(zip(nodes, nodes[1:])), "a string, b string")
+    got = rk.connected_components(df).collect()
+    assert len(got) == 1601 and {r.component for r in got} == {"n00000"} and len(passes) <= 25
+
+
+def test_components_of_star_and_chain(spark):
     edges = [("hub", f"s{i:02d}") for i in range(30)] + [(f"c{i}", f"c{i + 1}") for i in range(12)]
     df = spark.createDataFrame(edges, "a string, b string")
-    got = {r.node: r.component for r in rk.connected_components(df, hot_rows=3).collect()}
+    got = {r.node: r.component for r in rk.connected_components(df).collect()}
     assert all(got[f"s{i:02d}"] == "hub" for i in range(30)) and got["hub"] == "hub"
     assert all(got[f"c{i}"] == "c0" for i in range(13))
 
@@ -116,10 +126,6 @@ def test_hub_split_gives_the_same_results(spark, odd):
     edges = sorted({(r.src, r.dest) for r in lg.collect()})
     got = {r.node: r.rank for r in rk.pagerank(lg, "src", "dest", hot_rows=3).collect()}
     _check_ranks(got, _pagerank_exact(edges))
-    plain = {r.node: r.component for r in rk.connected_components(lg, "src_domain", "dest_domain").collect()}
-    split = {r.node: r.component for r in rk.connected_components(lg, "src_domain", "dest_domain",
-                                                                  hot_rows=3).collect()}
-    assert plain == split
 
 
 def test_hop_distances_with_hub_split(spark, odd):

@@ -28,6 +28,31 @@ def test_uncommitted_attempt_is_ignored(spark, scratch_dir):
     assert [tuple(r) for r in sinks.read_batches(spark, root, batch.schema).collect()] == [(7, "x")]
 
 
+def test_versions_written_within_a_second_keep_their_order(spark, scratch_dir):
+    store = StageStore(spark, os.path.join(scratch_dir, "c"))
+    for i in range(12):
+        store.publish("t", f"{i * 7 % 12:02d}", f"path-{i}", {})
+        assert store.current("t").path == f"path-{i}"
+
+
+def test_late_file_with_an_old_date_is_read(spark, scratch_dir):
+    # Made-up rows; the second file arrives after the first run, dated 30 days back.
+    folder, state = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "state")
+
+    def taken_in():
+        stream = sinks.stream_table(spark, folder, spark.range(1).schema).writeStream.format("parquet")
+        stream.option("checkpointLocation", state).trigger(availableNow=True).start(scratch_dir + "/out").awaitTermination()
+        return sorted(r.id for r in spark.read.parquet(scratch_dir + "/out").collect())
+
+    spark.range(1).coalesce(1).write.parquet(folder)
+    assert taken_in() == [0]
+    spark.range(5, 6).coalesce(1).write.mode("append").parquet(folder)
+    for name in os.listdir(folder):
+        if os.path.getmtime(os.path.join(folder, name)) == max(os.path.getmtime(os.path.join(folder, n)) for n in os.listdir(folder)):
+            os.utime(os.path.join(folder, name), (0, 0)) if name.startswith("part") else None
+    assert taken_in() == [0, 5]
+
+
 def test_stage_versions_replace_only_after_a_complete_write(spark, scratch_dir):
     store = StageStore(spark, os.path.join(scratch_dir, "c"))
     store.write("t", spark.createDataFrame([(1,)], "x int"), inputs={"v": 1})
