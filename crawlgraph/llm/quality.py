@@ -28,7 +28,7 @@ from crawlgraph.llm.corpus import map_arrow, read_table, slices, without_ids
 from crawlgraph.llm.decontamination import words_of
 
 #: Most documents, about, that the classifiers are fitted on.
-LABELLED, POOL = 12_000, 12_000
+LABELLED, POOL = 10_000, 10_000
 #: Rounds of exchange, and how sure a view must be to label a document for the other.
 ROUNDS, SURE = 3, 0.98
 TEXT_BUCKETS, PAGE_BUCKETS = 1 << 18, 1 << 12
@@ -162,15 +162,24 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("label"), *(pa.array(x, pa.binary()) for x in lists)],
                                              names=["label", "words", "page"])
 
-    sample = map_arrow(fitted, features, "label double, words binary, page binary").toPandas()
-    target = sample["label"].to_numpy(float) if len(sample) else np.empty(0)
-    model = None
-    if len(np.unique(target[np.isfinite(target)][::5])) == 2:
+    def train(sample: pd.DataFrame) -> pd.DataFrame:
+        target = sample["label"].to_numpy(float)
+        if len(np.unique(target[np.isfinite(target)][::5])) < 2:
+            return pd.DataFrame({"model": []}).astype(object)
         views = []
         for name, n in (("words", TEXT_BUCKETS), ("page", PAGE_BUCKETS)):
             own = [np.frombuffer(x, "<i4") for x in sample[name]]
-            views.append((np.repeat(np.arange(len(own)), [*map(len, own)]), np.concatenate(own), n))
-        model = co_train(views, target)
+            views.append((np.repeat(np.arange(len(own), dtype=np.int32), [*map(len, own)]), np.concatenate(own), n))
+        weights, mix = co_train(views, target)
+        return pd.DataFrame({"model": [np.concatenate([*weights, mix]).tobytes()]})
+
+    # The sample is bounded, so one task can learn from it; only the weights reach the driver.
+    sample = map_arrow(fitted, features, "label double, words binary, page binary")
+    learnt = sample.groupBy().applyInPandas(train, "model binary").collect()
+    model = None
+    if learnt:
+        text, page, mix = np.split(np.frombuffer(learnt[0].model), [TEXT_BUCKETS + 1, TEXT_BUCKETS + PAGE_BUCKETS + 2])
+        model = (text, page), mix
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
