@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from crawlgraph.llm.corpus import id_and_text, map_arrow, read_table, slices
 #: Where a text is cut before merging: endings, words, numbers, symbols and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose ids a worker remembers; past it, it starts anew.
-PIECE_CACHE = 500_000
+PIECE_CACHE = 900_000
 
 
 class Vocabulary:
@@ -112,6 +112,12 @@ class Vocabulary:
         return [b"".join(map(self.pieces.__getitem__, own)) for own in split]
 
 
+@lru_cache(maxsize=1)
+def shared_vocabulary(lines: bytes) -> Vocabulary:
+    """One vocabulary for all tasks of a worker, so that they share its remembered pieces."""
+    return Vocabulary(lines)
+
+
 def _lists(parts: list[bytes]) -> pa.ListArray:
     ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) // 4)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), "<i4")))
@@ -122,7 +128,7 @@ def encode_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches):
-        own = Vocabulary(sent.value)
+        own = shared_vocabulary(sent.value)
         for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(own.encode(batch.column("text").to_pylist()))],
                                              names=["doc_id", "ids"])
@@ -135,7 +141,7 @@ def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     sent = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(batches):
-        tokens = Vocabulary(sent.value).tokens
+        tokens = shared_vocabulary(sent.value).tokens
         for batch in batches:
             texts = [b"".join(map(tokens.__getitem__, ids.values.to_pylist())) if ids.is_valid else None
                      for ids in batch.column("ids")]

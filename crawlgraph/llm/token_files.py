@@ -23,6 +23,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ BLOCK = 256
 #: Share of a block's ids that its packed width must hold; the rest are exceptions.
 PERCENTILE = 95
 #: Words whose ids a worker remembers; past it, it starts anew.
-WORD_CACHE = 400_000
+WORD_CACHE = 900_000
 #: Punctuation that is always a piece of its own after a letter.
 _TRAILING = ".,;:!?|*$%&#)"
 
@@ -142,6 +143,12 @@ class WordTokenizer:
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(tokenizer_json: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker, so that they share its remembered words."""
+    return WordTokenizer(tokenizer_json)
+
+
 # -- files -------------------------------------------------------------------------
 
 def write_token_file(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
@@ -150,7 +157,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_json: str, end_id: in
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, before = WordTokenizer(tokenizer_json), 0
+        tokenizer, before = shared_tokenizer(tokenizer_json), 0
         for batch in slices(batches):
             ids = [x + end for x in tokenizer.encode(batch.column("text").to_pylist())]
             flat = np.frombuffer(b"".join(ids), "<u4")
