@@ -153,10 +153,31 @@ def accepted_files(files: DataFrame) -> DataFrame:
 # Parsing
 # ---------------------------------------------------------------------------
 
-def _record_rows(batches, extract: bool, text_max_bytes, html_max_bytes):
+def _texts(rec, extract: bool, text_max_bytes, html_max_bytes) -> dict:
+    """Kept size and texts of a plain-text or HTML record; nothing for revisits and other types."""
     from crawlgraph.functions import archive_format as af
     from crawlgraph.functions.html import extract_page
 
+    mtype = (rec.type or "").strip().lower()
+    if rec.record_type == "revisit" or not mtype.startswith(("text/plain", "text/html")):
+        return {}
+    plain = mtype.startswith("text/plain")
+    cap = text_max_bytes if plain else html_max_bytes
+    found = {"kept_bytes": len(rec.payload) if cap is None else min(len(rec.payload), cap)}
+    if not extract:
+        return found
+    text = af.decode_capped(rec.payload, af.charset_of(rec.type), cap)
+    if plain:
+        return found | {"content": text}
+    page = extract_page(text, rec.url)
+    return found | {"title": page.title, "keywords": page.keywords, "description": page.description,
+                    "content": page.content, "boiled": page.boiled,
+                    "outlinks": [{"url": u, "text": t} for u, t in page.outlinks]}
+
+
+def _record_rows(batches, extract: bool, text_max_bytes, html_max_bytes):
+    from crawlgraph.functions import archive_format as af
+
     out, held = [], 0
     for batch in batches:
         paths = batch.column("path").to_pylist()
@@ -174,21 +195,10 @@ def _record_rows(batches, extract: bool, text_max_bytes, html_max_bytes):
                 if rec.complete and rec.record_type in ("response", "revisit", "resource"):
                     row["digest"] = rec.header_digest or af.payload_digest(rec.payload)
                     row["payload_bytes"] = len(rec.payload)
-                    mtype = (rec.type or "").strip().lower()
-                    if rec.record_type != "revisit" and mtype.startswith("text/plain"):
-                        row["kept_bytes"] = min(len(rec.payload), text_max_bytes) \
-                            if text_max_bytes is not None else len(rec.payload)
-                        if extract:
-                            row["content"] = af.decode_capped(rec.payload, af.charset_of(rec.type), text_max_bytes)
-                    elif rec.record_type != "revisit" and mtype.startswith("text/html"):
-                        row["kept_bytes"] = min(len(rec.payload), html_max_bytes) \
-                            if html_max_bytes is not None else len(rec.payload)
-                        if extract:
-                            html = af.decode_capped(rec.payload, af.charset_of(rec.type), html_max_bytes)
-                            page = extract_page(html, rec.url)
-                            row.update(title=page.title, keywords=page.keywords, description=page.description,
-                                       content=page.content, boiled=page.boiled,
-                                       outlinks=[{"url": u, "text": t} for u, t in page.outlinks])
+                    try:
+                        row.update(_texts(rec, extract, text_max_bytes, html_max_bytes))
+                    except Exception as exc:             # no page may end the job
+                        row["errorMessage"] = f"text cannot be extracted: {exc!r}"
                 out.append(row)
                 held += len(row["content"] or "") + len(row["boiled"] or "")
                 if len(out) >= BATCH_ROWS or held >= BATCH_TEXT_BYTES:
@@ -240,8 +250,12 @@ def archive_records(records: DataFrame) -> DataFrame:
 
 
 def parse_errors(records: DataFrame) -> DataFrame:
-    """Incomplete records (cut gzip member or short block) as error rows."""
-    return (records.where(~F.col("complete"))
+    """Records with a damaged or cut gzip member, or a short block, as error rows.
+
+    A record whose block is whole although its gzip member ends early is here
+    and among the complete records.
+    """
+    return (records.where(~F.col("complete") | F.col("errorMessage").isNotNull())
             .select("file_name", "offset", "url",
                     F.coalesce(F.col("errorMessage"), F.lit("incomplete record")).alias("errorMessage")))
 
@@ -286,8 +300,7 @@ def parsed_captures_of(records: DataFrame, extra: tuple[str, ...] = ()) -> DataF
         F.when(F.col("record_type") != "revisit", F.col("content")).alias("content"),
         F.when(F.col("record_type") != "revisit", F.col("boiled")).alias("boiled"),
         "type", "date",
-        F.when(~F.col("complete"), F.coalesce(F.col("errorMessage"), F.lit("incomplete record")))
-        .alias("errorMessage"),
+        F.coalesce("errorMessage", F.when(~F.col("complete"), F.lit("incomplete record"))).alias("errorMessage"),
         "outlinks", *extra)
 
 
