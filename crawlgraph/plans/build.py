@@ -21,6 +21,7 @@ publishes the document changes and rewrites only the index shards they touch.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from crawlgraph.operators import graph as g
 from crawlgraph.operators import index as ix
 from crawlgraph.operators import scoring as sc
 from crawlgraph.plans import ingest
-from crawlgraph.plans.stages import StageStore, input_fingerprint, path_exists
+from crawlgraph.plans.stages import StageStore, input_fingerprint, list_names, path_exists
 
 #: Stage names, in build order.
 STAGES = ("parsed_captures", "link_graph", "inlink_counts", "capture_inlink_counts", "capture_boost",
@@ -160,17 +161,16 @@ def build_collection(spark: SparkSession, archive_files: DataFrame, suffix_lines
     the collections built."""
     parsed_root = f"{root}/parsed"
     ingest.append_archives(spark, archive_files, parsed_root)
-    if not path_exists(spark, parsed_root):
-        return spark.createDataFrame([], schemas.DOCUMENT)
-    parsed = spark.read.parquet(parsed_root)
-    # The collection names are a handful of partition values of the parsed table.
-    names = sorted(r[0] for r in parsed.select("collection").distinct().collect())
     out = None
-    for name in names:
+    # One folder for each collection, named by Spark with escapes like those of urls.
+    for folder in list_names(spark, parsed_root):
+        if not folder.startswith("collection="):
+            continue
+        name = unquote(folder.removeprefix("collection="))
         croot = f"{root}/collections/{name}"
         if not index or path_exists(spark, f"{croot}/noindex"):
             continue
-        caps = spark.read.parquet(f"{parsed_root}/collection={name}").select(*schemas.CAPTURE_FIELDS)
+        caps = spark.read.schema(schemas.CAPTURE).parquet(f"{parsed_root}/{folder}")
         docs = build_from_parsed(spark, caps, suffix_lines, StageStore(spark, croot), name, shards)
         out = docs if out is None else out.unionByName(docs)
     return out if out is not None else spark.createDataFrame([], schemas.DOCUMENT)
@@ -190,8 +190,9 @@ def add_parsed_batch(spark: SparkSession, store: StageStore, parsed_root: str, b
     try:
         batch.select(*schemas.CAPTURE_FIELDS).write.mode("append").parquet(parsed_root)
         captures = spark.read.schema(schemas.CAPTURE).parquet(parsed_root)
-        old_docs = store.read("documents") if store.current("documents") else None
+        # Changes count from the documents the index holds: a stopped merge may have written newer ones.
         old_index = store.current("index")
+        old_docs = store.read_version("documents", old_index.inputs["documents"]) if old_index else None
         run_stages(spark, captures, suffix_lines, store, collection, shards, build_index=False)
         new_docs = store.read("documents")
         changes = document_changes(old_docs, new_docs)
@@ -208,8 +209,10 @@ def document_changes(old: DataFrame | None, new: DataFrame) -> DataFrame:
     cols = [c for c in new.columns]
     if old is None:
         return new.select(F.lit("upsert").alias("change"), *cols)
-    h_new = new.select("url", "digest", F.xxhash64(*cols).alias("h_new"))
-    h_old = old.select("url", "digest", F.xxhash64(*cols).alias("h_old"))
+    # The hash skips nulls, so each column goes in with a mark that tells whether it is null.
+    content = F.xxhash64(*[part for c in cols for part in (F.col(c).isNull(), F.col(c))])
+    h_new = new.select("url", "digest", content.alias("h_new"))
+    h_old = old.select("url", "digest", content.alias("h_old"))
     diff = h_new.join(h_old, ["url", "digest"], "full_outer")
     upserts = (diff.where(F.col("h_old").isNull() | (F.col("h_new") != F.col("h_old")))
                .where(F.col("h_new").isNotNull()).select("url", "digest")

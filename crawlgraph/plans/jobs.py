@@ -24,7 +24,7 @@ from crawlgraph.operators import reports as rp
 from crawlgraph.operators import scoring as sc
 from crawlgraph.operators import similarity as sm
 from crawlgraph.operators import sketches as sk
-from crawlgraph.plans.stages import StageStore, input_fingerprint, path_exists
+from crawlgraph.plans.stages import StageStore, input_fingerprint
 from crawlgraph.session import work_dir
 from crawlgraph.plans import build as bd
 from crawlgraph.plans import ingest
@@ -445,11 +445,12 @@ def add_parsed_batch(spark: SparkSession, base: str, shards: int = ix.SHARDS) ->
     the batch is then appended and documents and index are brought up to date.
     """
     root = f"{workspace(spark, base)}/batch_build"
-    parsed = f"{root}/parsed"
     store = StageStore(spark, f"{root}/{COLLECTION}")
     lines = tables.read_suffix_lines(spark, base)
-    if not path_exists(spark, parsed):
-        captures(spark, base).write.parquet(parsed)
+    if store.current("parsed") is None:
+        store.write("parsed", captures(spark, base))
+    parsed = store.current("parsed").path
+    if store.current("index") is None:
         bd.build_from_parsed(spark, spark.read.schema(schemas.CAPTURE).parquet(parsed), lines, store,
                              COLLECTION, shards)
     batch = rec.valid_records(tables.read_parsed_json_table(spark, base))
@@ -516,4 +517,4 @@ def parse_incremental(spark: SparkSession, base: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "annotations", "lru_cache", "DataFrame", "SparkSession", "F", "RuleIndex", "resolve_rules",
     "StageStore", "work_dir", "tables", "dd", "g", "ix", "rp", "sc", "rk", "sk", "sm", "ar", "rec",
-    "ingest", "sinks", "st", "schemas", "hashlib", "bd", "path_exists", "input_fingerprint")]
+    "ingest", "sinks", "st", "schemas", "hashlib", "bd", "input_fingerprint")]

@@ -15,13 +15,20 @@ from __future__ import annotations
 
 import json
 import re
+import threading
+import time
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlgraph.session import new_run_id
 
 
+#: A build that has not renewed its lock for this long counts as dead.
+LOCK_SECONDS = 900
+
+
 class BuildLockedError(RuntimeError):
     """Another build of the same collection holds the lock."""
 
@@ -99,9 +106,11 @@ def _number(name: str) -> int:
 class StageStore:
     """Stage tables of one collection under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, lock_seconds: float = LOCK_SECONDS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.lock_seconds = lock_seconds
+        self._held: dict[str, threading.Event] = {}
 
     def _manifests(self, name: str) -> str:
         return f"{self.root}/{name}/_versions"
@@ -141,6 +150,10 @@ class StageStore:
         write_text(self.spark, f"{folder}/{number}-{version}.json", json.dumps(meta, sort_keys=True))
         return StageVersion(name, version, path, inputs)
 
+    def read_version(self, name: str, version: str) -> DataFrame:
+        """A stage as an earlier :meth:`write` left it."""
+        return self.spark.read.parquet(f"{self.root}/{name}/{version}")
+
     def read(self, name: str, fmt: str = "parquet") -> DataFrame:
         cur = self.current(name)
         if cur is None:
@@ -155,14 +168,38 @@ class StageStore:
     # -- build lock --------------------------------------------------------
 
     def acquire_lock(self) -> str:
-        """Create the collection's build lock; refuse if another build holds it."""
-        lock = f"{self.root}/_building"
+        """Take the collection's build lock; refuse if another build holds it.
+
+        Locks are numbered files. The newest one holds until its build marks it done
+        or has not renewed it for ``lock_seconds``, as after a killed driver; then
+        whoever creates the next number first has the lock.
+        """
+        folder = f"{self.root}/_builds"
+        names = list_names(self.spark, folder)
+        number = max(map(_number, names), default=0)
+        if number and f"{number}.done" not in names and self._age(f"{folder}/{number}.lock") < self.lock_seconds:
+            raise BuildLockedError(f"a build of {self.root} is already running (lock {folder}/{number}.lock)")
+        lock = f"{folder}/{number + 1}.lock"
         fs, p = _jvm_fs(self.spark, lock)
         if not fs.createNewFile(p):
-            raise BuildLockedError(f"a build of {self.root} is already running (lock {lock})")
+            raise BuildLockedError(f"another build of {self.root} has just started (lock {lock})")
+        ended = self._held[lock] = threading.Event()
+        threading.Thread(target=self._renew, args=(lock, ended), daemon=True).start()
         return lock
 
     def release_lock(self, lock: str) -> None:
-        """Remove the lock file this run created."""
-        fs, p = _jvm_fs(self.spark, lock)
-        fs.delete(p, False)
+        """Mark the build that took this lock as done."""
+        self._held.pop(lock).set()
+        write_text(self.spark, lock.removesuffix(".lock") + ".done", "")
+
+    def _age(self, path: str) -> float:
+        fs, p = _jvm_fs(self.spark, path)
+        return time.time() - fs.getFileStatus(p).getModificationTime() / 1000
+
+    def _renew(self, lock: str, ended: threading.Event) -> None:
+        while not ended.wait(self.lock_seconds / 10):
+            try:
+                fs, p = _jvm_fs(self.spark, lock)
+                fs.create(p, True).close()
+            except Py4JError:                            # storage may answer again before the lock is too old
+                continue

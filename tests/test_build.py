@@ -4,8 +4,10 @@ batches merge as if the build ran once."""
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same
 from crawlgraph import schemas
@@ -43,6 +45,56 @@ def test_second_concurrent_build_is_refused(spark, sf001, scratch_dir):
         store.release_lock(lock)
 
 
+def test_the_lock_of_a_dead_build_is_taken_over(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "c")
+    dead = StageStore(spark, root)
+    dead.acquire_lock()                               # renewed only every 90 seconds
+    time.sleep(2)
+    store = StageStore(spark, root, lock_seconds=1)
+    lock = store.acquire_lock()
+    time.sleep(2)
+    with pytest.raises(BuildLockedError):             # renewed ten times a second
+        store.acquire_lock()
+    store.release_lock(lock)
+    store.release_lock(store.acquire_lock())
+
+
+def test_a_merge_stopped_before_its_index_is_made_up_for(spark, sf001, scratch_dir, monkeypatch):
+    from crawlgraph.sources import records as rec
+    parsed = os.path.join(scratch_dir, "parsed")
+    tables.read_captures(spark, sf001).write.parquet(parsed)
+    store = StageStore(spark, os.path.join(scratch_dir, "c"))
+    lines = tables.read_suffix_lines(spark, sf001)
+    bd.build_from_parsed(spark, spark.read.schema(schemas.CAPTURE).parquet(parsed), lines, store, "hcw", 8)
+    batch = rec.valid_records(tables.read_parsed_json_table(spark, sf001))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(bd, "_update_index", stop)
+        with pytest.raises(RuntimeError):
+            bd.add_parsed_batch(spark, store, parsed, batch, lines, "hcw", 8)
+    docs = bd.add_parsed_batch(spark, store, parsed, batch, lines, "hcw", 8)
+    expected = ix.build_index(docs)
+    index = bd.read_index(store).select(*expected.columns)
+    assert index.exceptAll(expected).count() == 0 and expected.exceptAll(index).count() == 0
+
+
+def test_null_columns_count_as_changes(spark):
+    old = spark.createDataFrame([("u", "d", None, "a")], "url string, digest string, title string, keywords string")
+    new = spark.createDataFrame([("u", "d", "a", None)], old.schema)
+    assert [r.change for r in bd.document_changes(old, new).collect()] == ["upsert"]
+
+
+def test_collection_names_of_digits_stay_as_they_are(spark, sf001, scratch_dir):
+    root = os.path.join(scratch_dir, "work")
+    os.makedirs(os.path.join(root, "parsed"))         # as a stopped first write leaves it
+    files = tables.read_archive_listing(spark, sf001).withColumn(
+        "path", F.regexp_replace("path", "/collections/[^/]+/", "/collections/001/"))
+    docs = bd.build_collection(spark, files.dropDuplicates(["path"]), tables.read_suffix_lines(spark, sf001), root, 4)
+    assert {r.collection for r in docs.select("collection").distinct().collect()} == {"001"}
+
+
 def test_batch_twice_equals_once(spark, sf001, scratch_dir):
     from crawlgraph.sources import records as rec
     parsed = os.path.join(scratch_dir, "parsed")
