@@ -2,13 +2,13 @@
 
 The rule file is fixed-size (it does not grow with the collection), so after a
 size check it is broadcast and every host is resolved in place: for each
-suffix length ``k`` up to the longest rule, the host's last ``k`` labels and
-their wildcard form ``*.<last k-1 labels>`` are probed in the rule table. No
+shape that rules have (how many labels, and which of them are ``*``), the
+host's last labels are put in that shape and looked up in the rule table. No
 shuffle of the (large) frame that carries the host is needed, and popular
 hosts cause no skew.
 
-Matching follows the usual algorithm: ``*`` matches any one label (rules use
-it as their leftmost label); a matching exception ``!x`` makes the suffix
+Matching follows the usual algorithm: ``*`` matches any one label,
+wherever it stands; a matching exception ``!x`` makes the suffix
 ``x`` without its leftmost label; otherwise the matching rule with most labels
 is the suffix. The domain is the suffix plus one more label. IP hosts, hosts
 that are themselves a suffix and hosts under no rule get ``''``.
@@ -65,11 +65,11 @@ def suffix_rules(lines: DataFrame, private: bool = False) -> DataFrame:
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """A rule table prepared for host lookups: the (maybe broadcast) keys and
-    the longest rule, which bounds how many suffixes a host is probed with."""
+    """A rule table prepared for host lookups: the (maybe broadcast) keys, and
+    the shapes its rules have. A shape says for each label whether it is ``*``."""
 
     keys: DataFrame
-    max_labels: int
+    shapes: tuple[tuple[bool, ...], ...]
 
 
 def prepare_rules(rules: DataFrame) -> RuleIndex:
@@ -81,15 +81,15 @@ def prepare_rules(rules: DataFrame) -> RuleIndex:
     most ``MAX_BROADCAST_RULES`` is it broadcast; a larger table is joined by
     shuffle.
     """
-    keys = rules.select("rkey", "is_rule", "is_exception", "nlabels")
+    stars = F.transform(F.split("rkey", r"\.", -1), lambda label: label == "*")
     # A rule file is small by nature: store it once, then one aggregate gives
-    # both the size check and the longest rule.
-    stored = cut_lineage(keys.coalesce(1))
-    stats = stored.agg(F.count(F.lit(1)).alias("n"), F.max("nlabels").alias("k")).first()
-    lookup = stored.drop("nlabels")
-    if stats["n"] <= MAX_BROADCAST_RULES:
+    # both the size check and the few shapes.
+    stored = cut_lineage(rules.select("rkey", "is_rule", "is_exception", stars.alias("stars")).coalesce(1))
+    shapes = stored.groupBy("stars").count().collect()
+    lookup = stored.drop("stars")
+    if sum(row["count"] for row in shapes) <= MAX_BROADCAST_RULES:
         lookup = F.broadcast(lookup)
-    return RuleIndex(keys=lookup, max_labels=int(stats["k"] or 0))
+    return RuleIndex(keys=lookup, shapes=tuple(sorted(tuple(row["stars"]) for row in shapes)))
 
 
 def _last_labels(host: Column, k: int | Column) -> Column:
@@ -98,6 +98,14 @@ def _last_labels(host: Column, k: int | Column) -> Column:
     return F.array_join(F.slice(labels, -kk, kk), ".")
 
 
+def _rule_of_shape(host: Column, shape: tuple[bool, ...]) -> Column:
+    """The rule of this shape that matches a host: its last labels, some replaced by ``*``."""
+    labels = F.split(host, r"\.", -1)
+    parts = [F.lit("*") if star else F.get(labels, F.size(labels) - F.lit(len(shape) - i))
+             for i, star in enumerate(shape)]
+    return F.when(F.size(labels) >= len(shape), F.concat_ws(".", *parts))
+
+
 def with_domain(df: DataFrame, host_col: str, out_col: str, rules: RuleIndex,
                 effective: bool = True) -> DataFrame:
     """Add ``out_col``: the registrable domain of ``host_col``.
@@ -109,30 +117,19 @@ def with_domain(df: DataFrame, host_col: str, out_col: str, rules: RuleIndex,
     host = F.col(host_col)
     nlab = F.size(F.split(host, r"\.", -1))
     tag = f"__{out_col}"
-    out = df
-    exc_terms, rule_terms = [], []
-    for k in range(1, rules.max_labels + 1):
-        exact = F.when(nlab >= k, _last_labels(host, k))
-        wild = F.when(nlab >= k, F.lit("*") if k == 1 else F.concat(F.lit("*."), _last_labels(host, k - 1)))
-        ex_key, wi_key = f"{tag}_e{k}", f"{tag}_w{k}"
-        out = out.withColumn(ex_key, exact).withColumn(wi_key, wild)
+    none = F.lit(None).cast("int")
+    out, rule_terms, exc_terms = df, [none, none], [none, none]
+    for number, shape in enumerate(rules.shapes):
         # Every probe joins the very same broadcast table, so Spark can reuse
         # one broadcast for all of them; columns are told apart by alias.
-        ex, wi = rules.keys.alias(ex_key), rules.keys.alias(wi_key)
-        out = (out.join(ex, F.col(ex_key) == F.col(f"{ex_key}.rkey"), "left")
-                  .join(wi, F.col(wi_key) == F.col(f"{wi_key}.rkey"), "left")
-                  .select(*[F.col(c) for c in out.columns],
-                          F.col(f"{ex_key}.is_rule").alias(f"{ex_key}_r"),
-                          F.col(f"{ex_key}.is_exception").alias(f"{ex_key}_x"),
-                          F.col(f"{wi_key}.is_rule").alias(f"{wi_key}_r")))
-        exc_terms.append(F.when(F.col(f"{ex_key}_x"), F.lit(k)))
-        rule_terms.append(F.when(F.col(f"{ex_key}_r") | F.col(f"{wi_key}_r"), F.lit(k)))
-    if exc_terms:
-        exc_len = F.greatest(*exc_terms) if len(exc_terms) > 1 else exc_terms[0]
-        rule_len = F.greatest(*rule_terms) if len(rule_terms) > 1 else rule_terms[0]
-        suffix_len = F.coalesce(exc_len - 1, rule_len)
-    else:
-        suffix_len = F.lit(None).cast("int")
+        key = f"{tag}_{number}"
+        out = out.withColumn(key, _rule_of_shape(host, shape))
+        out = (out.join(rules.keys.alias(key), F.col(key) == F.col(f"{key}.rkey"), "left")
+               .select(*[F.col(c) for c in out.columns],
+                       F.col(f"{key}.is_rule").alias(f"{key}_r"), F.col(f"{key}.is_exception").alias(f"{key}_x")))
+        rule_terms.append(F.when(F.col(f"{key}_r"), F.lit(len(shape))))
+        exc_terms.append(F.when(F.col(f"{key}_x"), F.lit(len(shape))))
+    suffix_len = F.coalesce(F.greatest(*exc_terms) - 1, F.greatest(*rule_terms))
     domain = (F.when(host.isNull(), F.lit(None))
               .when(is_ip_host(host) | suffix_len.isNull() | (suffix_len < 1) | (nlab <= suffix_len), F.lit(""))
               .otherwise(_last_labels(host, suffix_len + 1)))

@@ -77,3 +77,12 @@ def test_effective_domain_falls_back_to_host(spark):
     df = spark.createDataFrame([("10.1.2.3",), ("a.example.com",)], "host string")
     got = {r.host: r.d for r in with_domain(df, "host", "d", rules).select("host", F.col("d")).collect()}
     assert got == {"10.1.2.3": "10.1.2.3", "a.example.com": "example.com"}
+
+
+def test_a_star_matches_one_label_wherever_it_stands(spark):
+    lines = ["===BEGIN ICANN DOMAINS===", "test", "city.*.test", "*.lan", "!own.lan", "===END ICANN DOMAINS==="]
+    rules = resolve_rules(spark.createDataFrame(list(enumerate(lines)), "line_no long, line string"))
+    hosts = {"a.b.city.x.test": "b.city.x.test", "city.x.test": "", "a.x.test": "x.test", "a.b.c.lan": "b.c.lan",
+             "a.own.lan": "own.lan", "lan": "", "a.zz": ""}
+    found = with_domain(spark.createDataFrame([(h,) for h in hosts], "host string"), "host", "domain", rules, effective=False)
+    assert {r.host: r.domain for r in found.collect()} == hosts
