@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crawlgraph.functions.suffixes import RuleIndex, with_domain
 from crawlgraph.functions.text import WS_CLASS, strip_ws
 from crawlgraph.functions.urls import END, is_date14, media_type, non_empty, url_host
-from crawlgraph.operators.graph import DOMAIN_SQL_CTES, HOST_SQL_PATTERN
+from crawlgraph.operators.graph import DOMAIN_SQL_CTES, HOST_SQL_PATTERN, PAGE_INLINK_COUNTS_SQL
 from crawlgraph.operators.joins import HOT_ROWS, MAX_HOT_KEYS
 from crawlgraph.session import cut_lineage, row_bound
 
@@ -201,6 +201,34 @@ def quarantined_captures(captures: DataFrame) -> DataFrame:
             .select(*captures.columns, "rules"))
 
 
+def soft_error_pages(captures: DataFrame) -> DataFrame:
+    """Pages served as found (code 200) whose content was also served as not found (code 404).
+
+    Per url and digest: on how many dates it was found, and under how many urls
+    the same content came with code 404.
+    """
+    rows = captures.where(F.col("url").isNotNull() & F.col("digest").isNotNull())
+    errors = rows.where(F.col("code") == "404").groupBy("digest").agg(F.count_distinct("url").alias("error_urls"))
+    found = rows.where(F.col("code") == "200").groupBy("url", "digest").agg(F.count_distinct("date").alias("found"))
+    return found.join(errors, "digest").select("url", "digest", "found", "error_urls")
+
+
+def dead_link_targets(page_counts: DataFrame, captures: DataFrame) -> DataFrame:
+    """Linked pages whose newest capture is an HTTP error, with the date when they were last found.
+
+    Captures of one moment that disagree leave the page alive. Each url's captures are
+    reduced before the shuffle, so a page captured very often costs no more than others.
+    """
+    error, found = F.col("code").rlike("^[45][0-9]{2}" + END), F.col("code").rlike("^2[0-9]{2}" + END)
+    moments = (captures.where(F.col("url").isNotNull() & is_date14("date")).groupBy("url", "date")
+               .agg(F.max("code").alias("code"), F.min(F.coalesce(error, F.lit(False))).alias("dead"),
+                    F.max(F.when(found, F.col("date"))).alias("last_found")))
+    pages = (moments.groupBy("url")
+             .agg(F.max(F.struct("date", "code", "dead")).alias("newest"), F.max("last_found").alias("last_found"))
+             .where("newest.dead").select("url", "newest.date", "newest.code", "last_found"))
+    return pages.join(page_counts, "url").select("url", "date", "code", "last_found", "num")
+
+
 # SQL statements (DuckDB) of what the queries return, over the ``captures`` and ``public_suffixes`` views.
 
 _D14 = r"regexp_full_match(coalesce(date, ''), '[0-9]{14}')"
@@ -270,6 +298,27 @@ SELECT rule, rows FROM t UNPIVOT (rows FOR rule IN (url_null, url_no_host, diges
   date_malformed, length_not_number, code_not_status, failed, repeated))
 """
 
+SOFT_ERROR_PAGES_SQL = """
+SELECT c.url, c.digest, count(DISTINCT c.date) AS found,
+       (SELECT count(DISTINCT e.url) FROM captures e WHERE e.digest = c.digest AND e.code = '404') AS error_urls
+FROM captures c
+WHERE c.url IS NOT NULL AND c.code = '200'
+  AND c.digest IN (SELECT digest FROM captures WHERE url IS NOT NULL AND digest IS NOT NULL AND code = '404')
+GROUP BY c.url, c.digest
+"""
+
+DEAD_LINK_TARGETS_SQL = f"""
+WITH inlinks AS ({PAGE_INLINK_COUNTS_SQL}),
+dated AS (SELECT url, date, code FROM captures WHERE {_D14}),
+newest AS (SELECT url, max(date) AS date FROM dated GROUP BY url)
+SELECT n.url, n.date, max(d.code) AS code, any_value(f.last_found) AS last_found, any_value(i.num) AS num
+FROM newest n JOIN dated d ON d.url = n.url AND d.date = n.date JOIN inlinks i ON i.url = n.url
+LEFT JOIN (SELECT url, max(date) AS last_found FROM dated WHERE regexp_full_match(code, '2[0-9][0-9]') GROUP BY url) f
+  ON f.url = n.url
+GROUP BY n.url, n.date
+HAVING bool_and(coalesce(regexp_full_match(d.code, '[45][0-9][0-9]'), false))
+"""
+
 DOMAIN_CRAWL_SUMMARY_SQL = f"""
 WITH hc AS (SELECT *, lower(regexp_extract(url, '{HOST_SQL_PATTERN}', 1)) AS host FROM captures),
 hosts AS (SELECT DISTINCT host FROM hc WHERE host <> ''),

@@ -244,6 +244,11 @@ def write_index_shards(spark: SparkSession, base: str, shards: int = ix.SHARDS)
         "shard", "term", "field", "url", "digest", "tf", "positions", "boost")
 
 
+def index_shard_summary(spark: SparkSession, base: str, shards: int = ix.SHARDS) -> DataFrame:
+    """How evenly the written index is spread over its shards."""
+    return ix.index_shard_summary(write_index_shards(spark, base, shards), shards)
+
+
 def document_frequencies(spark: SparkSession, base: str) -> DataFrame:
     return ix.document_frequencies(ix.build_index(_documents(spark, base)))
 
@@ -282,6 +287,14 @@ def parse_error_summary(spark: SparkSession, base: str) -> DataFrame:
     return rp.parse_error_summary(captures(spark, base))
 
 
+def soft_error_pages(spark: SparkSession, base: str) -> DataFrame:
+    return rp.soft_error_pages(captures(spark, base))
+
+
+def dead_link_targets(spark: SparkSession, base: str) -> DataFrame:
+    return rp.dead_link_targets(g.page_inlink_counts(_link_graph(spark, base)), captures(spark, base))
+
+
 def validate_captures(spark: SparkSession, base: str) -> DataFrame:
     caps = captures(spark, base)
     stage_store(spark, base).write("quarantine_captures", rp.quarantined_captures(caps))
@@ -457,6 +470,20 @@ def add_parsed_batch(spark: SparkSession, base: str, shards: int = ix.SHARDS) ->
     return bd.add_parsed_batch(spark, store, parsed, batch, lines, COLLECTION, shards)
 
 
+def document_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that merging the valid legacy JSON records upserts or deletes, for other indexes."""
+    caps, lines = captures(spark, base), rules(spark, base)
+    merged = caps.select(*schemas.CAPTURE_FIELDS).unionByName(
+        rec.valid_records(tables.read_parsed_json_table(spark, base)))
+    counts = sc.capture_inlink_counts_from_edges(g.parsed_captures(merged, lines), g.link_graph(merged, lines))
+    after = ix.merge_documents(dd.dedup_captures(dd.capture_dates(merged), dd.latest_documents(merged)),
+                               sc.capture_boost(counts), COLLECTION)
+    store = StageStore(spark, f"{workspace(spark, base)}/changes/{COLLECTION}")
+    store.write("before", _documents(spark, base))
+    store.write("after", after)
+    return bd.document_changes(store.read("before"), store.read("after"))
+
+
 # -- streams ---------------------------------------------------------------------------
 
 def _stream_dir(spark: SparkSession, base: str, name: str) -> str:

@@ -52,6 +52,8 @@ CASES = [
     ("media_type_summary", rp.MEDIA_TYPE_SUMMARY_SQL),
     ("status_code_summary", rp.STATUS_CODE_SUMMARY_SQL),
     ("parse_error_summary", rp.PARSE_ERROR_SUMMARY_SQL),
+    ("soft_error_pages", rp.SOFT_ERROR_PAGES_SQL),
+    ("dead_link_targets", rp.DEAD_LINK_TARGETS_SQL),
     ("validate_captures", rp.VALIDATE_CAPTURES_SQL),
     ("ingest_new_archives", ar.INGEST_NEW_ARCHIVES_SQL),
     ("archive_inventory", ar.ARCHIVE_INVENTORY_SQL),
@@ -88,6 +90,24 @@ def test_write_index_shards_holds_every_posting_once(spark, sf001):
     assert_same(shards.drop("shard"), sf001, ix.BUILD_INDEX_SQL)
 
 
+def test_shard_summary_counts_each_document_and_posting_once(spark, sf001):
+    rows = jobs.index_shard_summary(spark, sf001, shards=2000).collect()
+    postings = jobs.build_index(spark, sf001)
+    assert sorted(r.shard for r in rows) == list(range(2000))
+    assert sum(r.postings for r in rows) == postings.count()
+    assert sum(r.documents for r in rows) == postings.select("url", "digest").distinct().count()
+    assert any(r.documents == r.postings == r.terms == 0 for r in rows)
+
+
+def test_document_changes_turn_the_old_documents_into_the_new(spark, sf001):
+    changes = jobs.document_changes(spark, sf001).cache()
+    before, after = jobs.documents_frame(spark, sf001), jobs.add_parsed_batch(spark, sf001, shards=16)
+    kept = before.join(changes.select("url", "digest"), ["url", "digest"], "left_anti")
+    result = kept.unionByName(changes.where("change = 'upsert'").drop("change"))
+    assert changes.count() > 0 and changes.where("change = 'delete'").count() == 0
+    assert result.exceptAll(after).count() == 0 and after.exceptAll(result).count() == 0
+
+
 def test_hot_digest_split_gives_the_same_dedup(spark, odd):
     """With a tiny hot threshold every busy digest takes the broadcast path."""
     from crawlgraph.operators import dedup as d2
