@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -9,8 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from crawlgraph.session import cut_lineage, ship_package
+from crawlgraph.session import cut_lineage, ship_package, work_dir
 
 #: Text taken into one Python step at a time; bounds a worker's memory.
 BATCH_BYTES = 4 << 20
@@ -46,7 +48,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
 
 
 def map_arrow(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-              schema: str) -> DataFrame:
+              schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package available to the Python workers."""
     ship_package(df.sparkSession)
     return df.mapInArrow(fn, schema)
@@ -71,16 +73,28 @@ def maybe_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
         "maybe", F.coalesce(F.col("_bits").bitwiseAND(one) != 0, F.lit(False))).drop("_slot", "_bit", "_bits")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose ``doc_id`` is among ``ids``; those without an id stay.
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``(doc_id long, id long, text string, row struct)``: every row of ``docs`` under a ``doc_id`` of its own.
+
+    Ids can be missing or repeated, so they do not tell rows apart. The new ones
+    are stored with the rows, as they could differ when computed again. ``id`` is
+    the former id and ``row`` holds the columns of ``docs``.
+    """
+    path = f"{work_dir(docs.sparkSession)}/keyed-rows/{uuid.uuid4().hex}"
+    docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct(*docs.columns).alias("row")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path).select(
+        "doc_id", F.col("row.doc_id").cast("long").alias("id"), F.col("row.text").cast("string").alias("text"), "row")
+
+
+def without_rows(keyed: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents of :func:`keyed_rows`, in their former columns, whose new ``doc_id`` is not among ``gone``.
 
     Only documents that may be among them are shuffled.
     """
-    gone = cut_lineage(ids.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("_gone")).distinct())
-    marked = maybe_among(docs, gone.select(F.col("_gone").alias("doc_id")))
-    some = marked.where("maybe")
-    some = some.join(gone, some["doc_id"].cast("long") == gone["_gone"], "left_anti")
-    return marked.where("not maybe").unionByName(some).drop("maybe")
+    gone = cut_lineage(gone.select("doc_id").distinct())
+    marked = maybe_among(keyed.select("doc_id", "row"), gone)
+    some = marked.where("maybe").join(gone, "doc_id", "left_anti")
+    return marked.where("not maybe").select("row.*").unionByName(some.select("row.*"))
 
 
 def sharing_anchors(docs: DataFrame, anchors_of: Callable[[list[str]], list[np.ndarray]]) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlgraph.llm.corpus import id_and_text, map_arrow, read_table, slices, without_ids
+from crawlgraph.llm.corpus import id_and_text, keyed_rows, map_arrow, read_table, slices, without_rows
 from crawlgraph.session import work_dir
 
 #: Words in a phrase; an item with fewer is one phrase.
@@ -196,5 +196,5 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a passage of an item."""
-    hit = contamination(stored_postings(docs), benchmark_phrases(items)).where(F.size("hit_places") > 0)
-    return without_ids(docs, hit.select("doc_id"))
+    keyed = keyed_rows(docs)
+    return without_rows(keyed, contamination(stored_postings(keyed), benchmark_phrases(items)).where(F.size("hit_places") > 0))

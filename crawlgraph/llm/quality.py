@@ -23,8 +23,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from crawlgraph.llm.corpus import map_arrow, read_table, slices, without_ids
+from crawlgraph.llm.corpus import map_arrow, read_table, slices
 from crawlgraph.llm.decontamination import words_of
 
 #: Most documents, about, that the classifiers are fitted on.
@@ -143,8 +144,14 @@ def _sample(rows: DataFrame, most: int) -> DataFrame:
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, text_score, page_score, score, keep)``: the chance that each document is good."""
+    return _scored_rows(docs, labels).drop("row")
+
+
+def _scored_rows(docs: DataFrame, labels: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """The scores of each document, with its columns ``carried`` as the struct ``row``."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                       F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"))
+                       F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"),
+                       (F.struct(*carried) if carried else F.lit(0)).alias("row"))
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double")
     labelled = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min(good).alias("label"))
     chosen = _sample(labelled, LABELLED)
@@ -195,10 +202,11 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
                                                          batch.column("source").to_pylist())), weights)]
                 chance = _sigmoid(np.clip(np.stack(both, axis=1), -8, 8) @ mix[:2] + mix[2])
                 columns = [pa.array(_sigmoid(x)) for x in both] + [pa.array(chance), pa.array(chance >= 0.5)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns],
-                                             names=["doc_id", "text_score", "page_score", "score", "keep"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns, batch.column("row")],
+                                             names=["doc_id", "text_score", "page_score", "score", "keep", "row"])
 
-    return map_arrow(rows, score, "doc_id long, text_score double, page_score double, score double, keep boolean")
+    return map_arrow(rows, score, StructType.fromDDL(
+        "doc_id long, text_score double, page_score double, score double, keep boolean").add(rows.schema["row"]))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,4 +216,4 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the classifiers reject."""
-    return without_ids(docs, score_quality(docs, labels).where("not keep").select("doc_id"))
+    return _scored_rows(docs, labels, tuple(docs.columns)).where("keep").select("row.*")

@@ -63,6 +63,17 @@ def test_shingle_groups(docs, texts):
     assert shingle_join.similar_groups(_empty(docs)).count() == 0
 
 
+def test_filters_decide_by_row(spark):
+    rows = [(1, _text(60)), (2, _text(60)), (None, _text(60)), (3, _text(60)), (3, _text(60))]
+    rows = [*rows, *rows[:3], (None, rows[1][1])]                     # delivered twice, once more without an id
+    docs = spark.createDataFrame([(*row, 7) for row in rows], "doc_id long, text string, maybe int").repartition(3)
+    kept = shingle_join.keep_one_of_each_group(docs)
+    assert Counter(map(tuple, repeated_bytes.without_repeated_passages(kept).collect())) == Counter((*row, 7) for row in rows[:5])
+    items = spark.createDataFrame([("a", rows[2][1]), ("b", rows[3][1])], "item_id string, text string")
+    left = decontamination.drop_contaminated(docs, items).collect()
+    assert Counter(map(tuple, left)) == Counter((*row, 7) for row in rows if row[1] not in (rows[2][1], rows[3][1]))
+
+
 def test_large_families_lose_no_link(monkeypatch):
     monkeypatch.setattr(shingle_join, "FANOUT", 3)
     numbers = np.random.default_rng(1)
@@ -182,6 +193,9 @@ def test_quality_on_held_out_documents(spark):
     got = quality.score_quality(docs, labels).where("doc_id >= 700").collect()
     assert np.mean([r.keep == (r.doc_id % 7 != 0 and r.doc_id % 4 != 0) for r in got]) > 0.95
     assert quality.keep_good(docs, labels.where("false")).count() == len(rows)
+    nameless = docs.where("doc_id >= 700").withColumn("doc_id", F.lit(None).cast("long"))
+    kept = quality.keep_good(docs.unionByName(nameless), labels).where("doc_id is null")
+    assert kept.columns == docs.columns and kept.where("text like '%awfulword%'").count() < 10 < kept.count()
 
 
 def test_vector_search(spark):
