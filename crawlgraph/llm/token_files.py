@@ -20,6 +20,7 @@ text; an empty table gives an empty file.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -42,6 +43,9 @@ PERCENTILE = 95
 WORD_CACHE = 900_000
 #: Punctuation that is always a piece of its own after a letter.
 _TRAILING = ".,;:!?|*$%&#)"
+#: White space for ``str.split``, but characters like any other for the tokenizer.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_WORD = re.compile(rf"[\S{_SEPARATORS}]+")
 
 SEGMENTS = ("part int, before long, doc_ids binary, doc_sizes binary, n_ids long, block_starts binary, "
             "block_heads binary, packed binary, exceptions binary")
@@ -125,7 +129,7 @@ class WordTokenizer:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.words) > WORD_CACHE:
             self.words.clear()
-        split = [text.split() for text in texts]
+        split = [_WORD.findall(text) if any(c in text for c in _SEPARATORS) else text.split() for text in texts]
         new = set().union(*split).difference(self.words)
         cores: dict[str, tuple[str, str]] = {}
         for word in new:

@@ -171,6 +171,18 @@ def test_token_file(spark, docs, texts, scratch_dir):
     assert sorted(map(tuple, token_files.read_token_file(spark, scratch_dir + "/ids").collect())) == want
 
 
+def test_words_end_where_the_tokenizer_ends_them():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        words = token_files.WordTokenizer(file.read())
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    texts = [f"One{c}two.{c} {c}{c}3{c}" for c in spaces] + ["".join(spaces), "a\x1cb c\x1dd.\x1ee \x1f"]
+    known = Tokenizer.from_file(path)
+    assert [np.frombuffer(x, "<u4").tolist() for x in words.encode(texts)] == [
+        known.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_language_model(docs, texts, monkeypatch):
     monkeypatch.setattr(language_model, "COUNTED", 60)
     split = [[*(text or "").lower().split(), "\n"] for text in texts]
