@@ -2,9 +2,9 @@
 
 Every paragraph passes points for its length and commas to the elements around
 it, the nearest getting most. An element's points are discounted by the share
-of its text that lies in links. The element with the most points is the
-article; sibling elements that score comparably are kept with it. Menus,
-headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
+of its text that lies in links. The element with the most points leads to the
+article or main element around it. On a page with neither, everything that is
+not mostly links is kept, however short. Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
 comments are taken out first, by element, role and class name.
 
 Defined results: a null or empty page gives an empty text; markup that never
@@ -225,31 +225,28 @@ def _density(node: _Element) -> float:
     return node.linked / node.chars if node.chars else 0.0
 
 
-def _kept(root: _Element) -> list[_Element]:
-    """The best container and the siblings that belong to it, in page order."""
+def _kept(root: _Element) -> list[_Element | str]:
+    """The best container and the parts of the page that belong to it, in page order."""
     scored = _score(root)
     if not scored:
         return [root]
     value = lambda node: node.points * (1 - _density(node))
     best = max(scored, key=value)
-    node = best
-    while node:                        # the article that holds the best container
-        if node.tag == "article":
-            best = node
-            break
-        node = node.parent
-    if not best.parent:
-        return [best]
-    whole = best.tag in ("article", "main")
-    least = max(1.0, 0.2 * value(best))
-    kept = []
-    for item in best.parent.items:
-        if isinstance(item, str) or item.dropped:
-            continue
-        text = item.tag in HEADINGS or item.tag in ("p", "pre", "blockquote", "ul", "ol", "dl", "table", "figure")
-        if item is best or (item.tag == best.tag if whole else True) and item.points and value(item) >= least \
-                or not whole and text and item.chars and _density(item) < 0.3:
-            kept.append(item)
+    around = [best]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    for tag in ("article", "main"):    # the article, or else the main element, that holds the best container
+        whole = next((node for node in around if node.tag == tag), None)
+        if whole:
+            least = max(1.0, 0.2 * value(whole))
+            return [item for item in whole.parent.items if item is whole or not isinstance(item, str) and not item.dropped
+                    and item.tag == tag and item.points and value(item) >= least]
+    kept: list[_Element | str] = [best]
+    for inner, outer in zip(around, around[1:]):
+        at = next(i for i, item in enumerate(outer.items) if item is inner)
+        before, after = ([item for item in items if isinstance(item, str) or not item.dropped and _density(item) < 0.3]
+                         for items in (outer.items[:at], outer.items[at + 1:]))
+        kept = [*before, *kept, *after]
     return kept
 
 
@@ -259,6 +256,9 @@ def main_text(page: str | None) -> str:
         return ""
     blocks, run = [], []
     for top in _kept(_parse(page)):
+        if isinstance(top, str):
+            run.append(top)
+            continue
         for node, _, text in _walk(top, keep_headings=top.tag == "article"):
             if text is not None:
                 run.append(text)
@@ -267,8 +267,7 @@ def main_text(page: str | None) -> str:
                 run = []
             elif node.tag == "br" or node.tag in CELLS:
                 run.append(" ")
-        blocks.append("".join(run))
-        run = []
+    blocks.append("".join(run))
     return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
 
 

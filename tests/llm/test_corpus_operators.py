@@ -226,11 +226,20 @@ def test_vector_search(spark):
     (None, ""), ("", ""), ("plain &amp; simple", "plain & simple"),
     ("<nav>Menu</nav><article><h1>Title</h1><p>First,  second<br>line.<p>Next &lt;one&gt;</article><footer>End</footer>", "Title\nFirst, second line.\nNext <one>"),
     ("<form><div class='has-sidebar'><p>A long, long sentence of the story.</p></div></form><div id=comments><p>Me too</p></div>", "A long, long sentence of the story."),
+    ("<div><ul><li><a href=x>Other page</a></ul>Hello <b>you</b> there<div><p>A long, long sentence of the story.</p></div></div><div>End</div>",
+     "Hello you there\nA long, long sentence of the story.\nEnd"),
 ])
 def test_main_text(page, text):
     assert main_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("around", ["main", "div"])
+def test_short_parts_belong_to_the_main_text(around):
+    long, short = "word, " * 5 + "w" * 570, "An end, " + "e" * 190
+    page = f"<{around}><section><p>{long}</p><p>{long}</p></section><section><p>{short}</p></section></{around}>"
+    assert main_text.main_text(page) == "\n".join((long, long, short))
+
+
 def test_extracts_every_page(spark):
     pages = spark.createDataFrame([(1, "u", "<p>Hi</p>", "x"), (1, "u", "<p>Hi</p>", "x"), (2, None, None, "y")],
                                   "page_id long, url string, html string, text string")
