@@ -108,7 +108,7 @@ def test_repeated_windows(docs, texts):
     assert repeated_windows.remove_repeated_windows(_empty(docs)).count() == 0
 
 
-def test_repeated_bytes(docs, texts):
+def _without_repeats(texts):
     data = {i: (text or "").encode() for i, text in enumerate(texts)}
     count = Counter(x[k:k + 80] for x in data.values() for k in range(len(x) - 79))
     want = {}
@@ -118,9 +118,29 @@ def test_repeated_bytes(docs, texts):
             if count[x[k:k + 80]] > 1:
                 gone[k:k + 80] = b"\1" * 80
         want[i] = (len(x), sum(gone), len(re.findall(b"\1+", bytes(gone))), bytes(b for b, g in zip(x, gone) if not g))
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
-           for r in repeated_bytes.remove_repeated_bytes(docs, 80).collect()}
-    assert got == want
+    return want
+
+
+def _kept_bytes(docs):
+    return {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_bytes.remove_repeated_bytes(docs, 80).collect()}
+
+
+def test_common_passages_are_not_compared_in_one_task(spark, monkeypatch):
+    compare, passage = repeated_bytes.repeated_in_cell, _text(40)
+
+    def bounded(texts, *rest):
+        assert len(texts) < 50
+        return compare(texts, *rest)
+
+    monkeypatch.setattr(repeated_bytes, "repeated_in_cell", bounded)
+    monkeypatch.setattr(repeated_bytes, "CELL_ROWS", 16)
+    monkeypatch.setattr(repeated_bytes, "SENT", 100, raising=False)
+    texts = [f"{_text(20)} {passage} {_text(20)}" for _ in range(90)]
+    assert _kept_bytes(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")) == _without_repeats(texts)
+
+
+def test_repeated_bytes(docs, texts):
+    assert _kept_bytes(docs) == _without_repeats(texts)
     assert repeated_bytes.without_repeated_passages(docs, 80).columns == docs.columns
     assert repeated_bytes.remove_repeated_bytes(_empty(docs), 80).count() == 0
 
