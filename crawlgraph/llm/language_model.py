@@ -1,12 +1,12 @@
-"""Language-model scores from a log-frequency Bloom filter.
+"""Language-model scores from log-frequency Bloom filters.
 
-The model is a smoothed bigram model over the most frequent words. Bigram
-counts are quantised to steps of a geometric series, and a bigram of step q is
+The model is a smoothed bigram model over all words. Bigram counts are quantised to steps of a geometric series, and a bigram of step q is
 put into a Bloom filter q times, as (bigram, 1) to (bigram, q). Its count is
 read back by asking for (bigram, 1), (bigram, 2) and so on until the first miss.
-The filter has a proven size bound, the square of the vocabulary, and is
-broadcast. Words outside the vocabulary, and words after them, are scored by
-their exact frequency.
+Bigrams are dealt by their hash into segments of bounded size, each with a
+filter of its own; their number grows with the training text. A fixed number of
+filters is broadcast at a time, and what the bigrams found in them add to a
+document's score is summed up.
 
 Word counts cover all training documents. Frequent ones are broadcast up to a
 fixed number; the rarer words of a document are looked up with a join.
@@ -18,17 +18,22 @@ repeated rows give repeated results; documents without an id are training data.
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlgraph.llm.corpus import id_and_text, map_arrow, read_table, slices
+from crawlgraph.llm.corpus import id_and_text, keyed_rows, map_arrow, read_table, slices
 from crawlgraph.llm.words import hash_words, mixed, split_words
 from crawlgraph.session import cut_lineage
 
-#: Words whose bigrams the model knows, and words whose exact counts are broadcast.
-VOCABULARY, COUNTED = 2048, 400_000
+#: Words whose exact counts are broadcast.
+COUNTED = 400_000
+#: Training tokens for each segment of the bigrams, and segments that are broadcast at a time.
+SEGMENT, PROBED = 1 << 20, 40
 #: Each step of a quantised count is this many times the one before.
 STEP = 1.5
 #: Bits of the filter for each entry, and places that an entry sets.
@@ -85,11 +90,9 @@ def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
-def _pairs(hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bigram codes where both words are in ``words`` (-1 elsewhere); a text's first word follows an end mark."""
-    code = _find(words, hashes)
-    before = np.concatenate([_find(words, np.array([END], np.uint64)), code[:-1]])
-    return np.where((code >= 0) & (before >= 0), before * VOCABULARY + code, -1), before
+def _pairs(tokens: np.ndarray) -> np.ndarray:
+    """The hash of each token with the one before it; a text's first word follows an end mark."""
+    return mixed(np.concatenate([[END], tokens[:-1]]) * np.uint64(3) + tokens)
 
 
 def score_texts(docs: DataFrame, training) -> DataFrame:
@@ -98,7 +101,9 @@ def score_texts(docs: DataFrame, training) -> DataFrame:
     ``training`` is a condition on ``doc_id``. ``base_score`` is the log10
     probability by word frequencies alone, ``score`` the model's.
     """
-    docs = id_and_text(docs).withColumn("held_out", ~F.coalesce(training, F.lit(True)))
+    # Stored under keys of their own: each group of segments adds to the scores of the same rows.
+    docs = keyed_rows(id_and_text(docs).withColumn("held_out", ~F.coalesce(training, F.lit(True)))).select(
+        F.col("doc_id").alias("row"), F.col("id").alias("doc_id"), "text", "row.held_out")
     learnt, context = docs.where("not held_out").select("text"), docs.sparkSession.sparkContext
 
     def counted(values_of):
@@ -106,63 +111,96 @@ def score_texts(docs: DataFrame, training) -> DataFrame:
             for batch in slices(batches, limit=12 << 20):
                 values, n = np.unique(values_of(_tokens(batch.column("text").to_pylist())[0]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], names=["key", "n"])
-        return map_arrow(learnt, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        return map_arrow(learnt, count, "key long, n long")
 
-    counts = cut_lineage(counted(lambda tokens: tokens))
+    counts = cut_lineage(counted(lambda tokens: tokens).groupBy("key").agg(F.sum("n").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     frequent = counts.orderBy(F.desc("n"), "key").limit(COUNTED).toPandas()
     order = np.argsort(frequent["key"].to_numpy().view(np.uint64))
-    table, table_n = frequent["key"].to_numpy().view(np.uint64)[order], frequent["n"].to_numpy()[order]
-    words = np.sort(frequent["key"].to_numpy()[:VOCABULARY].view(np.uint64))
-    sent = context.broadcast((table, table_n, words))
-
-    def known_pairs(tokens):
-        pairs = _pairs(tokens, sent.value[2])[0]
-        return pairs[pairs >= 0]
-
-    # At most VOCABULARY squared rows.
-    bigrams = counted(known_pairs).toPandas()
-    keys, n = bigrams["key"].to_numpy(), bigrams["n"].to_numpy()
-    followers = np.bincount(keys // VOCABULARY, n, VOCABULARY) if len(keys) else np.zeros(VOCABULARY)
-    scale = total + ADDED * (distinct + 1)
-    share = (table_n[_find(table, words)] + ADDED).sum() / scale if len(words) else 0.0
-    model = context.broadcast((LogFrequencyFilter(keys, n), followers, share))
+    sent = context.broadcast((frequent["key"].to_numpy().view(np.uint64)[order], frequent["n"].to_numpy()[order]))
+    scale = float(total + ADDED * (distinct + 1))
     bar = int(frequent["n"].min()) if len(frequent) == COUNTED else 0     # rarer words may be missing in the table
 
+    def chances(tokens):
+        """Each token's count and probability by frequency, and whether the table lacks it."""
+        table, table_n = sent.value
+        at = _find(table, tokens)
+        n = np.where(at >= 0, table_n[at] if len(table) else 0, 0)
+        return n, (n + ADDED) / scale, (at < 0) & (bar > 0)
+
+    def lists(doc, size, values):
+        ends = np.cumsum(np.bincount(doc, minlength=size))
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), values)
+
+    # A bigram's probability is (count + SMOOTHING * chance) / (count of its first word + SMOOTHING). Its logarithm is
+    # a sum of three: the chance, a discount for the first word, and a gain that only known bigrams have. The first
+    # words of a text's bigrams are its tokens in another order, so chance and discount need no bigrams.
     def score(batches):
-        (table, table_n, words), (counts_of, followers, share) = sent.value, model.value
         for batch in slices(batches):
             tokens, sizes = _tokens(batch.column("text").to_pylist())
             doc = np.repeat(np.arange(len(sizes)), sizes)
-            at = _find(table, tokens)
-            found = at >= 0
-            chance = (np.where(found, table_n[at] if len(table) else 0, 0) + ADDED) / scale
-            base = np.log10(chance)
-            pairs, before = _pairs(tokens, words)
-            both = np.flatnonzero(pairs >= 0)
-            better = base.copy()
-            better[both] = np.log10(share * (counts_of.counts(pairs[both]) + SMOOTHING * chance[both] / share)
-                                    / (followers[before[both]] + SMOOTHING))
-            rare = ~found if bar else np.zeros(len(found), bool)
-            sums = [np.bincount(doc, np.where(rare, 0, x), len(sizes)) for x in (base, better, found)]
-            ends = np.cumsum(np.bincount(doc[rare], minlength=len(sizes)))
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(tokens[rare].view(np.int64)))
+            n, chance, rare = chances(tokens)
+            base = np.where(rare, 0, np.log10(chance))
+            sums = [np.bincount(doc, x, len(sizes)) for x in (base, base - np.log10(1 + n / SMOOTHING), n > 0)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(sizes), pa.array(sums[2].astype(np.int64)),
-                 pa.array(sums[0]), pa.array(sums[1]), lists],
-                names=["doc_id", "held_out", "n_tokens", "known", "base", "better", "rare"])
-
-    scored = cut_lineage(map_arrow(docs, score, "doc_id long, held_out boolean, n_tokens long, known long, base double, "
-                                                "better double, rare array<long>")).withColumn("row", F.monotonically_increasing_id())
-    chance = F.log10((F.coalesce("n", F.lit(0)) + ADDED) / F.lit(float(scale)))
-    looked_up = scored.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(
-        F.count(F.lit(1)).alias("times")).join(counts.where(F.col("n") <= bar), "key", "left").groupBy("row").agg(
-        F.sum(F.col("times") * chance).alias("more"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"))
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.join(looked_up, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"),
-        (F.col("better") + more).alias("score"))
+                [*batch.select(["row", "doc_id", "held_out"]).columns, pa.array(sizes), pa.array(sums[2].astype(np.int64)),
+                 pa.array(sums[0]), pa.array(sums[1]), lists(doc[rare], len(sizes), pa.array(tokens[rare].view(np.int64)))],
+                names=["row", "doc_id", "held_out", "n_tokens", "known", "base", "better", "rare"])
+
+    scored = cut_lineage(map_arrow(docs, score, "row long, doc_id long, held_out boolean, n_tokens long, known long, "
+                                                "base double, better double, rare array<long>"))
+    segments = int(total) // SEGMENT + 1
+
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        made = LogFrequencyFilter(rows["key"].to_numpy(), rows["n"].to_numpy())
+        return pd.DataFrame({"segment": rows["segment"].iloc[:1], "filter": [pickle.dumps(made)]})
+
+    filters = cut_lineage(counted(_pairs).withColumn("segment", F.pmod("key", F.lit(segments)).cast("int")).repartition("segment")
+                          .groupBy("segment", "key").agg(F.sum("n").alias("n"))
+                          .groupBy("segment").applyInPandas(build, "segment int, filter binary"))
+    gains = None
+    for low in range(0, segments, PROBED):
+        part = context.broadcast({row.segment: bytes(row.filter) for row in filters.where(
+            F.col("segment").between(low, low + PROBED - 1)).collect()})
+
+        def gain(batches, part=part):
+            held = {segment: pickle.loads(data) for segment, data in part.value.items()}
+            for batch in slices(batches):
+                tokens, sizes = _tokens(batch.column("text").to_pylist())
+                pairs, found = _pairs(tokens), np.zeros(len(tokens))
+                segment = pairs.view(np.int64) % segments
+                order = np.argsort(segment.astype(np.int32), kind="stable")
+                starts = np.searchsorted(segment[order], np.arange(segments + 1))
+                for i, known in held.items():
+                    own = order[starts[i]:starts[i + 1]]
+                    found[own] = known.counts(pairs[own])
+                at = np.flatnonzero(found)
+                doc, found, tokens = np.repeat(np.arange(len(sizes)), sizes)[at], found[at], tokens[at]
+                _, chance, rare = chances(tokens)
+                more = np.bincount(doc, np.where(rare, 0, np.log10(1 + found / (SMOOTHING * chance))), len(sizes))
+                pairs = pa.StructArray.from_arrays([pa.array(tokens[rare].view(np.int64)), pa.array(found[rare])], names=["key", "times"])
+                yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(more), lists(doc[rare], len(sizes), pairs)],
+                                                 names=["row", "more", "rare"])
+
+        own = cut_lineage(map_arrow(docs.select("row", "text"), gain, "row long, more double, rare array<struct<key:long,times:double>>"))
+        part.unpersist()
+        gains = own if gains is None else gains.unionByName(own)
+
+    # Words that the table lacks: once for each token (times is 0), and once for each known bigram that ends with them.
+    rare = scored.select("row", F.explode("rare").alias("key"), F.lit(0.0).alias("times")).unionByName(
+        gains.select("row", F.explode("rare").alias("r")).select("row", "r.*"))
+    n, token = F.coalesce("n", F.lit(0)), F.col("times") == 0
+    chance = (n + ADDED) / F.lit(scale)
+    looked_up = rare.join(counts.where(F.col("n") <= bar), "key", "left").select(
+        "row", F.when(token, F.log10(chance)).otherwise(0.0).alias("base"),
+        F.when(token, F.log10(chance) - F.log10(1 + n / SMOOTHING)).otherwise(F.log10(1 + F.col("times") / (SMOOTHING * chance))).alias("better"),
+        (token & (n > 0)).cast("long").alias("known"))
+    added = looked_up.unionByName(gains.select("row", F.lit(0.0).alias("base"), F.col("more").alias("better"), F.lit(0).cast("long").alias("known")))
+    added = added.groupBy("row").agg(*(F.sum(x).alias(f"more_{x}") for x in ("base", "better", "known")))
+    return scored.join(added, "row").select(
+        "doc_id", "held_out", "n_tokens", (F.col("known") + F.col("more_known")).alias("n_known"),
+        F.lit(int(total)).cast("long").alias("train_tokens"), (F.col("base") + F.col("more_base")).alias("base_score"),
+        (F.col("better") + F.col("more_better")).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

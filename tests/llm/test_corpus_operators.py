@@ -218,6 +218,23 @@ def test_language_model(docs, texts, monkeypatch):
     assert (kept.counts(np.arange(1000, 3000)) > 0).mean() < 0.02
 
 
+def test_language_model_knows_the_bigrams_of_rare_words(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COUNTED", 2000)
+    monkeypatch.setattr(language_model, "SEGMENT", 3000, raising=False)
+    monkeypatch.setattr(language_model, "PROBED", 3, raising=False)
+    texts = [" ".join(f"a{k} b{k}" for k in range(i % 60 * 50, i % 60 * 50 + 50)) for i in range(240)]
+    count, pairs = Counter(), Counter()
+    for text in texts[60:]:
+        words = ["\n", *text.split(), "\n"]
+        count.update(words[1:])
+        pairs.update(zip(words, words[1:]))
+    scale = sum(count.values()) + 0.1 * (len(count) + 1)
+    for row in language_model.score_texts(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), F.col("doc_id") >= 60).collect():
+        words = ["\n", *texts[row.doc_id].split(), "\n"]
+        exact = sum(np.log10((pairs[v, w] + 50 * (count[w] + 0.1) / scale) / (count[v] + 50)) for v, w in zip(words, words[1:]))
+        assert row.score / row.n_tokens == pytest.approx(exact / row.n_tokens, abs=0.15) and row.score > row.base_score
+
+
 def test_quality_on_held_out_documents(spark):
     rows = [(i, _text(60) + (" awfulword" if i % 4 == 0 else "") + (" !!|" * 20 if i % 7 == 0 else ""), "en", "s") for i in range(1200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
