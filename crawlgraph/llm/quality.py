@@ -8,8 +8,9 @@ very sure of, and the other learns from them. Each view's scores are then
 calibrated, and combined, on labelled documents that neither has learnt from.
 
 A good document has quality 1 and is not toxic. The classifiers are fitted on at
-most about ``LABELLED`` labelled and ``POOL`` unlabelled documents, picked by a
-hash of their id; every document is scored.
+most about ``LABELLED`` labelled documents, picked by a hash of their id. All
+unlabelled documents take part in every round: those that a view is sure of are
+counted by feature, and the counts go into the other view's fit.
 
 Defined results: null texts count as empty and null attributes as a value of
 their own; without labels of both kinds there is nothing to learn, so scores are
@@ -18,6 +19,8 @@ null and every document is kept.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -27,12 +30,14 @@ from pyspark.sql.types import StructType
 
 from crawlgraph.llm.corpus import map_arrow, read_table, slices
 from crawlgraph.llm.decontamination import words_of
+from crawlgraph.session import work_dir
 
-#: Most documents, about, that the classifiers are fitted on.
-LABELLED, POOL = 10_000, 10_000
+#: Most labelled documents, about, that the classifiers are fitted on.
+LABELLED = 10_000
 #: Rounds of exchange, and how sure a view must be to label a document for the other.
 ROUNDS, SURE = 3, 0.98
 TEXT_BUCKETS, PAGE_BUCKETS = 1 << 18, 1 << 12
+VIEWS = (("words", TEXT_BUCKETS), ("page", PAGE_BUCKETS))
 #: Standard errors by which a feature's frequency must differ between good and bad documents to count.
 DIFFERS = 4.5
 
@@ -78,53 +83,50 @@ def _sums(rows: np.ndarray, buckets: np.ndarray, weights: np.ndarray, n: int) ->
     return np.bincount(rows, weights[buckets], n) + weights[-1]
 
 
-def fit(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, n_buckets: int, steps: int = 400) -> np.ndarray:
+def fit(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, others: np.ndarray, steps: int = 400) -> np.ndarray:
     """Weights of a logistic regression on sparse 0/1 features; the last one is the intercept.
 
-    ``labels`` are 0, 1 or NaN (takes no part). Only features whose frequency
-    differs between the labels by more than chance get a weight.
+    ``labels`` are 0, 1 or NaN (takes no part). ``others`` counts further bad
+    (first row) and good documents by feature, and in its last column in all.
+    Only features whose frequency differs between good and bad by more than
+    chance get a weight. It has two parts: one learnt for the feature alone, and
+    the logarithm of its frequency ratio times a common factor, so that features
+    which only ``others`` hold count as well.
     """
-    known = np.isfinite(labels)
+    n_buckets, known = others.shape[1] - 1, np.isfinite(labels)
     target = np.where(known, labels, 0.0)
-    good, bad = max(1.0, target.sum()), max(1.0, (known & (target == 0)).sum())
-    in_good = np.bincount(buckets, (known & (target == 1))[rows], n_buckets)
-    in_bad = np.bincount(buckets, (known & (target == 0))[rows], n_buckets)
+    good, bad = max(1.0, target.sum() + others[1, -1]), max(1.0, (known & (target == 0)).sum() + others[0, -1])
+    in_good = np.bincount(buckets, (known & (target == 1))[rows], n_buckets) + others[1, :-1]
+    in_bad = np.bincount(buckets, (known & (target == 0))[rows], n_buckets) + others[0, :-1]
     share = (in_good + in_bad + 1) / (good + bad + 2)
     differs = np.abs(in_good / good - in_bad / bad) > DIFFERS * np.sqrt(share * (1 - share) * (1 / good + 1 / bad))
+    ratio = np.where(differs, np.log((in_good + 1) / (good + 2)) - np.log((in_bad + 1) / (bad + 2)), 0.0)
     keep = known[rows] & differs[buckets]
     rows, buckets = rows[keep], buckets[keep]
-    weights, mean, square = np.zeros(n_buckets + 1), np.zeros(n_buckets + 1), np.zeros(n_buckets + 1)
+    lean = np.bincount(rows, ratio[buckets], len(labels))
+    middle, spread = lean[known].mean(), lean[known].std() + 1e-9
+    lean = np.where(known, (lean - middle) / spread, 0.0)
+    weights, mean, square = np.zeros(n_buckets + 2), np.zeros(n_buckets + 2), np.zeros(n_buckets + 2)
     for step in range(1, steps + 1):
-        error = np.where(known, _sigmoid(_sums(rows, buckets, weights, len(labels))) - target, 0.0)
-        slope = np.append(np.bincount(buckets, error[rows], n_buckets), error.sum()) / known.sum() + 1e-5 * weights
+        score = _sums(rows, buckets, weights[:-1], len(labels)) + weights[-1] * lean
+        error = np.where(known, _sigmoid(score) - target, 0.0)
+        slope = np.concatenate([np.bincount(buckets, error[rows], n_buckets), [error.sum(), error @ lean]]) / known.sum() + 1e-5 * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         weights -= 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
-    return weights
+    return weights[:-1] + weights[-1] / spread * np.append(ratio, -middle)
 
 
-def co_train(views: list[tuple[np.ndarray, np.ndarray, int]], labels: np.ndarray, rounds: int = ROUNDS,
-             sure: float = SURE) -> tuple[list[np.ndarray], np.ndarray]:
+def fit_views(views: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, others: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """Weights of each view's classifier, and those that combine their scores.
 
-    ``views`` hold each ``(document numbers, buckets, number of buckets)``;
-    unlabelled documents have the label NaN. Every fifth labelled document is
-    held back for the calibration.
+    ``views`` hold each ``(document numbers, buckets)``, ``others`` what the other
+    view is sure of. Every fifth document is held back for the calibration.
     """
-    known = np.flatnonzero(np.isfinite(labels))
-    held = known[::5]
+    held = np.arange(0, len(labels), 5)
     learnt = labels.copy()
     learnt[held] = np.nan
-    free = ~np.isfinite(labels)
-    own = [learnt.copy() for _ in views]
-    for turn in range(rounds + 1):
-        weights = [fit(rows, buckets, target, n) for (rows, buckets, n), target in zip(views, own)]
-        scores = [_sums(rows, buckets, w, len(labels)) for (rows, buckets, n), w in zip(views, weights)]
-        if turn == rounds:
-            break
-        for i, score in enumerate(scores):
-            chance = _sigmoid(score)
-            other = own[1 - i]
-            other[free] = np.where(chance[free] >= sure, 1.0, np.where(chance[free] <= 1 - sure, 0.0, np.nan))
+    weights = [fit(*view, learnt, own) for view, own in zip(views, others)]
+    scores = [_sums(*view, own, len(labels)) for view, own in zip(views, weights)]
     inputs = np.stack([*(np.clip(score[held], -8, 8) for score in scores), np.ones(len(held))], axis=1)
     mix = np.array([0.5, 0.5, 0.0])
     for _ in range(30):                                        # Newton's method
@@ -134,6 +136,16 @@ def co_train(views: list[tuple[np.ndarray, np.ndarray, int]], labels: np.ndarray
     return weights, mix
 
 
+def count_sure(views: list[tuple[np.ndarray, np.ndarray]], n: int, weights: list[np.ndarray]) -> list[np.ndarray]:
+    """For each view, the documents that the other one is sure of, counted as :func:`fit` takes them."""
+    counts = []
+    for (at, buckets), own, (other, other_weights) in zip(views, weights, [*zip(views, weights)][::-1]):
+        chance = _sigmoid(_sums(*other, other_weights, n))
+        counts.append(np.stack([np.append(np.bincount(buckets[sure[at]], minlength=len(own) - 1), sure.sum())
+                                for sure in (chance <= 1 - SURE, chance >= SURE)]))
+    return counts
+
+
 # -- Spark -------------------------------------------------------------------------
 
 def _sample(rows: DataFrame, most: int) -> DataFrame:
@@ -154,11 +166,6 @@ def _scored_rows(docs: DataFrame, labels: DataFrame, carried: tuple[str, ...] =
                        (F.struct(*carried) if carried else F.lit(0)).alias("row"))
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double")
     labelled = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min(good).alias("label"))
-    chosen = _sample(labelled, LABELLED)
-    fitted = rows.join(F.broadcast(chosen), "doc_id").unionByName(
-        _sample(rows.select("doc_id"), POOL).distinct().join(labelled, "doc_id", "left_anti").transform(
-            lambda ids: rows.join(F.broadcast(ids), "doc_id")).withColumn("label", F.lit(None).cast("double")))
-
     def features(batches):
         for batch in slices(batches):
             texts = batch.column("text").to_pylist()
@@ -166,27 +173,53 @@ def _scored_rows(docs: DataFrame, labels: DataFrame, carried: tuple[str, ...] =
             for at, buckets in (text_features(texts), page_features(texts, batch.column("lang").to_pylist(),
                                                                     batch.column("source").to_pylist())):
                 lists.append([x.astype("<i4").tobytes() for x in np.split(buckets, np.searchsorted(at, np.arange(1, len(texts))))])
-            yield pa.RecordBatch.from_arrays([batch.column("label"), *(pa.array(x, pa.binary()) for x in lists)],
-                                             names=["label", "words", "page"])
-
-    def train(sample: pd.DataFrame) -> pd.DataFrame:
-        target = sample["label"].to_numpy(float)
-        if len(np.unique(target[np.isfinite(target)][::5])) < 2:
-            return pd.DataFrame({"model": []}).astype(object)
-        views = []
-        for name, n in (("words", TEXT_BUCKETS), ("page", PAGE_BUCKETS)):
-            own = [np.frombuffer(x, "<i4") for x in sample[name]]
-            views.append((np.repeat(np.arange(len(own), dtype=np.int32), [*map(len, own)]), np.concatenate(own), n))
-        weights, mix = co_train(views, target)
-        return pd.DataFrame({"model": [np.concatenate([*weights, mix]).tobytes()]})
-
-    # The sample is bounded, so one task can learn from it; only the weights reach the driver.
-    sample = map_arrow(fitted, features, "label double, words binary, page binary")
-    learnt = sample.groupBy().applyInPandas(train, "model binary").collect()
-    model = None
-    if learnt:
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, pa.binary()) for x in lists)],
+                                             names=["doc_id", "words", "page"])
+
+    def views_of(columns) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [(np.repeat(np.arange(len(own), dtype=np.int32), [len(x) // 4 for x in own]), np.frombuffer(b"".join(own), "<i4"))
+                for own in columns]
+
+    # The features are stored, as every round reads them.
+    spark, path = docs.sparkSession, f"{work_dir(docs.sparkSession)}/features/{uuid.uuid4().hex}"
+    map_arrow(rows.drop("row"), features, "doc_id long, words binary, page binary").join(labelled, "doc_id", "left").write.parquet(path)
+    stored = spark.read.parquet(path)
+    sample = stored.where("label is not null").join(F.broadcast(_sample(labelled, LABELLED).select("doc_id")), "doc_id", "left_semi")
+    shapes = [(2, n + 1) for _, n in VIEWS]
+    counts, model = [np.zeros(shape) for shape in shapes], None
+    for turn in range(ROUNDS + 1):
+        others = spark.sparkContext.broadcast(counts)
+
+        def train(rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values(["doc_id", "words", "page"])      # the same documents are held back in each round
+            target = rows["label"].to_numpy(float)
+            if len(np.unique(target[::5])) < 2:
+                return pd.DataFrame({"model": []}).astype(object)
+            weights, mix = fit_views(views_of([rows["words"], rows["page"]]), target, others.value)
+            return pd.DataFrame({"model": [np.concatenate([*weights, mix]).tobytes()]})
+
+        # The sample is bounded, so one task can learn from it; only the weights reach the driver.
+        learnt = sample.groupBy().applyInPandas(train, "model binary").collect()
+        if not learnt:
+            break
         text, page, mix = np.split(np.frombuffer(learnt[0].model), [TEXT_BUCKETS + 1, TEXT_BUCKETS + PAGE_BUCKETS + 2])
         model = (text, page), mix
+        if turn == ROUNDS:
+            break
+        current = spark.sparkContext.broadcast(model[0])
+
+        def count(batches):
+            total = np.zeros(sum(map(np.prod, shapes)), np.int64)
+            for batch in slices(batches, "words"):
+                found = count_sure(views_of([batch.column(k).to_pylist() for k, _ in VIEWS]), batch.num_rows, current.value)
+                total += np.concatenate([x.ravel() for x in found])
+            places = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(total[places])], names=["place", "n"])
+
+        sums = map_arrow(stored.where("label is null").select("words", "page"), count, "place long, n long").groupBy("place").agg(
+            F.sum("n").alias("n")).toPandas()
+        flat = np.bincount(sums["place"].to_numpy(np.int64), sums["n"].to_numpy(float), sum(map(np.prod, shapes)))
+        counts = [x.reshape(shape) for x, shape in zip(np.split(flat, [np.prod(shapes[0])]), shapes)]
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):

@@ -247,6 +247,17 @@ def test_quality_on_held_out_documents(spark):
     assert kept.columns == docs.columns and kept.where("text like '%awfulword%'").count() < 10 < kept.count()
 
 
+def test_features_of_unlabelled_documents_count():
+    labels = np.array([0.0, 1.0] * 200)
+    rows, buckets = np.arange(400), labels.astype(int)
+    others = np.zeros((2, 5))
+    others[0], others[1] = [500, 0, 400, 0, 500], [0, 500, 0, 400, 500]      # features 2 and 3 are in no labelled document
+    weights = quality.fit(rows, buckets, labels, others)
+    assert weights[2] < -0.5 and weights[3] > 0.5
+    sure = quality.count_sure([(rows, buckets), (rows, buckets + 2)], 400, [weights, np.zeros(5)])
+    assert sure[0].sum() == 0 and sure[1][:, -1].tolist() == [200, 200] and sure[1][0, 2] == sure[1][1, 3] == 200
+
+
 def test_vector_search(spark):
     numbers = np.random.default_rng(3)
     vectors = numbers.normal(0, 0.2, (300, 16))
