@@ -26,11 +26,6 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), f"^{WS_CLASS}+|{WS_CLASS}+$", "")
 
 
-def collapse_ws(c: Column | str) -> Column:
-    """Turn white-space runs into one space and trim."""
-    return strip_ws(F.regexp_replace(_col(c), f"{WS_CLASS}+", " "))
-
-
 def tokens(c: Column | str) -> Column:
     """Lower-cased tokens of a text, in order (an empty array for null text).
 

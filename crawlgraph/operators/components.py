@@ -12,18 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlgraph.session import cut_lineage
+from crawlgraph.session import stored
 
 
 def _stars(edges: DataFrame) -> DataFrame:
     """One pass over distinct edges ``(u, v)`` with ``u > v``."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     # Stored, so that both sides of the join are shuffled and a hub's partition can be split.
-    least = cut_lineage(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")))
-    large = cut_lineage(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-    least = cut_lineage(large.groupBy("u").agg(F.min("v").alias("m")))
+    least = stored(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")))
+    large = stored(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+    least = stored(large.groupBy("u").agg(F.min("v").alias("m")))
     small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
-    return cut_lineage(small.unionByName(least.select("u", F.col("m").alias("v"))).distinct())
+    return stored(small.unionByName(least.select("u", F.col("m").alias("v"))).distinct())
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Edges with a null end are left out; a node linked only with itself is a
     component of its own.
     """
-    known = cut_lineage(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(
+    known = stored(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(
         F.col(a).isNotNull() & F.col(b).isNotNull()).distinct())
     stars, before = known.where("u != v"), None
     while True:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,26 +36,6 @@ def build_session(master: str = "local[*]", app_name: str = "crawlgraph",
     return builder.getOrCreate()
 
 
-def scale_conf(input_bytes: int, target_partition_bytes: int = 256 << 20,
-               min_partitions: int = 200, max_partitions: int = 200_000) -> dict[str, str]:
-    """Settings sized for an input of ``input_bytes``.
-
-    Shuffles start with about one partition per ``target_partition_bytes`` of
-    input (AQE then coalesces small ones and splits skewed ones), and file
-    scans read splits of that size, so partitions fit executor memory at any
-    scale. At 100 TB this gives about 400,000 initial partitions, capped at
-    ``max_partitions``.
-    """
-    parts = max(min_partitions, min(max_partitions, input_bytes // target_partition_bytes + 1))
-    return {
-        "spark.sql.shuffle.partitions": str(parts),
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
-    }
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -125,11 +104,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def env_flag(name: str, default: bool = False) -> bool:
-    value = os.environ.get(name)
-    if value is None:
-        return default
-    return value.strip().lower() in ("1", "true", "yes", "on")
+def stored(df: DataFrame, name: str = "passes") -> DataFrame:
+    """Write ``df`` as Parquet in the shared work folder and read it back.
+
+    For loops that join each pass with itself: a checkpoint keeps Spark's estimate of
+    the size, which such joins square until planning takes longer than the work. The
+    written files have a known size.
+    """
+    path = f"{work_dir(df.sparkSession)}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED_CONF = "spark.crawlgraph.shippedTo"

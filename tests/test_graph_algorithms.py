@@ -103,14 +103,14 @@ def test_hop_distances_match_bfs(spark, odd):
 
 
 def test_long_falling_chain_converges_in_few_passes(spark, monkeypatch):
-    # Made-up chain of 100 links whose names fall towards the end that is not the least one.
+    # Made-up chain of 1,600 links whose names fall towards the end that is not the least one.
     from crawlgraph.operators import components
     passes, one = [], components._stars
     monkeypatch.setattr(components, "_stars", lambda edges: passes.append(1) or one(edges))
-    nodes = ["n00000", *(f"n{i:05d}" for i in range(100, 0, -1))]
+    nodes = ["n00000", *(f"n{i:05d}" for i in range(1600, 0, -1))]
     df = spark.createDataFrame(list(zip(nodes, nodes[1:])), "a string, b string")
     got = rk.connected_components(df).collect()
-    assert len(got) == 101 and {r.component for r in got} == {"n00000"} and len(passes) <= 12
+    assert len(got) == 1601 and {r.component for r in got} == {"n00000"} and len(passes) <= 16
 
 
 def test_components_of_star_and_chain(spark):
