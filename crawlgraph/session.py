@@ -143,3 +143,16 @@ def ship_package(spark: SparkSession) -> None:
             zf.write(path, Path("crawlgraph") / path.relative_to(root))
     sc.addPyFile(str(target))
     spark.conf.set(_SHIPPED_CONF, app)
+
+
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session on the same cluster with some settings of its own, for jobs that write their result."""
+    ship_package(spark)
+    other = spark.newSession()
+    for key in (_SHIPPED_CONF, WORK_DIR_CONF, "spark.sql.shuffle.partitions", *RECOMMENDED_CONF):
+        value = spark.conf.get(key, None)
+        if value is not None:
+            other.conf.set(key, value)
+    for key, value in settings.items():
+        other.conf.set(key, value)
+    return other

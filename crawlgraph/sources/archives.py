@@ -13,13 +13,17 @@ that (filters, projections, explode of outlinks) is Spark again.
 
 from __future__ import annotations
 
+import re
+from itertools import groupby
+from urllib.parse import unquote
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crawlgraph import schemas
-from crawlgraph.session import broadcast_if_small, ship_package
+from crawlgraph.session import broadcast_if_small, session_with, ship_package
 
 #: ``hdfs://host/collections/<collection>/<folder>/<file name>``
 PATH_PATTERN = r"^.*/collections/([^/]+)/([^/]+)/([^/]+)$"
@@ -35,10 +39,14 @@ MAX_BROADCAST_FILES = 5_000_000
 BATCH_ROWS = 256
 BATCH_TEXT_BYTES = 64 << 20
 
+#: How the error of a record starts that is complete but whose text cannot be read.
+NO_TEXT = "text cannot be extracted"
+
 S, L = T.StringType(), T.LongType()
 
 RECORD = T.StructType([
-    T.StructField("path", S), T.StructField("file_name", S), T.StructField("offset", L), T.StructField("record_type", S),
+    T.StructField("path", S), T.StructField("file_name", S), T.StructField("offset", L), T.StructField("end", L),
+    T.StructField("record_type", S),
     T.StructField("url", S), T.StructField("date", S), T.StructField("header_digest", S),
     T.StructField("digest", S), T.StructField("length", L), T.StructField("code", S),
     T.StructField("type", S), T.StructField("complete", T.BooleanType()), T.StructField("errorMessage", S),
@@ -64,6 +72,46 @@ def read_archive_dir(spark, folder: str, name_glob: str = "*.gz") -> DataFrame:
             .select("path", "modificationTime", "length", "content"))
 
 
+def folder_listing(spark, folder: str) -> DataFrame:
+    """Files at ``<collection>/<folder>/<file name>`` under a base folder, as intake takes them, and their place in ``file``.
+
+    Nothing of the files is read.
+    """
+    own = F.regexp_extract("path", "[^/]+/[^/]+/[^/]+$", 0)
+    return read_archive_dir(spark, folder, "*").select(
+        F.concat(F.lit("/collections/"), own).alias("path"), "modificationTime", "length", F.col("path").alias("file"))
+
+
+def streamed_record_rows(spark, files: list[str], extract: bool = True, text_max_bytes: int | None = 10_000_000,
+                         html_max_bytes: int | None = None) -> DataFrame:
+    """Every record of some archive files of any size, like :func:`archive_record_rows`.
+
+    Each file is read by one task from start to end, in pieces that are cut where
+    a gzip member may start: Spark's text reader takes the first bytes of a
+    member as the end of a line, and is told to leave the compression alone. The
+    result belongs to a session that sends few pieces to Python at a time, and
+    has to be written or collected from there.
+    """
+    from crawlgraph.functions.archive_format import MEMBER_START
+
+    own = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"})
+    codec = spark.sparkContext._jvm.org.apache.hadoop.io.compress.PassthroughCodec
+    # Brackets, stars and the like in file names are no patterns here.
+    paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", file) for file in files]
+    pieces = (own.read.format("text").option("lineSep", MEMBER_START.decode("latin-1")).option("encoding", "ISO-8859-1")
+              .option("io.compression.codecs", codec.CLASSNAME).option(codec.OPT_EXTENSION, ".gz").load(paths)
+              .select(F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("piece")))
+
+    def run(batches):
+        rows = (row for batch in batches for row in zip(batch.column("path").to_pylist(), batch.column("piece")))
+        streams = ((f"/collections/{'/'.join(unquote(path).split('/')[-3:])}",
+                    ((MEMBER_START if i else b"") + piece.as_py() for i, (_, piece) in enumerate(own_rows)))
+                   for path, own_rows in groupby(rows, lambda row: row[0]))
+        return _record_rows(streams, extract, text_max_bytes, html_max_bytes)
+
+    return pieces.mapInArrow(run, RECORD)
+
+
 def archive_file_stream(spark, folder: str, name_glob: str = "*.gz", max_files_per_trigger: int | None = None):
     """Newly delivered archive files under ``folder`` as a stream.
 
@@ -163,7 +211,7 @@ def _texts(rec, extract: bool, text_max_bytes, html_max_bytes) -> dict:
         return {}
     plain = mtype.startswith("text/plain")
     cap = text_max_bytes if plain else html_max_bytes
-    found = {"kept_bytes": len(rec.payload) if cap is None else min(len(rec.payload), cap)}
+    found = {"kept_bytes": rec.payload_bytes if cap is None else min(rec.payload_bytes, cap)}
     if not extract:
         return found
     text = af.decode_capped(rec.payload, af.charset_of(rec.type), cap)
@@ -175,35 +223,36 @@ def _texts(rec, extract: bool, text_max_bytes, html_max_bytes) -> dict:
                     "outlinks": [{"url": u, "text": t} for u, t in page.outlinks]}
 
 
-def _record_rows(batches, extract: bool, text_max_bytes, html_max_bytes):
+def _record_rows(files, extract: bool, text_max_bytes, html_max_bytes):
+    """Arrow batches of all records of some ``(path, pieces of the file)``."""
     from crawlgraph.functions import archive_format as af
 
+    def kept(rec) -> int | None:
+        mtype = (rec.type or "").strip().lower()
+        cap = text_max_bytes if mtype.startswith("text/plain") else html_max_bytes if mtype.startswith("text/html") else 0
+        return None if cap is None else cap + 1           # one more tells that the text is cut
+
     out, held = [], 0
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            blob = contents[i].as_py() or b""
-            file_name = path.rsplit("/", 1)[-1]
-            for rec in af.read_records(file_name, blob):
-                row = {"path": path, "file_name": rec.file_name, "offset": rec.offset, "record_type": rec.record_type,
-                       "url": rec.url, "date": rec.date, "header_digest": rec.header_digest,
-                       "digest": None, "length": rec.length, "code": rec.code, "type": rec.type,
-                       "complete": rec.complete, "errorMessage": rec.error,
-                       "payload_bytes": None, "kept_bytes": None, "title": None, "keywords": None,
-                       "description": None, "content": None, "boiled": None, "outlinks": None}
-                if rec.complete and rec.record_type in ("response", "revisit", "resource"):
-                    row["digest"] = rec.header_digest or af.payload_digest(rec.payload)
-                    row["payload_bytes"] = len(rec.payload)
-                    try:
-                        row.update(_texts(rec, extract, text_max_bytes, html_max_bytes))
-                    except Exception as exc:             # no page may end the job
-                        row["errorMessage"] = f"text cannot be extracted: {exc!r}"
-                out.append(row)
-                held += len(row["content"] or "") + len(row["boiled"] or "")
-                if len(out) >= BATCH_ROWS or held >= BATCH_TEXT_BYTES:
-                    yield pa.RecordBatch.from_pylist(out, schema=_ARROW_RECORD)
-                    out, held = [], 0
+    for path, pieces in files:
+        for rec in af.read_records(path.rsplit("/", 1)[-1], pieces, kept):
+            row = {"path": path, "file_name": rec.file_name, "offset": rec.offset, "end": rec.end, "record_type": rec.record_type,
+                   "url": rec.url, "date": rec.date, "header_digest": rec.header_digest,
+                   "digest": None, "length": rec.length, "code": rec.code, "type": rec.type,
+                   "complete": rec.complete, "errorMessage": rec.error,
+                   "payload_bytes": None, "kept_bytes": None, "title": None, "keywords": None,
+                   "description": None, "content": None, "boiled": None, "outlinks": None}
+            if rec.complete and rec.record_type in ("response", "revisit", "resource"):
+                row["digest"] = rec.digest
+                row["payload_bytes"] = rec.payload_bytes
+                try:
+                    row.update(_texts(rec, extract, text_max_bytes, html_max_bytes))
+                except Exception as exc:             # no page may end the job
+                    row["errorMessage"] = f"{NO_TEXT}: {exc!r}"
+            out.append(row)
+            held += len(row["content"] or "") + len(row["boiled"] or "")
+            if len(out) >= BATCH_ROWS or held >= BATCH_TEXT_BYTES:
+                yield pa.RecordBatch.from_pylist(out, schema=_ARROW_RECORD)
+                out, held = [], 0
     if out:
         yield pa.RecordBatch.from_pylist(out, schema=_ARROW_RECORD)
 
@@ -238,7 +287,10 @@ def archive_record_rows(files: DataFrame, extract: bool = True,
     ship_package(files.sparkSession)
 
     def run(batches):
-        return _record_rows(batches, extract, text_max_bytes, html_max_bytes)
+        from crawlgraph.functions.archive_format import pieces_of
+        whole = ((path, pieces_of(content.as_py() or b"")) for batch in batches
+                 for path, content in zip(batch.column("path").to_pylist(), batch.column("content")))
+        return _record_rows(whole, extract, text_max_bytes, html_max_bytes)
     return files.select("path", "content").mapInArrow(run, RECORD)
 
 
@@ -315,6 +367,16 @@ def parsed_rows_with_source(records: DataFrame) -> DataFrame:
     return parsed_captures_of(src, ("collection", "file_name", "offset"))
 
 
+def captures_and_cut_records(records: DataFrame) -> DataFrame:
+    """Capture rows with their source; of a record of any type that is cut off, only its url and the error."""
+    complete = records.where("complete").withColumn("errorMessage", F.when(F.col("errorMessage").startswith(NO_TEXT), F.col("errorMessage")))
+    cut = records.where("not complete").select(
+        "path", "file_name", "offset", "url", F.coalesce("errorMessage", F.lit("incomplete record")).alias("errorMessage"))
+    rows = parsed_rows_with_source(complete)
+    cut = cut.withColumn("collection", F.regexp_extract("path", PATH_PATTERN, 1))
+    return rows.unionByName(cut.drop("path"), allowMissingColumns=True)
+
+
 # SQL statements (DuckDB) of what the queries return, over the ``archive_files`` view.
 
 _LISTING_CTES = r"""
