@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crawlgraph import schemas
-from crawlgraph.functions.suffixes import resolve_rules
+from crawlgraph.functions.suffixes import resolve_rules, with_domain
+from crawlgraph.functions.urls import url_host
 from crawlgraph.operators import dedup as dd
 from crawlgraph.operators import graph as g
 from crawlgraph.operators import index as ix
@@ -190,19 +191,46 @@ def add_parsed_batch(spark: SparkSession, store: StageStore, parsed_root: str, b
     try:
         batch.select(*schemas.CAPTURE_FIELDS).write.mode("append").parquet(parsed_root)
         captures = spark.read.schema(schemas.CAPTURE).parquet(parsed_root)
-        # Changes count from the documents the index holds: a stopped merge may have written newer ones.
-        old_index = store.current("index")
-        old_docs = store.read_version("documents", old_index.inputs["documents"]) if old_index else None
-        run_stages(spark, captures, suffix_lines, store, collection, shards, build_index=False)
-        new_docs = store.read("documents")
-        changes = document_changes(old_docs, new_docs)
-        store.write("document_changes", changes, inputs={"documents": _version(store, "documents")})
-        _update_index(store, old_index, store.read("document_changes"), new_docs, shards)
-        return new_docs
+        _bring_up_to_date(spark, store, captures, suffix_lines, collection, shards)
+        return store.read("documents")
     finally:
         store.release_lock(lock)
 
 
+def remove_domain(spark: SparkSession, store: StageStore, suffix_lines: DataFrame, domain: str, collection: str,
+                  shards: int = ix.SHARDS) -> DataFrame:
+    """Take all captures of a domain out of a built collection; return the changes of its documents.
+
+    The store's ``parsed`` table gets a version without them. Links from the
+    removed pages no longer count, and text that other urls shared with them
+    comes from the newest document left. The older versions stay in storage until
+    a retention policy removes them.
+    """
+    lock = store.acquire_lock()
+    try:
+        rules = resolve_rules(suffix_lines)
+        left = with_domain(store.read("parsed").withColumn("_host", url_host("url")), "_host", "_domain", rules).where(
+            F.col("_host").isNull() | (F.col("_host") == "") | (F.col("_domain") != domain))
+        store.write("parsed", left.select(*schemas.CAPTURE_FIELDS))
+        _bring_up_to_date(spark, store, spark.read.schema(schemas.CAPTURE).parquet(store.current("parsed").path), suffix_lines,
+                          collection, shards)
+        return store.read("document_changes")
+    finally:
+        store.release_lock(lock)
+
+
+def _bring_up_to_date(spark: SparkSession, store: StageStore, captures: DataFrame, suffix_lines: DataFrame, collection: str,
+                      shards: int) -> None:
+    """Rebuild the documents from ``captures``, write what changed, and index the shards that this touches."""
+    # Changes count from the documents the index holds: a stopped merge may have written newer ones.
+    old_index = store.current("index")
+    old_docs = store.read_version("documents", old_index.inputs["documents"]) if old_index else None
+    run_stages(spark, captures, suffix_lines, store, collection, shards, build_index=False)
+    new_docs = store.read("documents")
+    store.write("document_changes", document_changes(old_docs, new_docs), inputs={"documents": _version(store, "documents")})
+    _update_index(store, old_index, store.read("document_changes"), new_docs, shards)
+
+
 def document_changes(old: DataFrame | None, new: DataFrame) -> DataFrame:
     """Rows of ``new`` that are added or changed (``upsert``) and keys of ``old``
     that are gone (``delete``), by ``(url, digest)``."""

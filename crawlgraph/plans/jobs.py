@@ -19,13 +19,15 @@ from crawlgraph.functions.suffixes import RuleIndex, resolve_rules
 from crawlgraph.operators import dedup as dd
 from crawlgraph.operators import graph as g
 from crawlgraph.operators import index as ix
+from crawlgraph.operators import playback as pb
 from crawlgraph.operators import ranking as rk
 from crawlgraph.operators import reports as rp
 from crawlgraph.operators import scoring as sc
+from crawlgraph.operators import search as se
 from crawlgraph.operators import similarity as sm
 from crawlgraph.operators import sketches as sk
 from crawlgraph.plans.stages import StageStore, input_fingerprint
-from crawlgraph.session import work_dir
+from crawlgraph.session import new_run_id, work_dir
 from crawlgraph.plans import build as bd
 from crawlgraph.plans import ingest
 from crawlgraph.sources import archives as ar
@@ -249,6 +251,19 @@ def index_shard_summary(spark: SparkSession, base: str, shards: int = ix.SHARDS)
     return ix.index_shard_summary(write_index_shards(spark, base, shards), shards)
 
 
+def deploy_index(spark: SparkSession, base: str, shards: int = ix.SHARDS, parts: int = 10) -> DataFrame:
+    """Merge the shards of the index into the few parts that search servers load, each sorted by term."""
+    merged = ix.merge_shards(write_index_shards(spark, base, shards), parts)
+    columns = merged.columns
+    return _write(spark, base, "deployed_index", merged, partition_by=["part"]).select(*columns)
+
+
+def search_documents(spark: SparkSession, base: str, queries: tuple[str, ...] = se.QUERIES, k: int = 100) -> DataFrame:
+    """The best documents of each query, searched in an index of the content that is sorted by term."""
+    postings = _write(spark, base, "content_index", ix.build_index(_documents(spark, base), fields=("content",)), sort_within=["term"])
+    return se.search(postings, _write(spark, base, "content_lengths", se.document_lengths(postings)), list(queries), k)
+
+
 def document_frequencies(spark: SparkSession, base: str) -> DataFrame:
     return ix.document_frequencies(ix.build_index(_documents(spark, base)))
 
@@ -398,6 +413,12 @@ def limit_payload(spark: SparkSession, base: str) -> DataFrame:
     return ar.limit_payload(_records(spark, base, extract=False))
 
 
+def playback_index(spark: SparkSession, base: str) -> DataFrame:
+    """Where the content of each capture lies in the accepted archives, revisits included."""
+    records = _records(spark, base, extract=False).where("complete and record_type in ('response', 'revisit', 'resource')")
+    return pb.playback_index(records.withColumn("collection", F.regexp_extract("path", ar.PATH_PATTERN, 1)))
+
+
 def parsed_root(spark: SparkSession, base: str) -> str:
     return f"{workspace(spark, base)}/parsed"
 
@@ -470,6 +491,15 @@ def add_parsed_batch(spark: SparkSession, base: str, shards: int = ix.SHARDS) ->
     return bd.add_parsed_batch(spark, store, parsed, batch, lines, COLLECTION, shards)
 
 
+def remove_domain(spark: SparkSession, base: str, domain: str = "valtoria.test", shards: int = 100) -> DataFrame:
+    """What taking a whole domain out of the collection built from ``captures`` changes in its documents."""
+    store = StageStore(spark, f"{workspace(spark, base)}/removals/{new_run_id()}/{COLLECTION}")
+    lines = tables.read_suffix_lines(spark, base)
+    store.write("parsed", captures(spark, base))
+    bd.build_from_parsed(spark, spark.read.schema(schemas.CAPTURE).parquet(store.current("parsed").path), lines, store, COLLECTION, shards)
+    return bd.remove_domain(spark, store, lines, domain, COLLECTION, shards)
+
+
 def document_changes(spark: SparkSession, base: str) -> DataFrame:
     """Documents that merging the valid legacy JSON records upserts or deletes, for other indexes."""
     caps, lines = captures(spark, base), rules(spark, base)
@@ -543,5 +573,5 @@ def parse_incremental(spark: SparkSession, base: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "annotations", "lru_cache", "DataFrame", "SparkSession", "F", "RuleIndex", "resolve_rules",
-    "StageStore", "work_dir", "tables", "dd", "g", "ix", "rp", "sc", "rk", "sk", "sm", "ar", "rec",
+    "StageStore", "work_dir", "new_run_id", "pb", "se", "tables", "dd", "g", "ix", "rp", "sc", "rk", "sk", "sm", "ar", "rec",
     "ingest", "sinks", "st", "schemas", "hashlib", "bd", "input_fingerprint")]
