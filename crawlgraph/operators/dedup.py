@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from crawlgraph.functions.text import truncate_chars
 from crawlgraph.functions.urls import media_type, non_empty
-from crawlgraph.operators.joins import HOT_ROWS, join_unique
+from crawlgraph.operators.joins import join_unique
 from crawlgraph.schemas import DOCUMENT_META
 
 MAX_CHARS = 100_000
@@ -61,25 +61,24 @@ def latest_documents(captures: DataFrame, max_chars: int = MAX_CHARS) -> DataFra
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
-def dedup_captures(dates: DataFrame, latest: DataFrame, hot_rows: int | None = HOT_ROWS) -> DataFrame:
+def dedup_captures(dates: DataFrame, latest: DataFrame) -> DataFrame:
     """Each dated ``(url, digest)`` pair with its digest's newest document.
 
     Null digests, digests without a document and pairs without a usable date
-    drop; an undated document can still give content to other urls. Digests
-    with at least ``hot_rows`` urls get their document by broadcast.
+    drop; an undated document can still give content to other urls.
     """
     meta = latest.select("digest", *DOCUMENT_META)
-    return (join_unique(dates.where(F.col("digest").isNotNull()), meta, "digest", "inner", hot_rows)
+    return (join_unique(dates.where(F.col("digest").isNotNull()), meta, "digest")
             .select("url", "digest", *DOCUMENT_META, F.col("dates").alias("date")))
 
 
-def resolve_revisits(captures: DataFrame, latest: DataFrame, hot_rows: int | None = HOT_ROWS) -> DataFrame:
+def resolve_revisits(captures: DataFrame, latest: DataFrame) -> DataFrame:
     """For each textless capture with a digest, the document that supplies its content."""
     revisits = (captures.where(F.col("digest").isNotNull() & ~non_empty("content"))
                 .select("url", "digest", "date").distinct())
     originals = latest.select("digest", F.col("url").alias("original_url"),
                               F.col("date").alias("original_date"))
-    return join_unique(revisits, originals, "digest", "left", hot_rows).select(
+    return join_unique(revisits, originals, "digest", "left").select(
         "url", "digest", "date", "original_url", "original_date")
 
 

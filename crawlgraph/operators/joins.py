@@ -1,11 +1,10 @@
-"""Skew-aware join of many rows to a table with one row per key.
-
-A few keys (a site-wide error page's digest, a mirror farm) can hold a large
-share of all rows. Shuffling them by key would put each hot key in one task.
-Keys with at least ``hot_rows`` rows on the many side are found with a
-partially aggregated count. Their rows on the unique side (at most
-``rows / hot_rows`` of them, and checked) are broadcast, so hot rows are joined
-where they are; all other keys use an ordinary shuffle join.
+"""Join of many rows to a table with one row per key, whatever share of the rows a key holds.
+
+A few keys (a site-wide error page's digest, a mirror farm, a large site's domain)
+can hold a large share of all rows. Spark splits such keys at run time and sends
+their one matching row to each part, but only where both sides of the join were
+shuffled for it. Tables with one row per key mostly come out of an aggregation or
+a window by that key and would be joined as they lie, unsplit.
 """
 
 from __future__ import annotations
@@ -13,34 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlgraph.session import row_bound
-
-#: Keys with at least this many rows on the many side are treated as hot.
+#: Graph nodes and urls with at least this many rows are handled apart from others.
 HOT_ROWS = 1_000_000
 
-#: At most this many hot keys are broadcast; beyond it the plain shuffle join is used.
+#: At most this many of them are broadcast.
 MAX_HOT_KEYS = 10_000
 
 
-def join_unique(many: DataFrame, unique: DataFrame, key, how: str = "inner",
-                hot_rows: int | None = HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """``many.join(unique, key, how)`` for a ``unique`` side with one row per key.
+def join_unique(many: DataFrame, unique: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """``many.join(unique, key, how)`` for a ``unique`` side with one row per string key, safe for hot keys.
 
-    ``key`` is a column name or a list of them; ``how`` is ``inner`` or
-    ``left``. Null keys never match, as in a plain join.
+    ``how`` is ``inner`` or ``left``. Null keys never match, as in a plain join.
     """
-    if hot_rows is None:
-        return many.join(unique, key, how)
-    keys = [key] if isinstance(key, str) else list(key)
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    hot = (many.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") >= hot_rows).select(*keys))
-    if row_bound(hot, max_hot_keys) in (None, 0):
-        return many.join(unique, key, how)
-    hot_keys = F.broadcast(hot)
-    hot_unique = F.broadcast(unique.join(hot_keys, key, "left_semi"))
-    hot_part = many.join(hot_keys, key, "left_semi").join(hot_unique, key, how)
-    cold_part = many.join(hot_keys, key, "left_anti").join(unique.join(hot_keys, key, "left_anti"), key, how)
-    return hot_part.unionByName(cold_part)
+    first = key if isinstance(key, str) else key[0]
+    # An equal but computed key: Spark then shuffles this side again, and can split what lies across from it.
+    return many.join(unique.withColumn(first, F.concat(first, F.lit(""))), key, how)

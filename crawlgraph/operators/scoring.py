@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlgraph.operators.graph import HOST_SQL_PATTERN, LINK_GRAPH_CTES
-from crawlgraph.operators.joins import HOT_ROWS, join_unique
+from crawlgraph.operators.joins import join_unique
 
 PAGE_WEIGHT = 2.0
 DOMAIN_WEIGHT = 10.0
@@ -33,8 +33,7 @@ def capture_inlink_counts(captures: DataFrame, page_counts: DataFrame, domain_co
             .select("url", "digest", "domain", "page_inlink_count", "domain_inlink_count"))
 
 
-def capture_inlink_counts_from_edges(captures: DataFrame, edges: DataFrame,
-                                     hot_rows: int | None = HOT_ROWS) -> DataFrame:
+def capture_inlink_counts_from_edges(captures: DataFrame, edges: DataFrame) -> DataFrame:
     """Capture counts straight from the link graph, reading the edges once.
 
     Page and domain counts come from one aggregation over the edges. Each
@@ -49,8 +48,8 @@ def capture_inlink_counts_from_edges(captures: DataFrame, edges: DataFrame,
         F.struct(F.lit("page").alias("kind"), F.col("url").alias("name")),
         F.struct(F.lit("domain").alias("kind"), F.col("domain").alias("name")))).alias("k"))
         .select("url", "digest", "domain", "k.kind", "k.name"))
-    # Large sites make the domain a hot key here; join_unique serves hot keys by broadcast.
-    joined = join_unique(keys, counts, ["kind", "name"], "left", hot_rows)
+    # Large sites make the domain a hot key here.
+    joined = join_unique(keys, counts, ["kind", "name"], "left")
     return (joined.groupBy("url", "digest", "domain")
             .agg(F.max(F.when(F.col("kind") == "page", F.col("num"))).alias("page_inlink_count"),
                  F.max(F.when(F.col("kind") == "domain", F.col("num"))).alias("domain_inlink_count"))

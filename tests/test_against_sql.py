@@ -108,21 +108,24 @@ def test_document_changes_turn_the_old_documents_into_the_new(spark, sf001):
     assert result.exceptAll(after).count() == 0 and after.exceptAll(result).count() == 0
 
 
-def test_hot_digest_split_gives_the_same_dedup(spark, odd):
-    """With a tiny hot threshold every busy digest takes the broadcast path."""
-    from crawlgraph.operators import dedup as d2
-    caps = jobs.captures(spark, odd)
-    latest = d2.latest_documents(caps)
-    assert_same(d2.dedup_captures(d2.capture_dates(caps), latest, hot_rows=2), odd, dd.DEDUP_CAPTURES_SQL)
-    assert_same(d2.resolve_revisits(caps, latest, hot_rows=2), odd, dd.RESOLVE_REVISITS_SQL)
-
-
-def test_hot_domain_split_gives_the_same_counts(spark, odd):
-    """With a tiny hot threshold, busy domains take the broadcast path."""
-    from crawlgraph.operators import scoring
-    counts = scoring.capture_inlink_counts_from_edges(jobs.parsed_captures_frame(spark, odd),
-                                                      jobs.link_graph_frame(spark, odd), hot_rows=5)
-    assert_same(counts, odd, sc.CAPTURE_INLINK_COUNTS_SQL)
+def test_hot_digests_are_split(spark, odd):
+    """With small limits, Spark splits the busiest digests of these tables, and the result stays the same."""
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key, None) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        caps = jobs.captures(spark, odd)
+        merged = dd.dedup_captures(dd.capture_dates(caps), dd.latest_documents(caps))
+        assert_same(merged, odd, dd.DEDUP_CAPTURES_SQL)
+        merged.collect()
+        assert "skew=true" in merged._jdf.queryExecution().executedPlan().toString()
+        assert_same(dd.resolve_revisits(caps, dd.latest_documents(caps)), odd, dd.RESOLVE_REVISITS_SQL)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def test_hot_url_history_gives_the_same_changes(spark, odd):
