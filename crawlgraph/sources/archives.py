@@ -82,15 +82,13 @@ def folder_listing(spark, folder: str) -> DataFrame:
         F.concat(F.lit("/collections/"), own).alias("path"), "modificationTime", "length", F.col("path").alias("file"))
 
 
-def streamed_record_rows(spark, files: list[str], extract: bool = True, text_max_bytes: int | None = 10_000_000,
-                         html_max_bytes: int | None = None) -> DataFrame:
-    """Every record of some archive files of any size, like :func:`archive_record_rows`.
+def file_pieces(spark, files: list[str]) -> DataFrame:
+    """``(path, piece)``: the bytes of archive files of any size, cut where a gzip member may start.
 
-    Each file is read by one task from start to end, in pieces that are cut where
-    a gzip member may start: Spark's text reader takes the first bytes of a
-    member as the end of a line, and is told to leave the compression alone. The
-    result belongs to a session that sends few pieces to Python at a time, and
-    has to be written or collected from there.
+    Each file is read by one task from start to end. Spark's text reader takes the
+    first bytes of a member as the end of a line, and is told to leave the
+    compression alone. The result belongs to a session that sends few pieces to
+    Python at a time, and has to be written or collected from there.
     """
     from crawlgraph.functions.archive_format import MEMBER_START
 
@@ -98,18 +96,29 @@ def streamed_record_rows(spark, files: list[str], extract: bool = True, text_max
     codec = spark.sparkContext._jvm.org.apache.hadoop.io.compress.PassthroughCodec
     # Brackets, stars and the like in file names are no patterns here.
     paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", file) for file in files]
-    pieces = (own.read.format("text").option("lineSep", MEMBER_START.decode("latin-1")).option("encoding", "ISO-8859-1")
-              .option("io.compression.codecs", codec.CLASSNAME).option(codec.OPT_EXTENSION, ".gz").load(paths)
-              .select(F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("piece")))
+    return (own.read.format("text").option("lineSep", MEMBER_START.decode("latin-1")).option("encoding", "ISO-8859-1")
+            .option("io.compression.codecs", codec.CLASSNAME).option(codec.OPT_EXTENSION, ".gz").load(paths)
+            .select(F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("piece")))
+
+
+def streams(batches):
+    """The files in batches of :func:`file_pieces`, as their path in the collections and an iterator of their bytes."""
+    from crawlgraph.functions.archive_format import MEMBER_START
+
+    rows = (row for batch in batches for row in zip(batch.column("path").to_pylist(), batch.column("piece")))
+    for path, own in groupby(rows, lambda row: row[0]):
+        yield (f"/collections/{'/'.join(unquote(path).split('/')[-3:])}",
+               ((MEMBER_START if i else b"") + piece.as_py() for i, (_, piece) in enumerate(own)))
+
+
+def streamed_record_rows(spark, files: list[str], extract: bool = True, text_max_bytes: int | None = 10_000_000,
+                         html_max_bytes: int | None = None) -> DataFrame:
+    """Every record of some archive files of any size, like :func:`archive_record_rows`, in the session of :func:`file_pieces`."""
 
     def run(batches):
-        rows = (row for batch in batches for row in zip(batch.column("path").to_pylist(), batch.column("piece")))
-        streams = ((f"/collections/{'/'.join(unquote(path).split('/')[-3:])}",
-                    ((MEMBER_START if i else b"") + piece.as_py() for i, (_, piece) in enumerate(own_rows)))
-                   for path, own_rows in groupby(rows, lambda row: row[0]))
-        return _record_rows(streams, extract, text_max_bytes, html_max_bytes)
+        return _record_rows(streams(batches), extract, text_max_bytes, html_max_bytes)
 
-    return pieces.mapInArrow(run, RECORD)
+    return file_pieces(spark, files).mapInArrow(run, RECORD)
 
 
 def archive_file_stream(spark, folder: str, name_glob: str = "*.gz", max_files_per_trigger: int | None = None):
