@@ -524,35 +524,35 @@ def _capture_stream(spark, base):
     return sinks.stream_named_table(spark, base, "captures", schemas.CAPTURE)
 
 
-def _complete(spark, base, name, df):
-    return sinks.run_complete_to_stage(df, stage_store(spark, base), name,
-                                       _stream_dir(spark, base, name) + "/checkpoint")
+def _kept_current(spark, base, name, df, *keys):
+    return sinks.run_upserts(df, list(keys), stage_store(spark, base), f"{name}_current",
+                             _stream_dir(spark, base, name) + "/upserts")
 
 
 def stream_page_inlink_counts(spark: SparkSession, base: str) -> DataFrame:
     df = st.page_inlink_count_stream(_capture_stream(spark, base), rules(spark, base))
-    return _complete(spark, base, "stream_page_inlink_counts", df)
+    return _kept_current(spark, base, "stream_page_inlink_counts", df, "url")
 
 
 def stream_domain_inlink_counts(spark: SparkSession, base: str) -> DataFrame:
     df = st.domain_inlink_count_stream(_capture_stream(spark, base), rules(spark, base))
-    return _complete(spark, base, "stream_domain_inlink_counts", df)
+    return _kept_current(spark, base, "stream_domain_inlink_counts", df, "domain")
 
 
 def stream_capture_dates(spark: SparkSession, base: str) -> DataFrame:
-    return _complete(spark, base, "stream_capture_dates", st.capture_dates_stream(_capture_stream(spark, base)))
+    return _kept_current(spark, base, "stream_capture_dates", st.capture_dates_stream(_capture_stream(spark, base)), "url", "digest")
 
 
 def stream_daily_capture_counts(spark: SparkSession, base: str) -> DataFrame:
-    caps = _complete(spark, base, "stream_daily_captures", st.daily_capture_count_stream(_capture_stream(spark, base)))
-    urls = _complete(spark, base, "stream_daily_urls", st.daily_url_count_stream(_capture_stream(spark, base)))
+    caps = _kept_current(spark, base, "stream_daily_captures", st.daily_capture_count_stream(_capture_stream(spark, base)), "day")
+    urls = _kept_current(spark, base, "stream_daily_urls", st.daily_url_count_stream(_capture_stream(spark, base)), "day")
     return (caps.join(urls, "day", "left")
             .select("day", "captures", F.coalesce("urls", F.lit(0)).cast("long").alias("urls")))
 
 
 def stream_archive_intake(spark: SparkSession, base: str) -> DataFrame:
     files = sinks.stream_named_table(spark, base, "archive_files", schemas.ARCHIVE_FILE)
-    return _complete(spark, base, "stream_archive_intake", st.archive_intake_stream(files))
+    return _kept_current(spark, base, "stream_archive_intake", st.archive_intake_stream(files), "collection", "file_name")
 
 
 def stream_parsed_json(spark: SparkSession, base: str) -> DataFrame:

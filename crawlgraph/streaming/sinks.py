@@ -2,11 +2,10 @@
 
 Two sink shapes cover every stream:
 
-* :func:`run_complete_to_stage` - stateful aggregations in ``complete`` mode.
-  Each micro-batch writes the whole current result as a new version of a
-  stage (see :mod:`crawlgraph.plans.stages`). A batch replayed after a crash
-  writes identical rows again, so the stage always holds the result of the
-  last committed batch, and nothing is deleted.
+* :func:`run_upserts` - aggregations kept current. Each micro-batch writes only
+  the keys that it changed, and readers take the newest row of each key. Now and
+  then the changes are merged into a stage (see :mod:`crawlgraph.plans.stages`),
+  so that a reader never meets more than a fixed number of batches.
 * :func:`run_append_batches` - row streams. Each micro-batch goes to its own
   folder ``batch=<id>-<attempt>``; a batch id that already has a committed
   folder is skipped on replay, and readers take one committed folder per
@@ -22,7 +21,8 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from crawlgraph.plans.stages import StageStore, is_directory, list_names, path_exists
 
@@ -52,20 +52,6 @@ def stream_named_table(spark: SparkSession, base: str, name: str, schema: Struct
     return stream_table(spark, base, schema, f"{name}.parquet", max_files_per_trigger)
 
 
-def run_complete_to_stage(df: DataFrame, store: StageStore, name: str, checkpoint: str,
-                          query_name: str | None = None) -> DataFrame:
-    """Run a stateful aggregation (complete mode) until the input is drained; return the result."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.write(name, batch, inputs={"batch": int(batch_id)})
-
-    q = (df.writeStream.outputMode("complete").foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    if query_name:
-        q = q.queryName(query_name)
-    q.start().awaitTermination()
-    return store.read(name)
-
-
 def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
     """Committed folder per batch id (the first attempt in name order)."""
     out: dict[int, str] = {}
@@ -107,3 +93,50 @@ def run_append_batches(df: DataFrame, root: str, checkpoint: str, transform=None
 
     (df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
+
+
+#: Batches of changes that are read one by one before they are merged.
+MERGE_AFTER = 50
+
+#: Column with the batch that a row comes from.
+_BATCH = "_batch"
+
+
+def run_upserts(df: DataFrame, keys: list[str], store: StageStore, name: str, checkpoint: str,
+                merge_after: int = MERGE_AFTER) -> DataFrame:
+    """Run a streaming aggregation until the input is drained; return its whole current result.
+
+    ``df`` has one row for each value of ``keys``. A batch replayed after a crash
+    finds its rows written and adds nothing.
+    """
+    root = f"{store.root}/{name}_changes"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch.withColumn(_BATCH, F.lit(int(batch_id)).cast("long")), batch_id, root)
+        if len(_changes(store, name, root)) >= merge_after:
+            store.write(name, _newest_rows(store, name, root, keys, df.schema), inputs={"batch": int(batch_id)})
+
+    (df.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    return _newest_rows(store, name, root, keys, df.schema).drop(_BATCH)
+
+
+def _changes(store: StageStore, name: str, root: str) -> list[str]:
+    """Folders of the batches that are not merged yet."""
+    merged = store.current(name)
+    last = merged.inputs["batch"] if merged else -1
+    return [path for batch, path in sorted(committed_batches(store.spark, root).items()) if batch > last]
+
+
+def _newest_rows(store: StageStore, name: str, root: str, keys: list[str], schema: StructType) -> DataFrame:
+    merged = store.current(name)
+    paths = ([merged.path] if merged else []) + _changes(store, name, root)
+    stored = StructType([*schema.fields, StructField(_BATCH, LongType())])
+    if not paths:
+        return store.spark.createDataFrame([], stored)
+    rows = store.spark.read.schema(stored).parquet(*paths)
+    if len(paths) == 1:
+        return rows                                      # a batch holds each key once
+    others = [field.name for field in schema.fields if field.name not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others, _BATCH), _BATCH).alias("_row"))
+    return newest.select(*keys, "_row.*").select(*stored.names)

@@ -2,7 +2,7 @@
 
 Every stream keeps exactly what it must remember in checkpointed state:
 seen edges or domain pairs (``dropDuplicates``), per-key aggregates
-(``groupBy`` in complete mode) or a ledger of taken-in archive names. No
+(``groupBy``, of which each batch gives out the changed keys) or a ledger of taken-in archive names. No
 watermark is set where late rows must still count (capture dates, day
 totals): state then grows with the number of distinct keys, which is the size
 of the result itself.

@@ -38,14 +38,14 @@ def test_inlink_count_streams_survive_restarts(spark, odd, scratch_dir):
 
     def run():
         caps = sinks.stream_table(spark, incoming, schemas.CAPTURE, "part-*.parquet", max_files_per_trigger=1)
-        pages = sinks.run_complete_to_stage(st.page_inlink_count_stream(caps, rules), store, "pages",
-                                            os.path.join(scratch_dir, "ck_pages"))
+        pages = sinks.run_upserts(st.page_inlink_count_stream(caps, rules), ["url"], store, "pages",
+                                  os.path.join(scratch_dir, "ck_pages"))
         caps = sinks.stream_table(spark, incoming, schemas.CAPTURE, "part-*.parquet", max_files_per_trigger=1)
-        domains = sinks.run_complete_to_stage(st.domain_inlink_count_stream(caps, rules), store, "domains",
-                                              os.path.join(scratch_dir, "ck_domains"))
+        domains = sinks.run_upserts(st.domain_inlink_count_stream(caps, rules), ["domain"], store, "domains",
+                                    os.path.join(scratch_dir, "ck_domains"))
         caps = sinks.stream_table(spark, incoming, schemas.CAPTURE, "part-*.parquet", max_files_per_trigger=1)
-        dates = sinks.run_complete_to_stage(st.capture_dates_stream(caps), store, "dates",
-                                            os.path.join(scratch_dir, "ck_dates"))
+        dates = sinks.run_upserts(st.capture_dates_stream(caps), ["url", "digest"], store, "dates",
+                                  os.path.join(scratch_dir, "ck_dates"), merge_after=2)
         return pages, domains, dates
 
     for path, table in parts[:2]:
@@ -61,6 +61,32 @@ def test_inlink_count_streams_survive_restarts(spark, odd, scratch_dir):
     assert_same(dates, odd, dd.CAPTURE_DATES_SQL)
 
 
+def test_a_small_batch_writes_only_the_keys_it_changes(spark, scratch_dir):
+    incoming, root = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "stages")
+    store = StageStore(spark, root)
+
+    def deliver(rows):
+        spark.createDataFrame(rows, "url string, digest string, date string").coalesce(1).write.mode("append").parquet(incoming)
+        caps = sinks.stream_table(spark, incoming, schemas.CAPTURE)
+        return {(r.url, r.digest): r.dates for r in sinks.run_upserts(
+            st.capture_dates_stream(caps), ["url", "digest"], store, "dates", os.path.join(scratch_dir, "ck"), merge_after=3).collect()}
+
+    def written():
+        return [spark.read.parquet(path).count() for _, path in sorted(sinks.committed_batches(spark, root + "/dates_changes").items())]
+
+    want = {(f"u{i}", "d"): ["1"] for i in range(100)} | {(None, None): ["1"]}
+    assert deliver([(*key, "1") for key in want]) == want
+    want |= {("u7", "d"): ["1", "2"], ("new", None): ["2"]}
+    assert deliver([("u7", "d", "2"), ("u7", "d", "2"), ("new", None, "2")]) == want
+    assert written() == [101, 2] and store.current("dates") is None
+    want[None, None] = ["0", "1"]
+    assert deliver([(None, None, "0")]) == want                  # the third batch is merged with the others
+    assert written() == [101, 2, 1] and store.read("dates").count() == 102
+    want["u8", "d"] = ["1", "3"]
+    assert deliver([("u8", "d", "3")]) == want
+    assert written() == [101, 2, 1, 1]
+
+
 def test_append_stream_is_exactly_once(spark, odd, scratch_dir):
     incoming = os.path.join(scratch_dir, "json")
     os.makedirs(incoming)
