@@ -55,12 +55,13 @@ def parsed_captures(captures: DataFrame, rules: RuleIndex) -> DataFrame:
 # Link graph
 # ---------------------------------------------------------------------------
 
-def _link_sources(captures: DataFrame, rules: RuleIndex, with_text: bool = False) -> DataFrame:
+def _link_sources(captures: DataFrame, rules: RuleIndex, with_text: bool = False, carried: tuple[str, ...] = ()) -> DataFrame:
     """Outlinks of error-free captures with a host, one row per distinct link of
     a capture, after the per-row rules (http(s) destination with a host,
-    different hosts). ``dest_domain`` is not resolved yet."""
+    different hosts). ``dest_domain`` is not resolved yet. Columns ``carried`` of
+    the captures come first."""
     srcs = (captures.where(F.col("errorMessage").isNull() & F.col("url").isNotNull())
-            .select(F.col("url").alias("src"),
+            .select(*carried, F.col("url").alias("src"),
                     (F.col("outlinks") if with_text else F.col("outlinks.url")).alias("links"))
             .withColumn("src_host", url_host("src")).where(F.col("src_host") != ""))
     srcs = with_domain(srcs, "src_host", "src_domain", rules)
@@ -69,7 +70,7 @@ def _link_sources(captures: DataFrame, rules: RuleIndex, with_text: bool = False
                     .select("src", "src_host", "src_domain", F.col("l.url").alias("dest"),
                             strip_ws(F.col("l.text")).alias("text")))
     else:
-        exploded = srcs.select("src", "src_host", "src_domain",
+        exploded = srcs.select(*carried, "src", "src_host", "src_domain",
                                F.explode(F.array_distinct("links")).alias("dest"))
     return (exploded.where(F.col("dest").isNotNull() & is_http_url("dest"))
             .withColumn("dest_host", url_host("dest"))
@@ -91,10 +92,11 @@ def link_graph(captures: DataFrame, rules: RuleIndex) -> DataFrame:
             .select("src", "src_host", "src_domain", "dest", "dest_host", "dest_domain"))
 
 
-def link_rows(captures: DataFrame, rules: RuleIndex) -> DataFrame:
+def link_rows(captures: DataFrame, rules: RuleIndex, carried: tuple[str, ...] = ()) -> DataFrame:
     """Inter-domain link rows before the global distinct (one per distinct link of
-    a capture); streaming jobs keep their own dedup state on top of it."""
-    rows = with_domain(_link_sources(captures, rules), "dest_host", "dest_domain", rules)
+    a capture), with columns ``carried`` of the captures; streaming jobs keep
+    their own dedup state on top of it."""
+    rows = with_domain(_link_sources(captures, rules, carried=carried), "dest_host", "dest_domain", rules)
     return rows.where(F.col("src_domain") != F.col("dest_domain"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from crawlgraph.functions.suffixes import RuleIndex, resolve_rules
 from crawlgraph.operators import dedup as dd
 from crawlgraph.operators import graph as g
+from crawlgraph.operators import history as hi
 from crawlgraph.operators import index as ix
 from crawlgraph.operators import playback as pb
 from crawlgraph.operators import ranking as rk
@@ -31,6 +32,7 @@ from crawlgraph.session import new_run_id, work_dir
 from crawlgraph.plans import build as bd
 from crawlgraph.plans import ingest
 from crawlgraph.sources import archives as ar
+from crawlgraph.sources import payloads as pl
 from crawlgraph.sources import records as rec
 from crawlgraph.sources import tables
 from crawlgraph.streaming import sinks
@@ -316,6 +318,27 @@ def validate_captures(spark: SparkSession, base: str) -> DataFrame:
     return rp.validate_captures(caps)
 
 
+# -- the collection over time --------------------------------------------------------
+
+def link_lifetimes(spark: SparkSession, base: str) -> DataFrame:
+    """When each link between domains was first and last seen, and when it was found gone."""
+    return hi.link_lifetimes(captures(spark, base), rules(spark, base))
+
+
+def phrase_trends(spark: SparkSession, base: str, phrases: tuple[str, ...] = hi.PHRASES) -> DataFrame:
+    """How many documents of each month hold given phrases."""
+    return hi.phrase_trends(dd.capture_dates(captures(spark, base)), _latest(spark, base), list(phrases))
+
+
+def build_snapshot(spark: SparkSession, base: str, as_of: str = hi.AS_OF, shards: int = 100) -> DataFrame:
+    """Documents and index of the collection as it stood at ``as_of``, kept apart from the current ones."""
+    store = stage_store(spark, base, f"{COLLECTION}-{as_of}")
+    store.write("documents", hi.snapshot_documents(captures(spark, base), rules(spark, base), as_of, COLLECTION))
+    documents = store.read("documents")
+    store.write("index", ix.sharded_index(documents, shards), partition_by=["shard"], sort_within=["shard", "term"])
+    return documents
+
+
 # -- graph algorithms, sketches and similarity ----------------------------------------
 
 def page_rank(spark: SparkSession, base: str) -> DataFrame:
@@ -419,6 +442,11 @@ def playback_index(spark: SparkSession, base: str) -> DataFrame:
     return pb.playback_index(records.withColumn("collection", F.regexp_extract("path", ar.PATH_PATTERN, 1)))
 
 
+def verify_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """Every archived payload checked against its recorded digest."""
+    return pl.verify_payloads(ar.accepted_files(_files(spark, base)))
+
+
 def parsed_root(spark: SparkSession, base: str) -> str:
     return f"{workspace(spark, base)}/parsed"
 
@@ -573,5 +601,5 @@ def parse_incremental(spark: SparkSession, base: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "annotations", "lru_cache", "DataFrame", "SparkSession", "F", "RuleIndex", "resolve_rules",
-    "StageStore", "work_dir", "new_run_id", "pb", "se", "tables", "dd", "g", "ix", "rp", "sc", "rk", "sk", "sm", "ar", "rec",
+    "StageStore", "work_dir", "new_run_id", "pb", "se", "hi", "pl", "tables", "dd", "g", "ix", "rp", "sc", "rk", "sk", "sm", "ar", "rec",
     "ingest", "sinks", "st", "schemas", "hashlib", "bd", "input_fingerprint")]

@@ -7,6 +7,7 @@ import pytest
 from compare import assert_same
 from crawlgraph.operators import dedup as dd
 from crawlgraph.operators import graph as g
+from crawlgraph.operators import history as hi
 from crawlgraph.operators import index as ix
 from crawlgraph.operators import reports as rp
 from crawlgraph.operators import scoring as sc
@@ -62,6 +63,9 @@ CASES = [
     ("stream_capture_dates", dd.CAPTURE_DATES_SQL),
     ("stream_daily_capture_counts", st.DAILY_CAPTURE_COUNTS_SQL),
     ("stream_archive_intake", ar.INGEST_NEW_ARCHIVES_SQL),
+    ("link_lifetimes", hi.LINK_LIFETIMES_SQL),
+    ("phrase_trends", hi.PHRASE_TRENDS_SQL),
+    ("build_snapshot", hi.BUILD_SNAPSHOT_SQL),
     ("build_from_parsed", ix.MERGE_DOCUMENTS_SQL),
 ]
 

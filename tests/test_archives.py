@@ -160,6 +160,36 @@ def test_plain_text_cap_and_digests(records):
     assert len(parsed) == 7
 
 
+def test_payloads_are_checked_against_their_digests(spark, monkeypatch):
+    """The digests, bodies and faults are made up for the test."""
+    from crawlgraph.functions import archive_format as af
+    from crawlgraph.sources.payloads import _checked, verify_payloads
+
+    loose = b"5\r\nabcde\r\nno more chunks"                       # says that it is chunked, but stops being so
+    broken = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + loose
+    members = [
+        (_warc("response", "http://a.test/", _http(HTML), {"WARC-Payload-Digest": _sha1(HTML)}), _sha1(HTML), "match"),
+        (_warc("response", "http://b.test/", _http(LATIN, chunked=True), {"WARC-Payload-Digest": _sha1(LATIN)}), _sha1(LATIN), "match"),
+        (_warc("response", "http://c.test/", broken, {"WARC-Payload-Digest": _sha1(loose)}), _sha1(loose), "match"),
+        (_warc("resource", "http://d.test/", PLAIN, {"WARC-Payload-Digest": _sha1(HTML)}), _sha1(PLAIN), "mismatch"),
+        (_warc("resource", "http://e.test/", PLAIN, {"WARC-Payload-Digest": "md5:00"}), _sha1(PLAIN), "unchecked"),
+        (_warc("response", "http://f.test/", _http(b"")), _sha1(b""), "unrecorded"),
+        (_warc("revisit", "http://a.test/", b"", {"WARC-Payload-Digest": _sha1(HTML)}), None, None),
+        (CUT[:len(CUT) // 2], None, "cut")]
+    data = b"".join(member for member, _, _ in members)
+    want = [(url, computed, status) for url, (_, computed, status) in zip(
+        [f"http://{x}.test/" for x in ("a", "b", "c", "d", "e", "f", "a", "cut")], members) if status]
+    files = spark.createDataFrame([("/collections/c1/warcs/x.warc.gz", data), ("/collections/c1/warcs/none.warc.gz", b"")],
+                                  "path string, content binary")
+    got = verify_payloads(files).orderBy("offset").collect()
+    assert [(r.url, r.computed, r.status) for r in got] == want
+    assert {(r.collection, r.file_name) for r in got} == {("c1", "x.warc.gz")} and got[-1].recorded is None
+    # Very long records are hashed in passing and give the same digests.
+    monkeypatch.setattr(af, "WHOLE", 64)
+    rows = [row for batch in _checked([("x.warc.gz", af.pieces_of(data))]) for row in batch.to_pylist()]
+    assert [(row["url"], row["computed"]) for row in rows] == [(url, computed) for url, computed, _ in want]
+
+
 def test_archive_folder_reader_and_stream(spark, scratch_dir):
     import os
     folder = os.path.join(scratch_dir, "collections", "c1", "warcs")
