@@ -77,15 +77,20 @@ _ARROW = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("doc_ids", pa.
                    + [(name, pa.binary()) for name in ("doc_starts", "doc_words", "words", "word_starts", "places")])
 
 
-def find_phrases(shard: dict, phrases: list[list[bytes]], slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """``(phrase numbers, starts)`` of all matches of ``phrases`` in one shard of the index."""
+def find_phrases(shard: dict, phrases: list[list[bytes]], slack: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(phrase numbers, starts, documents)`` of all matches of ``phrases`` in one shard of the index.
+
+    All words of a match lie in one document, whatever the ``slack``.
+    """
     vocabulary = {word: i for i, word in enumerate(shard["words"].split())}
     word_starts = np.frombuffer(shard["word_starts"], "<i4").astype(np.int64)
     places = np.frombuffer(shard["places"], "<i4").astype(np.int64)
     known = [(i, codes) for i, phrase in enumerate(phrases)
              if None not in (codes := [vocabulary.get(word) for word in phrase])]
     if not known:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    doc_starts = np.frombuffer(shard["doc_starts"], "<i4").astype(np.int64)
+    doc_ends = doc_starts + np.frombuffer(shard["doc_words"], "<i4")
     counts = np.diff(word_starts)
     width = max(len(codes) for _, codes in known)
     # Each phrase's words, the rarest first; -1 fills short phrases.
@@ -96,22 +101,25 @@ def find_phrases(shard: dict, phrases: list[list[bytes]], slack: int = 0) -> tup
     span = int(places.max()) + 2 * (slack + width) + 2
     keys = np.repeat(np.arange(len(counts)), counts) * span + places    # ascending: by word, then place
     sizes = counts[codes[:, 0]]
-    found = ([], [])
+    found = ([], [], [])
     for rows in np.split(np.arange(len(known)), np.flatnonzero(np.diff(np.cumsum(sizes) // STARTS)) + 1):
         n = sizes[rows]
         row = np.repeat(rows, n)
         at = np.repeat(word_starts[codes[rows, 0]] - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
         start = places[at] - offsets[row, 0]
+        doc = np.searchsorted(doc_starts, places[at], "right") - 1
         for j in range(1, width):
             code = codes[row, j]
-            low = np.maximum(start + offsets[row, j] - slack, 0)
+            low = np.maximum(start + offsets[row, j] - slack, doc_starts[doc])
+            high = np.minimum(start + offsets[row, j] + slack, doc_ends[doc] - 1)
             next_at = np.minimum(np.searchsorted(keys, code * span + low), len(keys) - 1)
             holds = (code < 0) | (keys[next_at] >= code * span + low) & (
-                keys[next_at] <= code * span + start + offsets[row, j] + slack)
-            row, start = row[holds], start[holds]
+                keys[next_at] <= code * span + high)
+            row, start, doc = row[holds], start[holds], doc[holds]
         found[0].append(np.array([i for i, _ in known])[row])
         found[1].append(start)
-    return np.concatenate(found[0]), np.concatenate(found[1])
+        found[2].append(doc)
+    return np.concatenate(found[0]), np.concatenate(found[1]), np.concatenate(found[2])
 
 
 def benchmark_phrases(items: DataFrame, phrase_words: int = PHRASE_WORDS) -> DataFrame:
@@ -159,9 +167,8 @@ def contamination(postings: DataFrame, phrases: DataFrame, slack: int = 0) -> Da
 def _hits(shard: dict, phrases: list[list[bytes]], items: list[list[str]], slack: int) -> pa.RecordBatch:
     doc_starts = np.frombuffer(shard["doc_starts"], "<i4").astype(np.int64)
     doc_words = np.frombuffer(shard["doc_words"], "<i4").astype(np.int64)
-    which, starts = find_phrases(shard, phrases, slack)
+    which, starts, docs = find_phrases(shard, phrases, slack)
     lengths = np.array([len(phrase) for phrase in phrases], np.int64)[which]
-    docs = np.searchsorted(doc_starts, np.maximum(starts, 0), "right") - 1
     places: list[set] = [set() for _ in doc_starts]
     named: list[set] = [set() for _ in doc_starts]
     for phrase, start, length, doc in zip(which, starts - doc_starts[docs], lengths, docs):

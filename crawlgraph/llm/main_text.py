@@ -5,7 +5,9 @@ it, the nearest getting most. An element's points are discounted by the share
 of its text that lies in links. The element with the most points leads to the
 article or main element around it. On a page with neither, everything that is
 not mostly links is kept, however short. Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-comments are taken out first, by element, role and class name.
+comments are taken out first, by element, role and class name. A class name that
+only contains such a word, like ``share-price``, is a hint: its element goes if most
+of its text lies in links or if it holds no sentence.
 
 Defined results: a null or empty page gives an empty text; markup that never
 ends is read to the end of the page; repeated rows give repeated results.
@@ -49,18 +51,26 @@ FURNITURE_NAMES = frozenset("""ad ads advert advertisement advertising adsense b
     sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead cookie cookies consent gdpr notice
     alert popup modal overlay newsletter subscribe subscription signup login share sharing social related recommended
     widget pagination pager toolbar copyright disclaimer""".split())
+#: Words that say where or in what form furniture stands, as in ``sidebar-left``.
+PLACE_NAMES = frozenset("""site page main global top bottom left right primary secondary inner outer wrapper wrap container
+    content box block bar area section list item items link links button buttons icon icons post posts article articles stories
+    form text unit slot header footer""".split())
+#: Words of names that tell what an element has or lacks, not what it is, as in ``has-sidebar``.
+STATE_NAMES = frozenset("has have with no not without open closed enabled disabled".split())
 COMMENT_NAMES = frozenset("comment comments commentlist disqus respond reply replies".split())
 
 
+_SENTENCE_END = re.compile(r"[.!?\u2026\u3002\uff01\uff1f\u061f\u0964]")
+
 #: Deeper elements become siblings of the one at this depth, as in browsers.
 MAX_DEPTH = 512
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "depth", "items", "furniture", "wraps", "chars", "linked", "points")
+    __slots__ = ("tag", "parent", "depth", "items", "furniture", "hinted", "wraps", "chars", "linked", "points")
 
-    def __init__(self, tag: str, parent: _Element | None, furniture: int = 0):
-        self.tag, self.parent, self.furniture = tag, parent, furniture
+    def __init__(self, tag: str, parent: _Element | None, furniture: int = 0, hinted: bool = False):
+        self.tag, self.parent, self.furniture, self.hinted = tag, parent, furniture, hinted
         self.depth = parent.depth + 1 if parent else 0
         self.items: list = []         # texts and elements in page order
         self.wraps = False            # an article or main element lies inside
@@ -72,13 +82,20 @@ class _Element:
         return self.furniture == 2 or self.furniture == 1 and not self.wraps
 
 
-def _furniture(tag: str, attributes: str) -> int:
-    """0: content. 1: furniture, unless it is wrapped around an article. 2: always furniture."""
-    names, role, hidden = set(), "", False
+def _furniture(tag: str, attributes: str) -> tuple[int, bool]:
+    """0: content. 1: furniture, unless it is wrapped around an article. 2: always furniture. And whether a name hints at 1."""
+    comments = named = hinted = hidden = False
+    role = ""
     for name, a, b, c in _ATTRIBUTE.findall(attributes) if attributes.strip() else ():
         name, value = name.lower(), a or b or c
         if name in ("class", "id"):
-            names.update(x.lower() for x in _NAME_PART.findall(value))
+            for word in value.split():
+                parts = {x.lower() for x in _NAME_PART.findall(word)}
+                if not parts & STATE_NAMES:
+                    comments |= bool(parts & COMMENT_NAMES)
+                    found = bool(parts & FURNITURE_NAMES)
+                    named |= found and parts <= FURNITURE_NAMES | PLACE_NAMES
+                    hinted |= found
         elif name == "role":
             role = value.strip().lower()
         elif name == "hidden" or name == "aria-hidden" and value.lower() == "true":
@@ -86,12 +103,13 @@ def _furniture(tag: str, attributes: str) -> int:
         elif name == "style" and re.search(r"display\s*:\s*none", value, re.I):
             hidden = True
     if tag == "main" or role == "main":
-        return 0
-    if hidden or names & COMMENT_NAMES:
-        return 2
+        return 0, False
+    if hidden or comments:
+        return 2, False
     if tag == "article" or tag in HEADINGS:
-        return 0
-    return int(tag in FURNITURE or role in ROLES or bool(names & FURNITURE_NAMES))
+        return 0, False
+    sure = tag in FURNITURE or role in ROLES or named
+    return int(sure), hinted and not sure
 
 
 def _end(here: _Element, tags: set[str], scope: set[str] | frozenset[str]) -> _Element:
@@ -107,7 +125,7 @@ def _end(here: _Element, tags: set[str], scope: set[str] | frozenset[str]) -> _E
 def _parse(page: str) -> _Element:
     """The element tree; unclosed and misnested elements are closed as browsers would."""
     root = here = _Element("html", None)
-    at, length = 0, len(page)
+    at, length, hints = 0, len(page), False
     while at < length:
         found = _TOKEN.search(page, at)
         text = page[at:found.start() if found else length]
@@ -133,7 +151,8 @@ def _parse(page: str) -> _Element:
             here = _end(here, {"p"}, PARAGRAPH_SCOPE)
         if tag in ENDS:
             here = _end(here, *ENDS[tag])
-        node = _Element(tag, here, _furniture(tag, found[3]))
+        hints = hints or "class" in found[3] or "id" in found[3]
+        node = _Element(tag, here, *_furniture(tag, found[3]))
         here.items.append(node)
         if tag in ("article", "main") and not node.furniture:
             around = [here]
@@ -144,18 +163,43 @@ def _parse(page: str) -> _Element:
                     above.wraps = True
         if tag not in VOID and node.depth < MAX_DEPTH:
             here = node
+    if hints:
+        _settle_hints(root)
     if not root.wraps:
         _spare_wrappers(root)
     return root
 
 
-def _spare_wrappers(root: _Element) -> None:
-    """On a page without an article, a form or a named box around most paragraphs is no furniture."""
+def _all_elements(root: _Element) -> list[_Element]:
+    """Every element, each after its parent."""
     order = [root]
     for node in order:
         order.extend(x for x in node.items if not isinstance(x, str))
-    size = {id(node): sum(len(x) for x in node.items if isinstance(x, str)) for node in order}
-    text = {id(node): size[id(node)] if node.tag == "p" and not node.furniture else 0 for node in order}
+    return order
+
+
+def _settle_hints(root: _Element) -> None:
+    """Elements whose names hint at furniture are such if they hold mostly links, or no sentence."""
+    order, links, sums = _all_elements(root), set(), {}
+    for node in order:
+        if node.tag == "a" or id(node.parent) in links:
+            links.add(id(node))
+        text = "".join(x for x in node.items if isinstance(x, str)).strip()
+        linked = id(node) in links
+        sums[id(node)] = [len(text), len(text) if linked else 0, not linked and _SENTENCE_END.search(text) is not None]
+    for node in reversed(order[1:]):
+        own, above = sums[id(node)], sums[id(node.parent)]
+        if node.hinted and not node.wraps and (2 * own[1] > own[0] or not own[2]):
+            node.furniture = 1
+        above[:] = above[0] + own[0], above[1] + own[1], above[2] or own[2]
+
+
+def _spare_wrappers(root: _Element) -> None:
+    """On a page without an article, a form or a named box around most paragraphs is no furniture."""
+    order = _all_elements(root)
+    size = {id(node): sum(len(x.strip()) for x in node.items if isinstance(x, str)) for node in order}
+    paragraphs = any(node.tag == "p" and not node.furniture for node in order)
+    text = {id(node): size[id(node)] if node.tag == "p" and not node.furniture or not paragraphs and node.tag != "a" else 0 for node in order}
     for node in reversed(order[1:]):
         text[id(node.parent)] += text[id(node)] if node.furniture < 2 else 0
     for node in order:
@@ -235,17 +279,22 @@ def _kept(root: _Element) -> list[_Element | str]:
     around = [best]
     while around[-1].parent:
         around.append(around[-1].parent)
-    for tag in ("article", "main"):    # the article, or else the main element, that holds the best container
-        whole = next((node for node in around if node.tag == tag), None)
-        if whole:
-            least = max(1.0, 0.2 * value(whole))
-            return [item for item in whole.parent.items if item is whole or not isinstance(item, str) and not item.dropped
-                    and item.tag == tag and item.points and value(item) >= least]
-    kept: list[_Element | str] = [best]
+    # The article, or else the main element, that holds the best container.
+    whole = next((node for tag in ("article", "main") for node in around if node.tag == tag), None)
+    least = max(1.0, 0.2 * value(whole)) if whole else 0.0
+    also = lambda item: bool(item.points) and value(item) >= least
+    if whole and (whole.tag == "main" or all(node.tag != "main" for node in around)):
+        return [item for item in whole.parent.items if item is whole or not isinstance(item, str) and not item.dropped
+                and item.tag == whole.tag and also(item)]
+    # What stands around it belongs to it, up to a main element: a headline or lead before the article, for one.
+    around = around[around.index(whole or best):]
+    kept: list[_Element | str] = [around[0]]
     for inner, outer in zip(around, around[1:]):
+        if inner.tag == "main":
+            break
         at = next(i for i, item in enumerate(outer.items) if item is inner)
-        before, after = ([item for item in items if isinstance(item, str) or not item.dropped and _density(item) < 0.3]
-                         for items in (outer.items[:at], outer.items[at + 1:]))
+        before, after = ([item for item in items if isinstance(item, str) or not item.dropped and (
+            also(item) if whole and item.tag == "article" else _density(item) < 0.3)] for items in (outer.items[:at], outer.items[at + 1:]))
         kept = [*before, *kept, *after]
     return kept
 

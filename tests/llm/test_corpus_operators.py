@@ -158,6 +158,15 @@ def test_decontamination(spark, docs, texts):
     assert 6 in {r.doc_id for r in loose.collect() if r.items}
 
 
+def test_matches_with_slack_stay_within_a_document(spark):
+    docs = spark.createDataFrame([(1, "x y alpha beta"), (2, "gamma delta z"), (3, "alpha so beta gamma delta"), (4, None)],
+                                 "doc_id long, text string").coalesce(1)
+    items = decontamination.benchmark_phrases(spark.createDataFrame([("i", "Alpha beta gamma delta")], "item_id string, text string"))
+    for slack, want in ((0, {}), (1, {3: ["i"]}), (5, {3: ["i"]})):
+        found = decontamination.contamination(decontamination.build_postings(docs), items, slack).collect()
+        assert len(found) == 4 and {row.doc_id: row["items"] for row in found if row["items"]} == want
+
+
 def test_byte_pairs_round_trip(docs, texts):
     import tiktoken
     data = byte_pairs.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
@@ -276,6 +285,18 @@ def test_vector_search(spark):
     ("<form><div class='has-sidebar'><p>A long, long sentence of the story.</p></div></form><div id=comments><p>Me too</p></div>", "A long, long sentence of the story."),
     ("<div><ul><li><a href=x>Other page</a></ul>Hello <b>you</b> there<div><p>A long, long sentence of the story.</p></div></div><div>End</div>",
      "Hello you there\nA long, long sentence of the story.\nEnd"),
+    ("<nav>Menu</nav><div class='has-sidebar'><div>One text, without paragraphs.</div><div>It goes on, and on.</div></div>",
+     "One text, without paragraphs.\nIt goes on, and on."),
+    ("<article><p>It begins, at last.</p><section class='related-work'>Others did it, too.</section><div id='notice-period'>Three months.</div>"
+     "<p class='share-price'>It rose, a bit.</p><div class='related-posts'>Read this.</div><div class='share-story'>Tell others</div>"
+     "<div class='promo-deck'><a href=x>Buy this.</a></div></article>",
+     "It begins, at last.\nOthers did it, too.\nThree months.\nIt rose, a bit."),
+    ("<main><h1>Headline</h1><p>The lead, in short.</p><article><p>A long, long sentence of the story.</p></article>"
+     "<nav><a href=x>Next story</a></nav></main><div>Elsewhere.</div>",
+     "Headline\nThe lead, in short.\nA long, long sentence of the story."),
+    ("<main><h1>Headline</h1><article><p>A long, long sentence of the story.</p><p>And one more, to end it.</p></article>"
+     "<div><a href=x>Next story</a></div></main>", "Headline\nA long, long sentence of the story.\nAnd one more, to end it."),
+    ("<body class='no-comments'><div><p>A long, long sentence.</p></div><div class='post-comments'><p>First, again.</p></div>", "A long, long sentence."),
 ])
 def test_main_text(page, text):
     assert main_text.main_text(page) == text
