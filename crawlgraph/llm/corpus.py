@@ -98,7 +98,12 @@ def without_rows(keyed: DataFrame, gone: DataFrame) -> DataFrame:
 
 
 def sharing_anchors(docs: DataFrame, anchors_of: Callable[[list[str]], list[np.ndarray]]) -> DataFrame:
-    """``doc_id`` of the documents with an anchor that occurs anywhere else, in the same document or another.
+    """``doc_id`` of the documents with an anchor that occurs anywhere else, see :func:`shared_anchors`."""
+    return cut_lineage(shared_anchors(docs, anchors_of).select("doc_id").distinct())
+
+
+def shared_anchors(docs: DataFrame, anchors_of: Callable[[list[str]], list[np.ndarray]]) -> DataFrame:
+    """``(doc_id, anchor)`` of the anchors that occur anywhere else, in the same document or another.
 
     ``anchors_of`` gives each text's anchors as 64-bit hashes: picked by content
     alone, so that two copies of a long enough passage hold the same one.
@@ -116,13 +121,13 @@ def sharing_anchors(docs: DataFrame, anchors_of: Callable[[list[str]], list[np.n
     shared = cut_lineage(rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again"),
                                                     F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
                          .where("n > 1 or again"))
-    few = shared.where("n <= 2").select(F.explode(F.array("a", "b")).alias("doc_id"))
-    many = rows.join(shared.where("n > 2").select("anchor"), "anchor").select("doc_id")
-    return cut_lineage(few.unionByName(many).distinct())
+    few = shared.where("n <= 2").select(F.explode(F.array("a", "b")).alias("doc_id"), "anchor")
+    many = rows.join(shared.where("n > 2").select("anchor"), "anchor").select("doc_id", "anchor")
+    return few.unionByName(many)
 
 
-def lowest_in_windows(hashes: np.ndarray, size: int) -> np.ndarray:
-    """All occurrences of the values that are the least of any ``size`` consecutive ones, in order."""
+def least_of_windows(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The least of every ``size`` consecutive values, or of all if they are fewer."""
     if not len(hashes):
         return hashes
     least, length = hashes, 1
@@ -131,4 +136,12 @@ def lowest_in_windows(hashes: np.ndarray, size: int) -> np.ndarray:
     rest = min(size, len(hashes)) - length
     if rest > 0:
         least = np.minimum(least[:-rest], least[rest:])
+    return least
+
+
+def lowest_in_windows(hashes: np.ndarray, size: int) -> np.ndarray:
+    """All occurrences of the values that are the least of any ``size`` consecutive ones, in order."""
+    if not len(hashes):
+        return hashes
+    least = least_of_windows(hashes, size)
     return hashes[np.isin(hashes, least[np.concatenate([[True], least[1:] != least[:-1]])])]

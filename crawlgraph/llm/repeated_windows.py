@@ -5,8 +5,8 @@ Rabin-Karp hash. A window whose words also start earlier (in a document with a
 smaller id, or earlier in the same one) is repeated; overlapping repeated
 windows merge into maximal intervals, and their words are removed.
 
-Only documents that share a short anchor with another place can hold a repeated
-window, so only their windows are counted. Within a slice of documents a hash is
+Every window has an anchor, the least hash of the short word runs in it, which its
+copies have too. Only windows whose anchor occurs in another place are counted. Within a slice of documents a hash is
 sent once, with its first place: a sequence that a third of all documents hold
 makes one row per slice.
 
@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crawlgraph.llm.corpus import (id_and_text, lowest_in_windows, map_arrow, maybe_among, read_table, sharing_anchors,
-                                   slices)
+from crawlgraph.llm.corpus import (id_and_text, least_of_windows, lowest_in_windows, map_arrow, maybe_among, read_table,
+                                   shared_anchors, slices)
 from crawlgraph.llm.words import hash_words, mixed, split_words, window_hashes
 from crawlgraph.session import cut_lineage
 
@@ -37,25 +37,32 @@ def _per_text(values: np.ndarray, counts: np.ndarray, size: int) -> list[np.ndar
     return [values[end - n:max(end - n, end - size + 1)] for end, n in zip(ends.tolist(), counts.tolist())]
 
 
-def _anchors(texts: list[str], size: int) -> list[np.ndarray]:
-    words, counts = split_words(texts, lower=False)
-    runs = _per_text(mixed(window_hashes(hash_words(words), ANCHOR_WORDS)), counts, ANCHOR_WORDS)
-    return [lowest_in_windows(run, size - ANCHOR_WORDS + 1) if n >= size else run[:0] for run, n in zip(runs, counts)]
+def _anchors(hashes: np.ndarray, counts: np.ndarray, size: int, pick) -> list[np.ndarray]:
+    """What ``pick`` takes of each text's short runs of words, given the most that fit in a window."""
+    runs = _per_text(mixed(window_hashes(hashes, ANCHOR_WORDS)), counts, ANCHOR_WORDS)
+    return [pick(run, size - ANCHOR_WORDS + 1) if n >= size else run[:0] for run, n in zip(runs, counts)]
 
 
 def repeated_starts(docs: DataFrame, size: int) -> DataFrame:
     """``(doc_id, starts array<int>)``: where windows start that also start earlier."""
-    shared = sharing_anchors(docs, lambda texts: _anchors(texts, size))
-    some = maybe_among(docs, shared).where("maybe").select("doc_id", "text")
+    def anchors_of(texts: list[str]) -> list[np.ndarray]:
+        words, counts = split_words(texts, lower=False)
+        return _anchors(hash_words(words), counts, size, lowest_in_windows)
+
+    shared = cut_lineage(shared_anchors(docs, anchors_of).groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
+    some = maybe_among(docs, shared).where("maybe").select("doc_id", "text").join(shared, "doc_id")
 
     def count(batches):
         for batch in slices(batches):
             batch = batch.take(pa.array(np.argsort(np.asarray(batch.column("doc_id")), kind="stable")))
             words, counts = split_words(batch.column("text").to_pylist(), lower=False)
-            own = _per_text(mixed(window_hashes(hash_words(words), size)), counts, size)
-            hashes = np.concatenate(own)
-            starts = np.concatenate([np.arange(len(x)) for x in own])
-            ids = np.repeat(np.asarray(batch.column("doc_id")), [*map(len, own)])
+            words = hash_words(words)
+            own = _per_text(mixed(window_hashes(words, size)), counts, size)
+            known = np.unique(np.asarray(batch.column("anchors").flatten())).view(np.uint64)
+            maybe = np.isin(np.concatenate(_anchors(words, counts, size, least_of_windows)), known)
+            hashes = np.concatenate(own)[maybe]
+            starts = np.concatenate([np.arange(len(x)) for x in own])[maybe]
+            ids = np.repeat(np.asarray(batch.column("doc_id")), [*map(len, own)])[maybe]
             _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
             # Rows are in order of (id, start) unless documents share an id; a place equal to the first is no repeat.
             again = (ids != ids[first][which]) | (starts != starts[first][which])
