@@ -28,9 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crawlgraph.llm.corpus import map_arrow, read_table, slices
+from crawlgraph.llm.corpus import map_arrow, maybe_among, read_table, slices
 from crawlgraph.llm.decontamination import words_of
-from crawlgraph.session import work_dir
+from crawlgraph.session import stored, work_dir
 
 #: Most labelled documents, about, that the classifiers are fitted on.
 LABELLED = 10_000
@@ -180,11 +180,15 @@ def _scored_rows(docs: DataFrame, labels: DataFrame, carried: tuple[str, ...] =
         return [(np.repeat(np.arange(len(own), dtype=np.int32), [len(x) // 4 for x in own]), np.frombuffer(b"".join(own), "<i4"))
                 for own in columns]
 
-    # The features are stored, as every round reads them.
+    # The features are stored, as every round reads them. They stay where they are: the sample of labelled documents is
+    # small enough to be sent to them, and a bitmap tells most documents without a label.
     spark, path = docs.sparkSession, f"{work_dir(docs.sparkSession)}/features/{uuid.uuid4().hex}"
-    map_arrow(rows.drop("row"), features, "doc_id long, words binary, page binary").join(labelled, "doc_id", "left").write.parquet(path)
-    stored = spark.read.parquet(path)
-    sample = stored.where("label is not null").join(F.broadcast(_sample(labelled, LABELLED).select("doc_id")), "doc_id", "left_semi")
+    map_arrow(rows.drop("row"), features, "doc_id long, words binary, page binary").write.option("compression", "zstd").parquet(path)
+    known = spark.read.parquet(path)
+    sample = known.join(F.broadcast(_sample(labelled, LABELLED)), "doc_id")
+    marked = maybe_among(known, labelled).withColumn("maybe", F.col("maybe") & F.col("doc_id").isNotNull())
+    mistaken = stored(marked.where("maybe").select("doc_id").distinct().join(labelled, "doc_id", "left_anti"), "unlabelled")
+    unlabelled = marked.where("not maybe").unionByName(marked.where("maybe").join(mistaken, "doc_id", "left_semi")).select("words", "page")
     shapes = [(2, n + 1) for _, n in VIEWS]
     counts, model = [np.zeros(shape) for shape in shapes], None
     for turn in range(ROUNDS + 1):
@@ -216,7 +220,7 @@ def _scored_rows(docs: DataFrame, labels: DataFrame, carried: tuple[str, ...] =
             places = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(total[places])], names=["place", "n"])
 
-        sums = map_arrow(stored.where("label is null").select("words", "page"), count, "place long, n long").groupBy("place").agg(
+        sums = map_arrow(unlabelled, count, "place long, n long").groupBy("place").agg(
             F.sum("n").alias("n")).toPandas()
         flat = np.bincount(sums["place"].to_numpy(np.int64), sums["n"].to_numpy(float), sum(map(np.prod, shapes)))
         counts = [x.reshape(shape) for x, shape in zip(np.split(flat, [np.prod(shapes[0])]), shapes)]
