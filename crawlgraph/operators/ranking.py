@@ -48,8 +48,12 @@ def _split_hubs(edges: DataFrame, key: str, parts: int, hot_rows: int | None):
 
 
 def _join_values(hubs, hub_edges, other_edges, values: DataFrame, key: str) -> DataFrame:
-    """Edges joined with per-node values on ``key`` (hub values by broadcast)."""
-    joined = other_edges.join(values, key)
+    """Edges joined with per-node values on ``key`` (hub values by broadcast).
+
+    Both sides are partitioned by node already. A broadcast in each pass would add
+    up to many times the graph's size at the driver.
+    """
+    joined = other_edges.join(values.hint("merge"), key)
     if hubs is None:
         return joined
     hub_values = F.broadcast(values.join(hubs, key, "left_semi"))
@@ -91,7 +95,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
         new_rank = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling / n))
         updated = cut_lineage(
-            ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
+            ranks.join(contrib.withColumnRenamed("dst", "node").hint("merge"), "node", "left")
             .select("node", "has_out", new_rank.alias("rank"),
                     F.abs(new_rank - F.col("rank")).alias("delta")))
         ranks = updated.select("node", "has_out", "rank")
