@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -313,3 +314,15 @@ def test_extracts_every_page(spark):
     pages = spark.createDataFrame([(1, "u", "<p>Hi</p>", "x"), (1, "u", "<p>Hi</p>", "x"), (2, None, None, "y")],
                                   "page_id long, url string, html string, text string")
     assert sorted(map(tuple, main_text.extract_main_text(pages).fillna("").collect())) == [(1, "u", "Hi", 2), (1, "u", "Hi", 2), (2, "", "", 0)]
+
+
+def test_signature_trees_meet_in_bounded_memory():
+    random_state = np.random.default_rng(4)
+    sets = [np.unique(random_state.integers(0, 1 << 63, 300).astype(np.uint64)) for _ in range(2500)]
+    sets.append(sets[7][:290])
+    tracemalloc.start()
+    links = shingle_join.similar_sets(sets, 85)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [sorted(link) for link in links] == [[7, 2500]]
+    assert peak < 200 << 20
