@@ -53,6 +53,18 @@ def test_near_duplicate_documents_match_all_pairs(spark, odd):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def test_texts_of_copies_are_compared_once(spark, monkeypatch):
+    # Made-up texts: two near copies, each stored under many digests, and texts without terms.
+    base = " ".join(f"word{i}" for i in range(80))
+    docs = [(f"a{i}", base + "!" * i) for i in range(12)] + [(f"{i}b", base.upper() + " tail") for i in range(9)] + [("x", "..."), ("y", None)]
+    compared, compare = [], sm.near_duplicates
+    monkeypatch.setattr(sm, "near_duplicates", lambda rows, *more: (compared.append(rows.count()), compare(rows, *more))[1])
+    got = [(r.digest_a, r.digest_b, r.similarity) for r in sm.near_duplicate_documents(
+        spark.createDataFrame(docs, "digest string, content string")).collect()]
+    assert compared == [2]
+    assert sorted(got) == sorted((a, b, n) for (a, b), n in _brute(docs).items())
+
+
 def test_approximate_counts_within_ten_percent(spark, odd):
     exact = {r.domain: r.num for r in jobs.domain_inlink_counts(spark, odd).collect()}
     approx = {r.domain: r.num for r in jobs.approx_domain_inlink_counts(spark, odd).collect()}
