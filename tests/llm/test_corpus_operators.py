@@ -93,6 +93,26 @@ def test_large_families_lose_no_link(monkeypatch):
     assert groups(shingle_join.similar_sets(sets, 85)) == groups(every)
 
 
+def test_families_of_many_cells_form_the_same_groups(spark, docs, monkeypatch):
+    # All texts share a passage, so that they form one family.
+    shared = " ".join(["common"] * 3 + WORDS[:8])
+    docs = docs.withColumn("text", F.concat(F.col("text"), F.lit(" " + shared)))
+    whole = Counter(map(tuple, shingle_join.similar_groups(docs, 4, 85).collect()))
+    for name, value in {"PAIRED": 2, "CELL_ROWS": 4, "MEETING_ROWS": 8, "MEETING_BYTES": 2000}.items():
+        monkeypatch.setattr(shingle_join, name, value)
+    assert Counter(map(tuple, shingle_join.similar_groups(docs, 4, 85).collect())) == whole
+
+
+def test_bitmaps_tell_long_texts_apart(spark):
+    numbers = np.random.default_rng(2)
+    docs = spark.createDataFrame([(i, " ".join(map(str, numbers.integers(0, 10**9, 4000)))) for i in range(12)], "doc_id long, text string")
+    again = docs.where("doc_id < 2").select((F.col("doc_id") + 20).alias("doc_id"), F.concat("text", F.lit(" and more")).alias("text"))
+    docs = docs.unionByName(again)
+    groups = docs.select("doc_id", F.lit(0).cast("long").alias("family"), F.col("doc_id").alias("group"), F.lit(False).alias("joined"))
+    found = {frozenset(row) for row in shingle_join._in_doubt(docs, groups, 4, 85).collect()}
+    assert found == {frozenset((0, 20)), frozenset((1, 21))}
+
+
 def test_repeated_windows(docs, texts):
     seen, want = set(), {}
     for i, text in enumerate(texts):
