@@ -265,6 +265,17 @@ def test_language_model_knows_the_bigrams_of_rare_words(spark, monkeypatch):
         assert row.score / row.n_tokens == pytest.approx(exact / row.n_tokens, abs=0.15) and row.score > row.base_score
 
 
+def test_language_model_reads_texts_as_often_for_many_segments(docs, monkeypatch):
+    calls, map_arrow = [], language_model.map_arrow
+    monkeypatch.setattr(language_model, "map_arrow", lambda *args: calls.append(1) or map_arrow(*args))
+    monkeypatch.setattr(language_model, "PROBED", 1, raising=False)
+    language_model.score_texts(docs, F.col("doc_id") % 5 != 0).collect()
+    few = len(calls)
+    monkeypatch.setattr(language_model, "SEGMENT", 2000)
+    language_model.score_texts(docs, F.col("doc_id") % 5 != 0).collect()
+    assert len(calls) == 2 * few
+
+
 def test_quality_on_held_out_documents(spark):
     rows = [(i, _text(60) + (" awfulword" if i % 4 == 0 else "") + (" !!|" * 20 if i % 7 == 0 else ""), "en", "s") for i in range(1200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
