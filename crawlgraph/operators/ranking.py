@@ -4,9 +4,9 @@ hop distance from a seed site.
 Each pass is a join of the (hash-partitioned, checkpointed) edge table with
 the current node values and an aggregation on the destination; lineage is
 cut with ``checkpoint()`` in the shared checkpoint folder every pass, so a
-lost executor only recomputes the last pass and plans stay small. The edge
-table keeps its partitioning across passes, so only node values and partial
-sums are shuffled. Convergence checks are single-row aggregates.
+lost executor only recomputes the last pass and plans stay small. Edges and node
+values keep their partitioning across passes, so only partial sums are
+shuffled. Convergence checks are single-row aggregates.
 """
 
 from __future__ import annotations
@@ -17,16 +17,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlgraph.operators.components import connected_components
-from crawlgraph.operators.joins import HOT_ROWS, MAX_HOT_KEYS
-from crawlgraph.session import cut_lineage, row_bound
+from crawlgraph.operators.joins import HOT_ROWS, MAX_HOT_KEYS, join_unique
+from crawlgraph.session import cut_lineage, row_bound, session_with, stored
 
 DAMPING = 0.85
 
+#: Edges that one task of a pass sorts in memory.
+TASK_EDGES = 250_000
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _for_passes(edges: DataFrame) -> DataFrame:
+    """``edges``, stored and read in a session whose checkpoints remember how their rows are partitioned.
+
+    With adaptive execution they do not, and every pass would shuffle all edges
+    again. As nothing merges small partitions then, their number follows that of the edges.
+    """
+    spark = edges.sparkSession
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    out = stored(edges, session=session)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-out.count() // TASK_EDGES))
+    session.conf.set("spark.sql.shuffle.partitions", str(tasks))
+    return out
+
+
 def _split_hubs(edges: DataFrame, key: str, parts: int, hot_rows: int | None):
     """Split edges by whether ``key`` is a hub (at least ``hot_rows`` edges).
 
@@ -71,20 +88,25 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
     solution; passes stop once that is below ``rel_error`` times the smallest
     possible rank ``(1-d)/N``, which bounds every rank's relative error.
     """
-    parts = _partitions(edges)
     # The input is computed once and stored; everything below reads it.
-    e = cut_lineage(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
+    named = stored(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
         F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
-    out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    # The passes know nodes by number, as names such as urls are many times longer than ranks.
+    names = stored(named.select(F.col("src").alias("name")).union(named.select("dst")).distinct()
+                   .select("name", F.monotonically_increasing_id().alias("node")))
+    n = names.count()
+    if n == 0:
+        return names.select(F.col("name").alias("node"), F.lit(0.0).alias("rank"))
+    numbered = join_unique(join_unique(named, names.toDF("src", "from"), "src"), names.toDF("dst", "to"), "dst")
+    e = _for_passes(numbered.select(F.col("from").alias("src"), F.col("to").alias("dst")))
+    parts = _partitions(e)
+    out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("out")).hint("merge")
     hubs, hub_edges, weighted = _split_hubs(
         e.join(out_deg, "src").select("src", "dst", (1.0 / F.col("out")).alias("w")), "src", parts, hot_rows)
-    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
     ranks = cut_lineage(
-        nodes.join(out_deg.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
+        stored(names.select("node"), session=e.sparkSession)
+        .join(out_deg.select(F.col("src").alias("node"), F.lit(True).alias("has_out")).hint("merge"), "node", "left")
         .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
         .repartition(parts, "node"))
     # Rank held by nodes without out-edges, spread evenly; it is computed in the
@@ -104,7 +126,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
         change, dangling = stats[0] or 0.0, stats[1]
         if damping / (1.0 - damping) * change <= rel_error * (1.0 - damping) / n:
             break
-    return ranks.select("node", "rank")
+    ranks = stored(ranks.select("node", "rank"), session=edges.sparkSession)
+    return ranks.join(names, "node").select(F.col("name").alias("node"), "rank")
 
 
 def hop_distances(edges: DataFrame, seeds: DataFrame, src: str = "src", dst: str = "dst",
@@ -115,12 +138,11 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, src: str = "src", dst: str
     already reached; it stops when the frontier is empty. Each level is
     checkpointed, and the result is the union of the levels.
     """
-    parts = _partitions(edges)
     # The input is computed once and stored; everything below reads it.
-    stored = cut_lineage(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct())
-    hubs, hub_edges, e = _split_hubs(stored, "src", parts, hot_rows)
-    frontier = cut_lineage(seeds.select(F.col(seeds.columns[0]).alias("node")).distinct()
-                           .select("node", F.lit(0).alias("hops")))
+    links = _for_passes(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct())
+    hubs, hub_edges, e = _split_hubs(links, "src", _partitions(links), hot_rows)
+    frontier = stored(seeds.select(F.col(seeds.columns[0]).alias("node")).distinct()
+                      .select("node", F.lit(0).alias("hops")), session=links.sparkSession)
     levels = [frontier]
     for h in itertools.count(1):
         reached = levels[0].select("node")
@@ -137,7 +159,7 @@ def hop_distances(edges: DataFrame, seeds: DataFrame, src: str = "src", dst: str
     out = levels[0]
     for lvl in levels[1:]:
         out = out.union(lvl)
-    return out.select("node", F.col("hops").cast("int").alias("hops"))
+    return stored(out.select("node", F.col("hops").cast("int").alias("hops")), session=edges.sparkSession)
 
 
 # -- link-graph views -------------------------------------------------------------

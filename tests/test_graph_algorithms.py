@@ -43,6 +43,18 @@ def test_pagerank_small_graph_with_dangling_nodes(spark):
     _check_ranks(got, _pagerank_exact(edges))
 
 
+def test_passes_join_edges_and_ranks_where_they_lie(spark):
+    # A made-up ring of links.
+    edges = spark.createDataFrame([(f"n{i}", f"n{(i + 1) % 20}") for i in range(20)], "src string, dst string")
+    links = rk._for_passes(edges)
+    parts = rk._partitions(links)
+    kept = rk._split_hubs(links, "src", parts, None)[2]
+    values = rk.cut_lineage(links.select("src").repartition(parts, "src"))
+    joined = rk._join_values(None, None, kept, values, "src")
+    assert joined.count() == 20
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("kind", ["page", "domain", "host"])
 def test_link_graph_ranks(spark, sf001, kind):
     lg = jobs._link_graph(spark, sf001).collect()
